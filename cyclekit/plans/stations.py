@@ -218,3 +218,17 @@ def nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each listed station, the nearest other station and its distance."""
     stations = latest_station_rows(_clean_stations(spark, base_dir))
     return nearest_neighbours(stations, "station_id", "latitude", "longitude")
+
+
+def approx_distinct_bikes_per_station(spark: SparkSession, base_dir: str,
+                                      relative_error: float = 0.01) -> DataFrame:
+    """Per start station: exact trip count and a HyperLogLog estimate of distinct bikes.
+
+    The sketch state per station is fixed in size, so memory does not grow
+    with the number of bikes; 1% relative standard error keeps estimates
+    well within 5%.
+    """
+    j = _journeys(spark, base_dir).where(F.col("start_station_id").isNotNull())
+    return j.groupBy(F.col("start_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.approx_count_distinct("bike_id", relative_error).alias("approx_bikes"))

@@ -66,3 +66,23 @@ def hour_start(col: Column | str) -> Column:
 def iso_day_of_week(col: Column | str) -> Column:
     """Day of the week of a date or time: 1 for Monday through 7 for Sunday."""
     return F.weekday(_as_col(col)) + 1
+
+
+# The same parsing rules in DuckDB's SQL dialect, for reference queries in tests.
+def duckdb_day_first_date(col: str) -> str:
+    """DuckDB expression: ``d/M/yyyy`` text in ``col`` to DATE, NULL when it is not such a date."""
+    p = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$'"
+    part = lambda g, w: f"lpad(regexp_extract({col}, {p}, {g}), {w}, '0')"
+    return (f"(CASE WHEN regexp_matches({col}, {p}) THEN TRY_CAST("
+            f"{part(3, 4)} || '-' || {part(2, 2)} || '-' || {part(1, 2)} AS DATE) END)")
+
+
+def duckdb_day_first_timestamp(col: str) -> str:
+    """DuckDB expression: ``d/M/yyyy H:mm[:ss]`` text in ``col`` to TIMESTAMP, else NULL."""
+    p = ("'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9])"
+         "(:([0-5][0-9]))?$'")
+    part = lambda g, w: f"lpad(regexp_extract({col}, {p}, {g}), {w}, '0')"
+    sec = f"coalesce(nullif(regexp_extract({col}, {p}, 7), ''), '00')"
+    return (f"(CASE WHEN regexp_matches({col}, {p}) THEN TRY_CAST("
+            f"{part(3, 4)} || '-' || {part(2, 2)} || '-' || {part(1, 2)} || ' ' || {part(4, 2)}"
+            f" || ':' || regexp_extract({col}, {p}, 5) || ':' || {sec} AS TIMESTAMP) END)")

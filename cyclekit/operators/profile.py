@@ -186,3 +186,22 @@ def schema_report(spark: SparkSession, df: DataFrame, stage: str | None = None)
     if stage is not None:
         out = out.select(F.lit(stage).alias("stage"), "*")
     return out
+
+
+def duckdb_describe(source: str, numeric: Sequence[str], text: Sequence[str],
+                    order: Sequence[str]) -> str:
+    """DuckDB SQL with the rows of :func:`describe_columns` over ``source`` (a table or subquery)."""
+    parts = []
+    for c in order:
+        if c in numeric:
+            parts.append(
+                f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+                f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min_num, "
+                f"max({c})::DOUBLE AS max_num, NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text "
+                f"FROM {source}")
+        elif c in text:
+            parts.append(
+                f"SELECT '{c}', count({c}), avg(TRY_CAST({c} AS DOUBLE)), "
+                f"stddev_samp(TRY_CAST({c} AS DOUBLE)), NULL::DOUBLE, NULL::DOUBLE, "
+                f"min({c}), max({c}) FROM {source}")
+    return "\nUNION ALL ".join(parts)

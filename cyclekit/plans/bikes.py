@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclekit.functions.dates import seconds_between
 from cyclekit.operators.sequences import with_previous
-from cyclekit.plans.cleaning import clean_london_journeys
+from cyclekit.plans.cleaning import LONDON_JOURNEYS_CLEAN_WITH_TIME_SQL, clean_london_journeys
 from cyclekit.sources.schemas import LONDON_JOURNEY_COLUMNS
 from cyclekit.sources.sinks import write_new_table
 from cyclekit.sources.tables import read_table
@@ -98,3 +98,53 @@ def duplicate_rental_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("__c").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return (per_id.where(F.col("n_rows") > 1)
             .withColumn("identical", F.col("n_versions") == 1))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
+# The chosen row per rental follows the same order as the struct maximum above.
+LONDON_JOURNEYS_DEDUP_SQL = f"""
+SELECT RentalId, Duration, BikeId, EndDate, EndStationId, EndStationName, StartDate, StartStationId,
+       StartStationName FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY RentalId
+      ORDER BY Duration IS NOT NULL DESC, Duration DESC NULLS LAST, BikeId DESC NULLS LAST,
+               EndDate DESC NULLS LAST, EndStationId DESC NULLS LAST, EndStationName DESC NULLS LAST,
+               StartDate DESC NULLS LAST, StartStationId DESC NULLS LAST,
+               StartStationName DESC NULLS LAST) AS rn
+  FROM ({LONDON_JOURNEYS_CLEAN_WITH_TIME_SQL}))
+WHERE rn = 1"""
+
+BIKE_USAGE_SUMMARY_SQL = f"""
+SELECT BikeId AS bike_id, count(*) AS n_hires, CAST(sum(Duration) AS BIGINT) AS total_duration_s,
+       min(StartDate) AS first_start, max(StartDate) AS last_start
+FROM ({LONDON_JOURNEYS_DEDUP_SQL}) WHERE BikeId IS NOT NULL GROUP BY 1"""
+
+_PAIRS_SQL = f"""(
+SELECT BikeId, RentalId, StartDate, StartStationId,
+       lag(RentalId) OVER w AS prev_rental_id, lag(EndStationId) OVER w AS prev_end_station,
+       lag(EndDate) OVER w AS prev_end_date, row_number() OVER w AS pos
+FROM ({LONDON_JOURNEYS_DEDUP_SQL})
+WHERE BikeId IS NOT NULL AND StartDate IS NOT NULL
+WINDOW w AS (PARTITION BY BikeId ORDER BY StartDate, RentalId))"""
+
+BIKE_RELOCATIONS_SQL = f"""
+SELECT BikeId AS bike_id, prev_rental_id, RentalId AS next_rental_id, prev_end_station AS from_station_id,
+       StartStationId AS to_station_id,
+       CAST(epoch(StartDate) - epoch(prev_end_date) AS BIGINT) AS gap_s
+FROM {_PAIRS_SQL}
+WHERE pos > 1 AND prev_end_station IS NOT NULL AND prev_end_station <> StartStationId"""
+
+BIKE_IDLE_GAPS_SQL = f"""
+SELECT bike_id, count(*) AS n_gaps, max(gap_s) AS max_gap_s, avg(gap_s) AS mean_gap_s,
+       count(*) FILTER (WHERE gap_s < 0) AS n_negative
+FROM (SELECT BikeId AS bike_id, CAST(epoch(StartDate) - epoch(prev_end_date) AS BIGINT) AS gap_s
+      FROM {_PAIRS_SQL} WHERE pos > 1 AND prev_end_date IS NOT NULL)
+GROUP BY 1"""
+
+DUPLICATE_RENTAL_REPORT_SQL = """
+WITH v AS (SELECT rental_id, count(*) AS c FROM london_journeys
+           GROUP BY rental_id, duration, bike_id, end_date, end_station_id, end_station_name, start_date,
+                    start_station_id, start_station_name)
+SELECT rental_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions, count(*) = 1 AS identical
+FROM v GROUP BY 1 HAVING sum(c) > 1"""

@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclekit.functions.dates import parse_day_first_date, parse_day_first_timestamp
+from cyclekit.functions.dates import (
+    duckdb_day_first_date,
+    duckdb_day_first_timestamp,
+    parse_day_first_date,
+    parse_day_first_timestamp,
+)
 from cyclekit.functions.text import (
     REMOVED_STATUS,
     WASHINGTON_HOLIDAY_RULES,
@@ -179,3 +184,52 @@ def cleaned(spark: SparkSession, base_dir: str, name: str, **options) -> DataFra
         "washington_trips": clean_washington_trips,
         "london_journeys": clean_london_journeys,
     }[name](raw, **options)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
+MERGED_FESTIVITY_SQL = "Festivity"
+for _pattern, _replacement in WASHINGTON_HOLIDAY_RULES:
+    _p, _r = _pattern.replace("'", "''"), _replacement.replace("'", "''")
+    MERGED_FESTIVITY_SQL = f"regexp_replace({MERGED_FESTIVITY_SQL}, '{_p}', '{_r}', 'g')"
+
+LONDON_STATIONS_CLEAN_SQL = f"""
+SELECT station_id AS DockingStationID, station_name AS DockingStationName, street_name AS StreetName,
+       CASE WHEN village_locality = 'NULL' THEN NULL ELSE village_locality END AS VillageLocality,
+       latitude AS Latitude, longitude AS Longitude, docking_points AS NumberDockingPoints,
+       {duckdb_day_first_date('installation_date')} AS InstallationDate,
+       {duckdb_day_first_date('removal_date')} AS RemovalDate,
+       CASE WHEN removal_date <> '-' THEN 'Installed:Anavailable' ELSE current_status END AS CurrentStatus
+FROM london_stations"""
+
+WASHINGTON_TERMINALS_CLEAN_SQL = """
+SELECT address AS Address, terminal_number AS TerminalNumber, latitude AS Latitude,
+       longitude AS Longitude, docking_points AS NumberDockingPoints
+FROM washington_terminals"""
+
+CALENDAR_DAYS_CLEAN_SQL = f"""
+SELECT * FROM (SELECT {duckdb_day_first_date('Date')} AS Date, DayOfWeek, WeekOfYear, Month, Season
+               FROM calendar_days)
+WHERE Date IS NOT NULL AND DayOfWeek IS NOT NULL AND WeekOfYear IS NOT NULL
+  AND Month IS NOT NULL AND Season IS NOT NULL"""
+
+LONDON_HOLIDAYS_CLEAN_SQL = f"""
+SELECT {duckdb_day_first_date('Date')} AS Date, Festivity FROM london_holidays"""
+
+WASHINGTON_HOLIDAYS_CLEAN_SQL = f"""
+SELECT {duckdb_day_first_date('Date')} AS Date, {MERGED_FESTIVITY_SQL} AS Festivity
+FROM washington_holidays"""
+
+
+def _journeys_sql(time_type: str) -> str:
+    return f"""
+SELECT rental_id AS RentalId, duration AS Duration, bike_id AS BikeId,
+       CAST({duckdb_day_first_timestamp('end_date')} AS {time_type}) AS EndDate,
+       end_station_id AS EndStationId, end_station_name AS EndStationName,
+       CAST({duckdb_day_first_timestamp('start_date')} AS {time_type}) AS StartDate,
+       start_station_id AS StartStationId, start_station_name AS StartStationName
+FROM london_journeys"""
+
+
+LONDON_JOURNEYS_CLEAN_SQL = _journeys_sql("DATE")
+LONDON_JOURNEYS_CLEAN_WITH_TIME_SQL = _journeys_sql("TIMESTAMP")

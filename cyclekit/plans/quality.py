@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclekit.functions.dates import parse_day_first_timestamp
+from cyclekit.functions.dates import duckdb_day_first_timestamp, parse_day_first_timestamp
 from cyclekit.operators.joins import broadcast_if_small
 from cyclekit.plans.cleaning import clean_london_journeys
 from cyclekit.session import new_output_path
@@ -80,3 +80,42 @@ def trip_record_checks(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col("duration"), "start_station_number", "end_station_number", w_known,
                 F.col("start_date").isNotNull()),
     ])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
+_S = duckdb_day_first_timestamp("start_date")
+_E = duckdb_day_first_timestamp("end_date")
+
+QUARANTINE_BAD_JOURNEYS_SQL = f"""
+SELECT rental_id, start_date, end_date, CASE WHEN {_S} IS NULL THEN 'start_date' ELSE 'end_date' END AS reason
+FROM london_journeys WHERE {_S} IS NULL OR (end_date IS NOT NULL AND {_E} IS NULL)"""
+
+
+def _checks_sql(city: str, table: str, start: str, end: str, start_id: str, end_id: str,
+                known: str, start_ok: str) -> str:
+    unknown = (f"({start_id} IS NOT NULL AND {start_id} NOT IN (SELECT id FROM {known})) OR "
+               f"({end_id} IS NOT NULL AND {end_id} NOT IN (SELECT id FROM {known}))")
+    rows = [
+        ("bad_duration", "duration IS NULL OR duration <= 0"),
+        ("end_before_start", f"{start} IS NOT NULL AND {end} IS NOT NULL AND {end} < {start}"),
+        ("missing_end_station", f"{end_id} IS NULL"),
+        ("unknown_station", unknown),
+        ("bad_start_time", f"NOT ({start_ok})"),
+    ]
+    parts = [f"SELECT '{city}' AS city, '{name}' AS \"check\", count(*) FILTER (WHERE {cond}) AS n_rows "
+             f"FROM {table}" for name, cond in rows]
+    parts.append(f"SELECT '{city}', 'repeated_row', CAST((SELECT count(*) FROM {table}) - "
+                 f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT)")
+    return "\nUNION ALL ".join(parts)
+
+
+TRIP_RECORD_CHECKS_SQL = (
+    _checks_sql("london", "london_journeys", _S, _E, "start_station_id", "end_station_id",
+                "(SELECT station_id AS id FROM london_stations WHERE station_id IS NOT NULL)",
+                f"{_S} IS NOT NULL")
+    + "\nUNION ALL "
+    + _checks_sql("washington", "washington_trips", "start_date", "end_date", "start_station_number",
+                  "end_station_number",
+                  "(SELECT terminal_number AS id FROM washington_terminals WHERE terminal_number IS NOT NULL)",
+                  "start_date IS NOT NULL"))

@@ -19,8 +19,13 @@ from cyclekit.functions.geo import haversine_km
 from cyclekit.operators.joins import broadcast_if_small
 from cyclekit.operators.profile import rank_rows
 from cyclekit.operators.spatial import nearest_neighbours
-from cyclekit.plans.cleaning import clean_london_journeys, clean_london_stations
-from cyclekit.plans.trips import load_unified_trips
+from cyclekit.plans.cleaning import (
+    LONDON_JOURNEYS_CLEAN_SQL,
+    LONDON_STATIONS_CLEAN_SQL,
+    clean_london_journeys,
+    clean_london_stations,
+)
+from cyclekit.plans.trips import UNIFIED_TRIPS_SUBQUERY_SQL, load_unified_trips
 from cyclekit.sources.tables import read_table
 
 
@@ -232,3 +237,122 @@ def approx_distinct_bikes_per_station(spark: SparkSession, base_dir: str,
     return j.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.approx_count_distinct("bike_id", relative_error).alias("approx_bikes"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
+_J_SQL = f"({LONDON_JOURNEYS_CLEAN_SQL})"
+_S_SQL = f"({LONDON_STATIONS_CLEAN_SQL})"
+_LATEST_SQL = f"""(
+SELECT station_id, installation_date, latitude, longitude, docking_points FROM (
+  SELECT DockingStationID AS station_id, InstallationDate AS installation_date, Latitude AS latitude,
+         Longitude AS longitude, NumberDockingPoints AS docking_points,
+         row_number() OVER (PARTITION BY DockingStationID
+                            ORDER BY InstallationDate IS NOT NULL DESC, InstallationDate DESC NULLS LAST,
+                                     Latitude DESC NULLS LAST, Longitude DESC NULLS LAST,
+                                     NumberDockingPoints DESC NULLS LAST) AS rn
+  FROM {_S_SQL}) WHERE rn = 1)"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2}))"
+            f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+
+
+OD_FLOW_COUNTS_SQL = """
+SELECT start_station_id, end_station_id, count(*) AS n_trips, avg(duration) AS avg_duration_s
+FROM london_journeys WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2"""
+
+TOP_ROUTES_LONDON_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank,
+       start_station_id, end_station_id, n_trips
+FROM ({OD_FLOW_COUNTS_SQL}) WHERE start_station_id <> end_station_id
+ORDER BY n_trips DESC, start_station_id, end_station_id LIMIT 20"""
+
+STATION_DAILY_FLOW_SQL = f"""
+WITH ev AS (SELECT StartStationId AS station_id, StartDate AS flow_date, 1 AS dep, 0 AS arr FROM {_J_SQL}
+            UNION ALL SELECT EndStationId, EndDate, 0, 1 FROM {_J_SQL})
+SELECT station_id, flow_date, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM ev WHERE station_id IS NOT NULL AND flow_date IS NOT NULL GROUP BY 1, 2"""
+
+STATION_NAME_VARIANTS_SQL = """
+WITH p AS (SELECT start_station_id AS station_id, start_station_name AS station_name FROM london_journeys
+           UNION ALL SELECT end_station_id, end_station_name FROM london_journeys),
+     u AS (SELECT station_id, station_name, count(*) AS n_uses FROM p
+           WHERE station_id IS NOT NULL AND station_name IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, station_name, n_uses, n_names
+FROM (SELECT *, count(*) OVER (PARTITION BY station_id) AS n_names FROM u) WHERE n_names >= 2"""
+
+STATION_NAME_HISTORY_SQL = f"""
+SELECT StartStationId AS station_id, StartStationName AS station_name, min(StartDate) AS first_used,
+       max(StartDate) AS last_used, count(*) AS n_trips
+FROM {_J_SQL} WHERE StartDate IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_STATION_RANK_SQL = f"""
+SELECT * FROM (
+  SELECT month, station_id, departures,
+         CAST(dense_rank() OVER (PARTITION BY month ORDER BY departures DESC) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', StartDate) AS DATE) AS month, StartStationId AS station_id,
+               count(*) AS departures
+        FROM {_J_SQL} WHERE StartDate IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+ORPHAN_STATION_REFERENCES_SQL = f"""
+WITH s AS (SELECT city, start_station_id AS station_id, start_station_name AS name, 1 AS st, 0 AS en
+           FROM {UNIFIED_TRIPS_SUBQUERY_SQL}
+           UNION ALL SELECT city, end_station_id, end_station_name, 0, 1 FROM {UNIFIED_TRIPS_SUBQUERY_SQL}),
+     known AS (SELECT 'london' AS city, station_id FROM london_stations
+               UNION SELECT 'washington', terminal_number FROM washington_terminals)
+SELECT city, station_id, CAST(sum(st) AS BIGINT) AS n_starts, CAST(sum(en) AS BIGINT) AS n_ends,
+       min(name) AS example_name
+FROM s WHERE station_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.city = s.city AND k.station_id = s.station_id)
+GROUP BY 1, 2"""
+
+TRIPS_AFTER_STATION_REMOVAL_SQL = f"""
+WITH r AS (SELECT DockingStationID AS station_id, min(RemovalDate) AS removal_date FROM {_S_SQL}
+           WHERE RemovalDate IS NOT NULL GROUP BY 1)
+SELECT r.station_id, r.removal_date, count(*) AS n_trips, max(j.StartDate) AS last_trip_date
+FROM {_J_SQL} j JOIN r ON j.StartStationId = r.station_id
+WHERE j.StartDate IS NOT NULL AND j.StartDate >= r.removal_date GROUP BY 1, 2"""
+
+FIRST_USE_AFTER_INSTALLATION_SQL = f"""
+WITH s AS (SELECT DockingStationID AS station_id, min(InstallationDate) AS installation_date
+           FROM {_S_SQL} GROUP BY 1),
+     f AS (SELECT StartStationId AS station_id, min(StartDate) AS first_trip_date
+           FROM {_J_SQL} WHERE StartDate IS NOT NULL GROUP BY 1)
+SELECT s.station_id, s.installation_date, f.first_trip_date,
+       CAST(f.first_trip_date - s.installation_date AS INTEGER) AS days_to_first_trip
+FROM s LEFT JOIN f ON f.station_id = s.station_id"""
+
+STATION_UTILISATION_SQL = f"""
+WITH d AS (SELECT StartStationId AS station_id, count(*) AS departures,
+                  count(DISTINCT StartDate) AS active_days FROM {_J_SQL} GROUP BY 1)
+SELECT l.station_id, l.docking_points, coalesce(d.departures, 0) AS departures,
+       coalesce(d.active_days, 0) AS active_days,
+       CASE WHEN l.docking_points * coalesce(d.active_days, 0) > 0
+            THEN d.departures / (l.docking_points * d.active_days) END AS per_point_per_day
+FROM {_LATEST_SQL} l LEFT JOIN d ON d.station_id = l.station_id"""
+
+LONDON_TRIP_SPEED_SQL = f"""
+WITH x AS (SELECT j.rental_id, j.start_station_id, j.end_station_id, j.duration,
+                  {_haversine_sql('s.latitude', 's.longitude', 'e.latitude', 'e.longitude')} AS distance_km
+           FROM london_journeys j
+           LEFT JOIN {_LATEST_SQL} s ON s.station_id = j.start_station_id
+           LEFT JOIN {_LATEST_SQL} e ON e.station_id = j.end_station_id
+           WHERE j.end_station_id IS NOT NULL)
+SELECT rental_id, start_station_id, end_station_id, distance_km,
+       CASE WHEN duration > 0 THEN distance_km / (duration / 3600.0) END AS speed_kmh
+FROM x"""
+
+NEAREST_STATION_SQL = f"""
+WITH s AS (SELECT * FROM {_LATEST_SQL} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+           AND NOT isnan(latitude) AND NOT isnan(longitude)),
+     p AS (SELECT a.station_id, b.station_id AS nearest_id,
+                  {_haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
+           FROM s a JOIN s b ON a.station_id <> b.station_id)
+SELECT station_id, nearest_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, nearest_id) AS rn FROM p)
+WHERE rn = 1"""

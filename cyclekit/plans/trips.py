@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cyclekit.functions.dates import iso_day_of_week
+from cyclekit.functions.dates import (
+    duckdb_day_first_date,
+    duckdb_day_first_timestamp,
+    iso_day_of_week,
+)
 from cyclekit.operators.percentiles import nearest_rank_percentiles
 from cyclekit.operators.sketches import heavy_hitters
 from cyclekit.operators.timeseries import fill_days
 from cyclekit.plans.cleaning import (
+    CALENDAR_DAYS_CLEAN_SQL,
+    MERGED_FESTIVITY_SQL,
     clean_calendar_days,
     clean_london_holidays,
     clean_london_journeys,
@@ -241,3 +247,114 @@ def sample_trips_by_city(spark: SparkSession, base_dir: str, fraction: float = 0
     """A stratified Bernoulli sample: each trip kept with probability ``fraction`` per city."""
     trips = load_unified_trips(spark, base_dir)
     return trips.sampleBy("city", {c: fraction for c in CITIES}, seed)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
+_CLEAN_CALENDAR_SQL = f"({CALENDAR_DAYS_CLEAN_SQL})"
+
+UNIFIED_TRIPS_SUBQUERY_SQL = f"""(
+SELECT 'london' AS city, rental_id, {duckdb_day_first_timestamp('start_date')} AS start_time,
+       {duckdb_day_first_timestamp('end_date')} AS end_time, duration AS duration_s,
+       start_station_id, start_station_name, end_station_id, end_station_name,
+       CAST(bike_id AS VARCHAR) AS bike, NULL::VARCHAR AS member_type
+FROM london_journeys
+UNION ALL
+SELECT 'washington', NULL::BIGINT, start_date, end_date, duration, start_station_number, start_station,
+       end_station_number, end_station, bike_number, member_type
+FROM washington_trips)"""
+
+_DAILY_SQL = f"""(
+SELECT city, CAST(start_time AS DATE) AS trip_date, count(*) AS n_trips
+FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE start_time IS NOT NULL GROUP BY 1, 2)"""
+
+_HOLIDAYS_SQL = f"""(
+SELECT 'london' AS city, {duckdb_day_first_date('Date')} AS holiday_date, Festivity FROM london_holidays
+UNION ALL
+SELECT 'washington', {duckdb_day_first_date('Date')}, {MERGED_FESTIVITY_SQL} FROM washington_holidays)"""
+
+_DAY_SPINE_SQL = f"""(
+SELECT b.city, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS trip_date
+FROM (SELECT city, min(trip_date) AS lo, max(trip_date) AS hi FROM {_DAILY_SQL} GROUP BY 1) b)"""
+
+_FILLED_DAYS_SQL = f"""(
+SELECT s.city, s.trip_date, coalesce(d.n_trips, 0) AS n_trips
+FROM {_DAY_SPINE_SQL} s LEFT JOIN {_DAILY_SQL} d ON d.city = s.city AND d.trip_date = s.trip_date)"""
+
+UNIFIED_TRIPS_SQL = f"SELECT * FROM {UNIFIED_TRIPS_SUBQUERY_SQL}"
+
+DAILY_TRIP_COUNTS_SQL = f"SELECT * FROM {_DAILY_SQL}"
+
+DAILY_TRIPS_CALENDAR_SQL = f"""
+WITH cal AS (SELECT Date AS trip_date, min(DayOfWeek) AS day_of_week FROM {_CLEAN_CALENDAR_SQL} GROUP BY 1),
+     hol AS (SELECT city, holiday_date, min(Festivity) AS holiday_name FROM {_HOLIDAYS_SQL}
+             WHERE holiday_date IS NOT NULL GROUP BY 1, 2)
+SELECT d.city, d.trip_date, d.n_trips, cal.day_of_week, hol.holiday_date IS NOT NULL AS is_holiday,
+       hol.holiday_name
+FROM {_DAILY_SQL} d
+LEFT JOIN cal ON cal.trip_date = d.trip_date
+LEFT JOIN hol ON hol.city = d.city AND hol.holiday_date = d.trip_date"""
+
+HOLIDAY_VS_WORKDAY_DEMAND_SQL = f"""
+WITH hd AS (SELECT DISTINCT city, holiday_date FROM {_HOLIDAYS_SQL} WHERE holiday_date IS NOT NULL),
+     x AS (SELECT f.city, f.n_trips,
+                  CASE WHEN hd.holiday_date IS NOT NULL THEN 'holiday'
+                       WHEN isodow(f.trip_date) IN (6, 7) THEN 'weekend' ELSE 'workday' END AS day_kind
+           FROM {_FILLED_DAYS_SQL} f
+           LEFT JOIN hd ON hd.city = f.city AND hd.holiday_date = f.trip_date)
+SELECT city, day_kind, count(*) AS n_days, CAST(sum(n_trips) AS BIGINT) AS n_trips,
+       sum(n_trips) / count(*) AS avg_trips_per_day
+FROM x GROUP BY 1, 2"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+SELECT city, CAST(isodow(start_time) AS INTEGER) AS day_of_week, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS n_trips
+FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE start_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+MONTHLY_TRIPS_TREND_SQL = f"""
+WITH m AS (SELECT city, CAST(date_trunc('month', trip_date) AS DATE) AS month,
+                  CAST(sum(n_trips) AS BIGINT) AS n_trips
+           FROM {_DAILY_SQL} GROUP BY 1, 2)
+SELECT m.city, m.month, m.n_trips, p.n_trips AS prev_n_trips,
+       100.0 * (m.n_trips - p.n_trips) / p.n_trips AS pct_change
+FROM m LEFT JOIN m p ON p.city = m.city AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)"""
+
+ROLLING_7DAY_TRIPS_SQL = f"""
+SELECT city, trip_date, CAST(n_trips AS BIGINT) AS n_trips,
+       avg(n_trips) OVER (PARTITION BY city ORDER BY trip_date
+                          ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM {_FILLED_DAYS_SQL}"""
+
+MEMBER_SHARE_BY_WEEKDAY_SQL = """
+SELECT CAST(isodow(start_date) AS INTEGER) AS day_of_week, member_type, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY isodow(start_date)) AS share
+FROM washington_trips GROUP BY isodow(start_date), member_type"""
+
+DURATION_STATS_BY_MEMBER_TYPE_SQL = """
+WITH v AS (SELECT member_type, duration,
+                  row_number() OVER (PARTITION BY member_type ORDER BY duration) AS rn,
+                  count(*) OVER (PARTITION BY member_type) AS cnt
+           FROM washington_trips WHERE duration IS NOT NULL),
+     med AS (SELECT member_type, min(duration) FILTER (WHERE rn = (cnt + 1) // 2) AS median_s
+             FROM v GROUP BY 1),
+     s AS (SELECT member_type, count(*) AS n, avg(duration) AS mean_s, stddev_samp(duration) AS stddev_s,
+                  min(duration) AS min_s, max(duration) AS max_s
+           FROM washington_trips GROUP BY 1)
+SELECT s.member_type, n, mean_s, stddev_s, min_s, max_s, med.median_s
+FROM s LEFT JOIN med ON med.member_type IS NOT DISTINCT FROM s.member_type"""
+
+DURATION_PERCENTILES_SQL = f"""
+WITH v AS (SELECT city, duration_s, row_number() OVER (PARTITION BY city ORDER BY duration_s) AS rn,
+                  count(*) OVER (PARTITION BY city) AS cnt
+           FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE duration_s IS NOT NULL)
+SELECT city, max(cnt) AS n,
+       min(duration_s) FILTER (WHERE rn = (50 * cnt + 99) // 100) AS p50,
+       min(duration_s) FILTER (WHERE rn = (90 * cnt + 99) // 100) AS p90,
+       min(duration_s) FILTER (WHERE rn = (99 * cnt + 99) // 100) AS p99
+FROM v GROUP BY city"""
+
+ROUND_TRIP_SHARE_SQL = f"""
+SELECT city, start_station_id, count(*) AS n_trips,
+       count(*) FILTER (WHERE end_station_id = start_station_id) AS n_round,
+       count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share
+FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE start_station_id IS NOT NULL GROUP BY 1, 2"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cyclekit.plans.cleaning import clean_london_journeys
 from cyclekit.sources.tables import read_table_stream
-from cyclekit.streaming.loads import read_batches, run_available
+from cyclekit.streaming.loads import read_batches, read_target, run_available
 
 
 def _write_updates(target_path: str):
@@ -24,9 +24,9 @@ def _write_updates(target_path: str):
     return write
 
 
-def latest_values(spark: SparkSession, target_path: str, keys: list[str]) -> DataFrame:
+def latest_values(spark: SparkSession, target_path: str, keys: list[str], schema=None) -> DataFrame:
     """The current table: for each key, the values written by the latest batch."""
-    updates = read_batches(spark, target_path)
+    updates = read_batches(spark, target_path, schema)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(
         F.max(F.struct("batch_id", *values)).alias("__v"))
@@ -51,7 +51,7 @@ def hourly_station_starts(spark: SparkSession, source_dir: str, target_path: str
                              F.window("StartDate", "1 hour").start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("n_starts")))
     _run_updates(counts, target_path, checkpoint_path)
-    return latest_values(spark, target_path, ["station_id", "window_start"])
+    return latest_values(spark, target_path, ["station_id", "window_start"], counts.schema)
 
 
 def station_net_flow(spark: SparkSession, source_dir: str, target_path: str,
@@ -69,7 +69,7 @@ def station_net_flow(spark: SparkSession, source_dir: str, target_path: str,
              .agg(F.sum("dep").cast("bigint").alias("departures"),
                   F.sum("arr").cast("bigint").alias("arrivals")))
     _run_updates(flows, target_path, checkpoint_path)
-    table = latest_values(spark, target_path, ["station_id", "window_start"])
+    table = latest_values(spark, target_path, ["station_id", "window_start"], flows.schema)
     return table.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
@@ -101,4 +101,4 @@ def windowed_starts_with_watermark(spark: SparkSession, source_dir: str, target_
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start(target_path))
     run_available(query)
-    return spark.read.parquet(target_path)
+    return read_target(spark, target_path, counts.schema)

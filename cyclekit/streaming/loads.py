@@ -12,6 +12,7 @@ can run continuously with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cyclekit.plans.cleaning import clean_london_journeys, rename_washington_trips
@@ -21,6 +22,14 @@ from cyclekit.sources.tables import read_table_stream
 _ROWS_PER_BATCH_BITS = 40
 
 
+def read_target(spark: SparkSession, target_path: str, schema) -> DataFrame:
+    """The rows committed to ``target_path`` so far; empty (with ``schema``) before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(target_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_available(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -43,7 +52,7 @@ def load_london_journeys(spark: SparkSession, source_dir: str, target_path: str,
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start(target_path))
     run_available(query)
-    return spark.read.parquet(target_path)
+    return read_target(spark, target_path, cleaned.schema)
 
 
 def load_washington_trips(spark: SparkSession, source_dir: str, target_path: str,
@@ -82,12 +91,21 @@ def load_washington_trips(spark: SparkSession, source_dir: str, target_path: str
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     run_available(query)
-    return read_batches(spark, target_path).drop("batch_id")
+    schema = renamed.withColumn("TripID", F.lit(0).cast("long")).schema
+    return read_batches(spark, target_path, schema).drop("batch_id")
 
 
-def read_batches(spark: SparkSession, target_path: str) -> DataFrame:
-    """Read a table written as one ``batch_id=<n>`` folder per micro-batch."""
-    return spark.read.option("basePath", target_path).parquet(f"{target_path}/batch_id=*")
+def read_batches(spark: SparkSession, target_path: str, schema=None) -> DataFrame:
+    """Read a table written as one ``batch_id=<n>`` folder per micro-batch.
+
+    With ``schema`` (the columns written), a table with no batch yet reads as empty.
+    """
+    try:
+        return spark.read.option("basePath", target_path).parquet(f"{target_path}/batch_id=*")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema.add("batch_id", "long"))
 
 
 def dedup_journey_stream(spark: SparkSession, source_dir: str, target_path: str,
@@ -107,4 +125,4 @@ def dedup_journey_stream(spark: SparkSession, source_dir: str, target_path: str,
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start(target_path))
     run_available(query)
-    return spark.read.parquet(target_path)
+    return read_target(spark, target_path, raw.schema)

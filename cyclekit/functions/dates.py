@@ -14,43 +14,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day/month/four-digit year; day and month with one or two digits
-DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# day/month/four-digit year; day and month with one or two digits (\A and \z anchor the
+# whole text: a trailing line break does not match)
+DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # the same date, a space, hour:minute and optional :second; hour with one or two digits
-DAY_FIRST_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+DAY_FIRST_TIMESTAMP = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?\z"
+# Any other text matches this second alternative instead, leaving every group empty, so the
+# rewrite below yields a string no cast accepts.  One regex pass per value.
+_ANYTHING_ELSE = r"|(?s)\A.*\z"
 
 
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _part(col: Column, pattern: str, group: int, width: int) -> Column:
-    return F.lpad(F.regexp_extract(col, pattern, group), width, "0")
-
-
 def parse_day_first_date(col: Column | str) -> Column:
-    """``d/M/yyyy`` text to ``date``; null when the text is not such a date."""
-    c = _as_col(col)
-    iso = F.concat_ws(
-        "-",
-        _part(c, DAY_FIRST_DATE, 3, 4),
-        _part(c, DAY_FIRST_DATE, 2, 2),
-        _part(c, DAY_FIRST_DATE, 1, 2),
-    )
-    return F.when(c.rlike(DAY_FIRST_DATE), iso).try_cast("date")
+    """``d/M/yyyy`` text to ``date``; null when the text is not such a date.
+
+    The text is rewritten to ``yyyy-M-d`` and cast; the cast rejects days that
+    do not exist (31/02).
+    """
+    iso = F.regexp_replace(_as_col(col), DAY_FIRST_DATE + _ANYTHING_ELSE, "$3-$2-$1")
+    return iso.try_cast("date")
 
 
 def parse_day_first_timestamp(col: Column | str) -> Column:
-    """``d/M/yyyy H:mm[:ss]`` text to ``timestamp_ntz``; null when it is not such a time."""
-    c = _as_col(col)
-    p = DAY_FIRST_TIMESTAMP
-    seconds = F.regexp_extract(c, p, 7)
-    iso = F.concat(
-        _part(c, p, 3, 4), F.lit("-"), _part(c, p, 2, 2), F.lit("-"), _part(c, p, 1, 2),
-        F.lit(" "), _part(c, p, 4, 2), F.lit(":"), F.regexp_extract(c, p, 5), F.lit(":"),
-        F.when(seconds == "", F.lit("00")).otherwise(seconds),
-    )
-    return F.when(c.rlike(p), iso).try_cast("timestamp_ntz")
+    """``d/M/yyyy H:mm[:ss]`` text to ``timestamp_ntz``; null when it is not such a time.
+
+    Rewritten to ``yyyy-M-d H:mm[:ss]`` and cast without any time zone, so
+    wall-clock times are kept exactly as written.
+    """
+    iso = F.regexp_replace(_as_col(col), DAY_FIRST_TIMESTAMP + _ANYTHING_ELSE, "$3-$2-$1 $4:$5$6")
+    return iso.try_cast("timestamp_ntz")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

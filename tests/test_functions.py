@@ -33,6 +33,9 @@ DATE_CASES = [
     (None, None),
     ("29/02/2016", dt.date(2016, 2, 29)),
     ("29/02/2017", None),
+    ("", None),
+    ("01/02/2011\n", None),
+    ("x\n2011-02-01", None),
 ]
 
 TIME_CASES = [
@@ -47,6 +50,9 @@ TIME_CASES = [
     ("01/02/2017 24:00", None),
     ("01/02/2017 23:60", None),
     ("01/02/2017 8:5", None),   # minutes need two digits
+    ("", None),
+    ("01/02/2017 08:00:00\n", None),
+    ("01/02/2017 08:00:00.5", None),
 ]
 
 

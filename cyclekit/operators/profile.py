@@ -20,6 +20,18 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType)
 
 
+# Text made only of characters that can occur in a number as Spark's cast reads it (digits,
+# sign, point, exponent, hex digits and marks, f/d suffixes, NaN, Infinity), with blanks
+# around it.  This superset test leaves results unchanged and spares the cast, which is slow
+# on text that fails, for names and dates: they fail at their first '/', space or other letter.
+_MAY_BE_NUMBER = r"^[\x00-\x20]*[-+.0-9a-fA-FxXpPnNiItTyY]+[\x00-\x20]*$"
+
+
+def text_as_double(col: Column) -> Column:
+    """Text read as a double where it is a number (as Spark's cast reads it), else null."""
+    return F.when(col.rlike(_MAY_BE_NUMBER), col.try_cast("double"))
+
+
 def _type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 
@@ -78,7 +90,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     for i, c in enumerate(names):
         col = F.col(c)
         is_text = isinstance(_type(df, c), T.StringType)
-        num = col.try_cast("double") if is_text else col.cast("double")
+        num = text_as_double(col) if is_text else col.cast("double")
         aggs += [
             F.count(col).alias(f"n{i}"),
             F.avg(num).alias(f"a{i}"),

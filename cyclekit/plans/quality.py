@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclekit.functions.dates import duckdb_day_first_timestamp, parse_day_first_timestamp
 from cyclekit.operators.joins import broadcast_if_small
-from cyclekit.plans.cleaning import clean_london_journeys
+from cyclekit.plans.cleaning import rename_london_journeys
 from cyclekit.session import new_output_path
 from cyclekit.sources.sinks import write_table
 from cyclekit.sources.tables import read_table
@@ -18,25 +19,45 @@ CHECKS = ("bad_duration", "end_before_start", "missing_end_station", "unknown_st
           "repeated_row", "bad_start_time")
 
 
-def split_journeys(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, bad) journeys.  Bad: the start time does not parse, or an end time is given
-    and does not parse; ``reason`` names the first failing field.  Good rows are cleaned
-    with their times kept.
+def flag_journeys(raw: DataFrame) -> DataFrame:
+    """Raw journeys with their parsed times (``__start``, ``__end``) and a ``reason`` when bad.
+
+    Bad: the start time does not parse, or an end time is given and does not
+    parse (a missing end time alone is an unreturned bike, not an error).
     """
-    start_ok = parse_day_first_timestamp("start_date").isNotNull()
-    end_ok = F.col("end_date").isNull() | parse_day_first_timestamp("end_date").isNotNull()
-    reason = F.when(~start_ok, "start_date").when(~end_ok, "end_date")
-    good = clean_london_journeys(raw.where(start_ok & end_ok), keep_time=True)
-    bad = raw.where(~(start_ok & end_ok)).select(
-        "rental_id", "start_date", "end_date", reason.alias("reason"))
-    return good, bad
+    start = parse_day_first_timestamp("start_date")
+    end = parse_day_first_timestamp("end_date")
+    flagged = raw.select("*", start.alias("__start"), end.alias("__end"))
+    reason = (F.when(F.col("__start").isNull(), "start_date")
+              .when(F.col("end_date").isNotNull() & F.col("__end").isNull(), "end_date"))
+    return flagged.withColumn("reason", reason)
+
+
+def split_journeys(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, bad) from :func:`flag_journeys`: good rows cleaned with their times kept,
+    bad rows as raw rental id, start and end text with the reason."""
+    raw_columns = [c for c in flagged.columns if c not in ("__start", "__end", "reason")]
+    parsed = {"start_date": "__start", "end_date": "__end"}
+    good = flagged.where(F.col("reason").isNull()).select(
+        *[F.col(parsed.get(c, c)).alias(c) for c in raw_columns])
+    bad = flagged.where(F.col("reason").isNotNull()).select("rental_id", "start_date", "end_date", "reason")
+    return rename_london_journeys(good), bad
 
 
 def quarantine_bad_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write good journeys to the cleaned table and bad ones to quarantine; return quarantine."""
-    good, bad = split_journeys(read_table(spark, base_dir, "london_journeys"))
-    write_table(good, new_output_path(spark, "london_journeys_good"))
-    return write_table(bad, new_output_path(spark, "london_journeys_quarantine"))
+    """Write good journeys to the cleaned table and bad ones to quarantine; return quarantine.
+
+    Times are parsed once: the flagged rows are persisted (memory, spilling to
+    disk) while both tables are written, then released.
+    """
+    flagged = flag_journeys(read_table(spark, base_dir, "london_journeys")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split_journeys(flagged)
+        write_table(good, new_output_path(spark, "london_journeys_good"))
+        return write_table(bad, new_output_path(spark, "london_journeys_quarantine"))
+    finally:
+        flagged.unpersist()
 
 
 def _checks(rows: DataFrame, city: str, start: Column, end: Column, duration: Column,

@@ -1,15 +1,15 @@
 """The two exploration jobs: every profile report of the dimension tables and of the trip tables.
 
-Each job returns one long table with a row per report row:
+Each job writes one long table with a row per report row and returns it:
 (dataset, stage, report, row), where ``row`` is the report row as JSON.  All
-reports are small aggregates; they are evaluated in one Spark job, and each
-reads only the columns it needs from the raw parquet files.
+reports are small aggregates evaluated in one Spark job.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +29,17 @@ from cyclekit.operators.profile import (
 from cyclekit.plans.cleaning import (
     clean_calendar_days,
     clean_london_holidays,
-    clean_london_journeys,
     clean_london_stations,
     clean_washington_holidays,
     clean_washington_terminals,
     clean_washington_trips,
     mark_station_status,
     rename_london_journeys,
-    rename_washington_trips,
 )
 from cyclekit.operators.reshape import rename_positional
+from cyclekit.functions.dates import parse_day_first_timestamp
 from cyclekit.sources.schemas import LONDON_STATION_COLUMNS
+from cyclekit.sources.sinks import write_new_table
 from cyclekit.sources.tables import read_table
 
 
@@ -53,8 +53,21 @@ def _collect(parts: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_as_rows(*p) for p in parts])
 
 
+def _write_report(spark: SparkSession, report: DataFrame, name: str,
+                  persisted: list[DataFrame]) -> DataFrame:
+    """Write the report table, then release the inputs persisted for it."""
+    try:
+        return write_new_table(spark, report, name)
+    finally:
+        for df in persisted:
+            df.unpersist()
+
+
 def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of the five station and calendar tables, before and after cleaning."""
+    """Profiles of the five station and calendar tables, before and after cleaning.
+
+    The tables are small and fixed in size; the reports are written as one table.
+    """
     stations_raw = read_table(spark, base_dir, "london_stations")
     stations_marked = mark_station_status(rename_positional(stations_raw, LONDON_STATION_COLUMNS))
     stations = clean_london_stations(stations_raw)
@@ -66,7 +79,7 @@ def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFram
     wh_raw = read_table(spark, base_dir, "washington_holidays")
     wh = clean_washington_holidays(wh_raw)
     sch = lambda df: schema_report(spark, df)
-    return _collect([
+    report = _collect([
         ("london_stations", "renamed", "preview", preview(rename_positional(stations_raw, LONDON_STATION_COLUMNS))),
         ("london_stations", "marked", "row_count", row_count(stations_marked)),
         ("london_stations", "marked", "schema", sch(stations_marked)),
@@ -110,18 +123,29 @@ def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFram
         ("washington_holidays", "clean", "date_coverage", value_range(wh, ["Date"])),
         ("washington_holidays", "clean", "festivity_counts", value_counts(wh, "Festivity")),
     ])
+    return _write_report(spark, report, "dimension_exploration_report", [])
 
 
 def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of both trip tables: counts, summaries, nulls, spans, distinct values, top stations."""
+    """Profiles of both trip tables: counts, summaries, nulls, spans, distinct values, top stations.
+
+    Each trip table is read and cleaned once and persisted (memory, spilling
+    to disk) while the reports run, instead of re-reading and re-parsing it
+    for every report; the report table is written before the cache is released.
+    """
     w_raw = read_table(spark, base_dir, "washington_trips")
-    w_renamed = rename_washington_trips(w_raw)
-    w = clean_washington_trips(w_raw)
+    w = clean_washington_trips(w_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    w_renamed = w.drop("TripID")
     l_raw = read_table(spark, base_dir, "london_journeys")
-    l_renamed = rename_london_journeys(l_raw)
-    lj = clean_london_journeys(l_raw)
+    l_both = rename_london_journeys(l_raw).withColumns({
+        "__start": parse_day_first_timestamp("StartDate").cast("date"),
+        "__end": parse_day_first_timestamp("EndDate").cast("date"),
+    }).persist(StorageLevel.MEMORY_AND_DISK)
+    l_renamed = l_both.drop("__start", "__end")
+    lj = l_both.select(*[F.col({"StartDate": "__start", "EndDate": "__end"}.get(c, c)).alias(c)
+                         for c in l_renamed.columns])
     sch = lambda df: schema_report(spark, df)
-    return _collect([
+    report = _collect([
         ("washington_trips", "renamed", "preview", preview(w_renamed)),
         ("washington_trips", "renamed", "describe", describe_columns(w_renamed)),
         ("washington_trips", "renamed", "row_count", row_count(w_renamed)),
@@ -148,3 +172,4 @@ def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
          distinct_counts(lj, ["BikeId", "EndStationId", "EndStationName", "StartStationId",
                               "StartStationName"])),
     ])
+    return _write_report(spark, report, "trips_exploration_report", [w, l_both])

@@ -190,3 +190,15 @@ def test_nearest_neighbours_brute_force(spark):
     assert set(got) == set(best)
     for i, (j, km) in best.items():
         assert got[i][0] == j and abs(got[i][1] - km) < 1e-9
+
+
+def test_text_as_double_agrees_with_cast(spark):
+    from cyclekit.operators.profile import text_as_double
+    texts = ["1", " 2.5 ", "1e3", "0x1p3", "1.0f", "2d", "NaN", "nan", "-Infinity", "inf", "+inf",
+             "INFINITY", "abc", "", "  ", "01/02/2011", "12:00", "1,000", "Abbey", "Member", ".5",
+             "-.5e-3", "\t7\n", "1 2", "0x", "e", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select(text_as_double(F.col("s")).alias("a"), F.col("s").try_cast("double").alias("b")).collect()
+    for text, r in zip(texts, rows):
+        same = (r.a == r.b) or (r.a is not None and r.b is not None and math.isnan(r.a) and math.isnan(r.b))
+        assert same, (text, r.a, r.b)

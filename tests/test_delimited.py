@@ -24,6 +24,7 @@ def _write(folder: str, name: str, text: str) -> None:
 
 
 def test_quoting_nulls_and_white_space_survive(spark):
+    # station rows made up for the test, with awkward quoting, blanks and accents
     folder = tempfile.mkdtemp(prefix="cyclekit-csv-")
     _write(folder, "stations.csv",
            'station_id;station_name;latitude\n'

@@ -117,6 +117,7 @@ def test_holiday_rules(spark):
 
 
 def test_nullify_and_override(spark):
+    # locality, removal date and status values made up for the test
     rows = [("NULL", "-", "A"), ("null", None, "A"), (" NULL", "01/01/2018", "A"), (None, "unknown", "B")]
     df = spark.createDataFrame(rows, "v string, removal string, status string")
     out = df.select(

@@ -172,6 +172,7 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_nearest_neighbours_brute_force(spark):
+    # station coordinates made up for the test
     rng = random.Random(9)
     pts = [(i, 51.3 + rng.random() * 0.4, -0.5 + rng.random() * 0.6) for i in range(150)]
     pts += [(500, 51.5, -0.1), (501, 51.5, -0.1)]           # two stations at one spot

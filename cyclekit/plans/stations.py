@@ -19,9 +19,12 @@ from cyclekit.functions.geo import haversine_km
 from cyclekit.operators.joins import broadcast_if_small
 from cyclekit.operators.profile import rank_rows
 from cyclekit.operators.spatial import nearest_neighbours
+from cyclekit.functions.dates import duckdb_day_first_date
 from cyclekit.plans.cleaning import (
     LONDON_JOURNEYS_CLEAN_SQL,
+    LONDON_JOURNEYS_CLEAN_WITH_TIME_SQL,
     LONDON_STATIONS_CLEAN_SQL,
+    clean_london_holidays,
     clean_london_journeys,
     clean_london_stations,
 )
@@ -356,3 +359,107 @@ WITH s AS (SELECT * FROM {_LATEST_SQL} WHERE latitude IS NOT NULL AND longitude
 SELECT station_id, nearest_id, distance_km FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, nearest_id) AS rn FROM p)
 WHERE rn = 1"""
+
+
+# ------------------------------------------------------------- rebalancing
+AM_PEAK_HOURS = (7, 8, 9)
+PM_PEAK_HOURS = (16, 17, 18)
+
+
+def peak_imbalance_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekday peak-hour imbalance per London station, the work list for rebalancing crews.
+
+    For working-day (Monday to Friday) journeys with parsed times: departures
+    and arrivals in the morning peak (07:00-09:59) and evening peak
+    (16:00-18:59), by the start and end station and hour.  ``am_net`` and
+    ``pm_net`` are arrivals minus departures; a station that empties in the
+    morning (negative) needs bikes before the peak.  One row per station
+    with any peak activity.
+    """
+    j = clean_london_journeys(_journeys(spark, base_dir), keep_time=True)
+
+    def side(station: str, time: str, is_dep: int):
+        hour = F.hour(time)
+        weekday = F.weekday(time) <= 4
+        return j.select(
+            F.col(station).alias("station_id"),
+            F.when(weekday & hour.isin(*AM_PEAK_HOURS), "am")
+            .when(weekday & hour.isin(*PM_PEAK_HOURS), "pm").alias("peak"),
+            F.lit(is_dep).alias("dep"), F.lit(1 - is_dep).alias("arr"))
+
+    events = side("StartStationId", "StartDate", 1).unionByName(side("EndStationId", "EndDate", 0))
+    events = events.where(F.col("station_id").isNotNull() & F.col("peak").isNotNull())
+    per = events.groupBy("station_id").agg(*[
+        F.sum(F.when(F.col("peak") == p, F.col(k)).otherwise(0)).cast("bigint").alias(f"{p}_{name}")
+        for p in ("am", "pm") for k, name in (("dep", "departures"), ("arr", "arrivals"))])
+    return per.select(
+        "station_id", "am_departures", "am_arrivals",
+        (F.col("am_arrivals") - F.col("am_departures")).alias("am_net"),
+        "pm_departures", "pm_arrivals",
+        (F.col("pm_arrivals") - F.col("pm_departures")).alias("pm_net"))
+
+
+def holiday_effect_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily departures per London station on public holidays and on working days.
+
+    Days run over the whole journey period (first to last parsed start date)
+    and count 0 when a station has no departures; weekends that are not
+    holidays are left out.  ``holiday_ratio`` = holiday mean / working-day
+    mean (null when the working-day mean is 0): leisure stations score high.
+    The per-station day table has one row per station and day, whatever the
+    trip volume.
+    """
+    j = clean_london_journeys(_journeys(spark, base_dir)).where(F.col("StartDate").isNotNull())
+    daily = j.groupBy(F.col("StartStationId").alias("station_id"), F.col("StartDate").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"))
+    bounds = j.agg(F.min("StartDate").alias("lo"), F.max("StartDate").alias("hi")).first()
+    holidays = (clean_london_holidays(read_table(spark, base_dir, "london_holidays"))
+                .where(F.col("Date").isNotNull()).select(F.col("Date").alias("d")).distinct()
+                .withColumn("is_holiday", F.lit(True)))
+    stations = daily.select("station_id").distinct()
+    days = stations.select("station_id", F.explode(F.sequence(F.lit(bounds.lo), F.lit(bounds.hi))).alias("d"))
+    days = (days.join(daily, ["station_id", "d"], "left")
+            .join(broadcast_if_small(holidays), "d", "left")
+            .withColumn("kind", F.when(F.col("is_holiday").isNotNull(), "holiday")
+                        .when(F.weekday("d") <= 4, "workday")))
+    per = days.where(F.col("kind").isNotNull()).groupBy("station_id").agg(
+        F.avg(F.when(F.col("kind") == "holiday", F.coalesce("n", F.lit(0)))).alias("holiday_mean"),
+        F.avg(F.when(F.col("kind") == "workday", F.coalesce("n", F.lit(0)))).alias("workday_mean"))
+    return per.withColumn("holiday_ratio", F.when(F.col("workday_mean") > 0,
+                                                  F.col("holiday_mean") / F.col("workday_mean")))
+
+
+PEAK_IMBALANCE_STATIONS_SQL = f"""
+WITH j AS ({LONDON_JOURNEYS_CLEAN_WITH_TIME_SQL}),
+ev AS (SELECT StartStationId AS station_id, StartDate AS t, 1 AS dep, 0 AS arr FROM j
+       UNION ALL SELECT EndStationId, EndDate, 0, 1 FROM j),
+p AS (SELECT station_id, dep, arr,
+             CASE WHEN isodow(t) <= 5 AND hour(t) IN (7, 8, 9) THEN 'am'
+                  WHEN isodow(t) <= 5 AND hour(t) IN (16, 17, 18) THEN 'pm' END AS peak
+      FROM ev WHERE station_id IS NOT NULL)
+SELECT station_id,
+       CAST(sum(CASE WHEN peak = 'am' THEN dep ELSE 0 END) AS BIGINT) AS am_departures,
+       CAST(sum(CASE WHEN peak = 'am' THEN arr ELSE 0 END) AS BIGINT) AS am_arrivals,
+       CAST(sum(CASE WHEN peak = 'am' THEN arr - dep ELSE 0 END) AS BIGINT) AS am_net,
+       CAST(sum(CASE WHEN peak = 'pm' THEN dep ELSE 0 END) AS BIGINT) AS pm_departures,
+       CAST(sum(CASE WHEN peak = 'pm' THEN arr ELSE 0 END) AS BIGINT) AS pm_arrivals,
+       CAST(sum(CASE WHEN peak = 'pm' THEN arr - dep ELSE 0 END) AS BIGINT) AS pm_net
+FROM p WHERE peak IS NOT NULL GROUP BY station_id"""
+
+HOLIDAY_EFFECT_BY_STATION_SQL = f"""
+WITH j AS (SELECT * FROM {_J_SQL} WHERE StartDate IS NOT NULL),
+daily AS (SELECT StartStationId AS station_id, StartDate AS d, count(*) AS n FROM j GROUP BY 1, 2),
+b AS (SELECT min(StartDate) AS lo, max(StartDate) AS hi FROM j),
+hol AS (SELECT DISTINCT {duckdb_day_first_date('Date')} AS d FROM london_holidays),
+days AS (SELECT s.station_id, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM (SELECT DISTINCT station_id FROM daily) s, b),
+k AS (SELECT days.station_id, coalesce(daily.n, 0) AS n,
+             CASE WHEN hol.d IS NOT NULL THEN 'holiday' WHEN isodow(days.d) <= 5 THEN 'workday' END AS kind
+      FROM days LEFT JOIN daily ON daily.station_id = days.station_id AND daily.d = days.d
+      LEFT JOIN hol ON hol.d = days.d)
+SELECT station_id, avg(n) FILTER (WHERE kind = 'holiday') AS holiday_mean,
+       avg(n) FILTER (WHERE kind = 'workday') AS workday_mean,
+       CASE WHEN avg(n) FILTER (WHERE kind = 'workday') > 0
+            THEN avg(n) FILTER (WHERE kind = 'holiday') / avg(n) FILTER (WHERE kind = 'workday') END
+            AS holiday_ratio
+FROM k WHERE kind IS NOT NULL GROUP BY station_id"""

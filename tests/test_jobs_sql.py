@@ -38,6 +38,8 @@ CASES = [
     (stations.station_utilisation, stations.STATION_UTILISATION_SQL),
     (stations.london_trip_speed, stations.LONDON_TRIP_SPEED_SQL),
     (stations.nearest_station, stations.NEAREST_STATION_SQL),
+    (stations.peak_imbalance_stations, stations.PEAK_IMBALANCE_STATIONS_SQL),
+    (stations.holiday_effect_by_station, stations.HOLIDAY_EFFECT_BY_STATION_SQL),
     (bikes.london_journeys_dedup, bikes.LONDON_JOURNEYS_DEDUP_SQL),
     (bikes.bike_usage_summary, bikes.BIKE_USAGE_SUMMARY_SQL),
     (bikes.bike_relocations, bikes.BIKE_RELOCATIONS_SQL),

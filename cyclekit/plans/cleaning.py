@@ -171,21 +171,6 @@ def london_journeys_clean_with_time(spark: SparkSession, base_dir: str) -> DataF
     return write_new_table(spark, cleaned, "london_journeys_clean_with_time")
 
 
-# ------------------------------------------------------- shorthand for other jobs
-def cleaned(spark: SparkSession, base_dir: str, name: str, **options) -> DataFrame:
-    """The lazily cleaned form of raw table ``name`` (no write), for jobs built on it."""
-    raw = read_table(spark, base_dir, name)
-    return {
-        "london_stations": clean_london_stations,
-        "washington_terminals": clean_washington_terminals,
-        "calendar_days": clean_calendar_days,
-        "london_holidays": clean_london_holidays,
-        "washington_holidays": clean_washington_holidays,
-        "washington_trips": clean_washington_trips,
-        "london_journeys": clean_london_journeys,
-    }[name](raw, **options)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
 MERGED_FESTIVITY_SQL = "Festivity"

@@ -9,7 +9,6 @@ the station lookups are broadcast after a size check.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

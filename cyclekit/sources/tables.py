@@ -27,11 +27,11 @@ def read_table_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read the parquet files of raw table ``name`` arriving in ``source_dir``.
+    """Read, as a stream, the parquet files of raw table ``name`` arriving in ``source_dir``.
 
-    ``file_glob`` picks the files that belong to the table when the folder
-    holds other files too (by default ``<name>.parquet`` and
-    ``<name>-*.parquet``-style parts are not distinguished; pass a glob).
+    ``file_glob`` selects the table's files when the folder holds other files
+    too; it defaults to ``<name>*.parquet``.  ``max_files_per_trigger`` bounds
+    the size of each micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).format("parquet")
     reader = reader.option("pathGlobFilter", file_glob or f"{name}*.parquet")

@@ -48,6 +48,11 @@ def parse_day_first_timestamp(col: Column | str) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def truncate_to_date(col: Column | str) -> Column:
+    """The calendar date of a date or time (the time of day dropped)."""
+    return _as_col(col).cast("date")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
     return F.timestamp_diff("SECOND", _as_col(start), _as_col(end))

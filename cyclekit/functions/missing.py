@@ -15,7 +15,7 @@ def is_missing(col_name: str, dtype: T.DataType, nan_text: bool = True) -> Colum
     letter case, surrounding spaces ignored).  Other types count null only,
     so no value can raise a cast error.
     """
-    c = F.col(col_name)
+    c = F.col("`" + col_name.replace("`", "``") + "`")
     test = c.isNull()
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         test = test | F.isnan(c)

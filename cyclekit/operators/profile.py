@@ -32,6 +32,11 @@ def text_as_double(col: Column) -> Column:
     return F.when(col.rlike(_MAY_BE_NUMBER), col.try_cast("double"))
 
 
+def col(name: str) -> Column:
+    """A column by its exact name, even if the name holds spaces or dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 
@@ -46,7 +51,7 @@ def row_count(df: DataFrame, label: str | None = None) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row, one bigint column per input column: the number of nulls."""
-    return df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in df.columns])
+    return df.agg(*[F.count(F.when(col(c).isNull(), 1)).alias(c) for c in df.columns])
 
 
 def missing_counts(df: DataFrame, nan_text: bool = True) -> DataFrame:
@@ -88,15 +93,15 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
              if isinstance(_type(df, c), _NUMERIC + (T.StringType,))]
     aggs, rows = [], []
     for i, c in enumerate(names):
-        col = F.col(c)
+        value = col(c)
         is_text = isinstance(_type(df, c), T.StringType)
-        num = text_as_double(col) if is_text else col.cast("double")
+        num = text_as_double(value) if is_text else value.cast("double")
         aggs += [
-            F.count(col).alias(f"n{i}"),
+            F.count(value).alias(f"n{i}"),
             F.avg(num).alias(f"a{i}"),
             F.stddev_samp(num).alias(f"s{i}"),
-            (F.min(col) if is_text else F.min(num)).alias(f"lo{i}"),
-            (F.max(col) if is_text else F.max(num)).alias(f"hi{i}"),
+            (F.min(value) if is_text else F.min(num)).alias(f"lo{i}"),
+            (F.max(value) if is_text else F.max(num)).alias(f"hi{i}"),
         ]
         null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
         rows.append(F.struct(
@@ -120,7 +125,8 @@ def value_range(df: DataFrame, columns: Sequence[str], with_count: bool = True)
     """
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [F.count(col(c)).alias(f"n{i}"), F.min(col(c)).alias(f"lo{i}"),
+                 F.max(col(c)).alias(f"hi{i}")]
     fields = lambda i, c: [F.lit(c).alias("column_name")] + (
         [F.col(f"n{i}").alias("n")] if with_count else []) + [
         F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")]
@@ -135,7 +141,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     column and de-duplicates (column, value) pairs on the map side, so the
     shuffle carries distinct values, not rows.
     """
-    wide = df.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(columns)])
+    wide = df.agg(*[F.count_distinct(col(c)).alias(f"d{i}") for i, c in enumerate(columns)])
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("n_distinct"))
         for i, c in enumerate(columns)
@@ -143,35 +149,35 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def key_profile(df: DataFrame, col: str, extra: Sequence[Column] = ()) -> DataFrame:
+def key_profile(df: DataFrame, name: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Rows, distinct non-null values, smallest and largest value of an identifier.
 
     ``extra`` aggregates are computed in the same pass.
     """
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(col).alias("n_distinct"),
-        F.min(col).alias("min_value"),
-        F.max(col).alias("max_value"),
+        F.count_distinct(col(name)).alias("n_distinct"),
+        F.min(col(name)).alias("min_value"),
+        F.max(col(name)).alias("max_value"),
         *extra,
     )
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
-    """Rows per distinct value of ``col``; null is a group of its own. No order."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+def value_counts(df: DataFrame, name: str, count_name: str = "n") -> DataFrame:
+    """Rows per distinct value of ``name``; null is a group of its own. No order."""
+    return df.groupBy(col(name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def top_values(df: DataFrame, col: str, k: int = 20, count_name: str = "n") -> DataFrame:
-    """The ``k`` most frequent values of ``col`` with rank 1..k.
+def top_values(df: DataFrame, name: str, k: int = 20, count_name: str = "n") -> DataFrame:
+    """The ``k`` most frequent values of ``name`` with rank 1..k.
 
     Ties go to the smaller value in binary order, null last.  The grouped
     counts are combined on the map side; only the top ``k`` rows reach the
     final sort (TakeOrderedAndProject), so no step holds all groups at once.
     """
-    counts = value_counts(df, col, count_name)
-    return rank_rows(counts, [F.col(count_name).desc(), F.col(col).asc_nulls_last()], k,
-                     [col, count_name])
+    counts = value_counts(df, name, count_name)
+    return rank_rows(counts, [col(count_name).desc(), col(name).asc_nulls_last()], k,
+                     [name, count_name])
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str],
@@ -183,7 +189,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[
     """
     top = df.orderBy(*order).limit(k)
     ranked = top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
-    return ranked.select(F.col(rank_name).cast("int").alias(rank_name), *columns)
+    return ranked.select(F.col(rank_name).cast("int").alias(rank_name), *[col(c) for c in columns])
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:

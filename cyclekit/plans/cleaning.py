@@ -17,6 +17,7 @@ from cyclekit.functions.dates import (
     duckdb_day_first_timestamp,
     parse_day_first_date,
     parse_day_first_timestamp,
+    truncate_to_date,
 )
 from cyclekit.functions.text import (
     REMOVED_STATUS,
@@ -157,7 +158,7 @@ def clean_london_journeys(raw: DataFrame, keep_time: bool = False) -> DataFrame:
     start = parse_day_first_timestamp("StartDate")
     end = parse_day_first_timestamp("EndDate")
     if not keep_time:
-        start, end = start.cast("date"), end.cast("date")
+        start, end = truncate_to_date(start), truncate_to_date(end)
     return renamed.withColumns({"StartDate": start, "EndDate": end})
 
 

@@ -203,3 +203,44 @@ def test_text_as_double_agrees_with_cast(spark):
     for text, r in zip(texts, rows):
         same = (r.a == r.b) or (r.a is not None and r.b is not None and math.isnan(r.a) and math.isnan(r.b))
         assert same, (text, r.a, r.b)
+
+
+def test_profile_operators_accept_awkward_names(spark):
+    from cyclekit.operators.profile import (distinct_counts, key_profile, missing_counts, null_counts,
+                                            value_counts)
+    df = spark.createDataFrame([(1, "x", None), (2, None, 1.5), (2, "y", float("nan"))],
+                               "`station id` int, `name.v2` string, `lat` double")
+    assert null_counts(df).first().asDict() == {"station id": 0, "name.v2": 1, "lat": 1}
+    assert missing_counts(df).first().asDict() == {"station id": 0, "name.v2": 1, "lat": 2}
+    assert {tuple(r) for r in distinct_counts(df, ["station id", "name.v2"]).collect()} == {
+        ("station id", 2), ("name.v2", 2)}
+    assert key_profile(df, "station id").first().n_distinct == 2
+    assert sorted(r.n for r in value_counts(df, "name.v2").collect()) == [1, 1, 1]
+    assert [tuple(r) for r in top_values(df, "station id", 1).collect()] == [(1, 2, 2)]
+    assert {r.column_name for r in describe_columns(df).collect()} == {"station id", "name.v2", "lat"}
+
+
+def test_profile_operators_on_empty_tables(spark):
+    from cyclekit.operators.profile import distinct_counts, null_counts, row_count
+    df = spark.createDataFrame([], "a int, b string")
+    assert row_count(df).first().n_rows == 0
+    assert null_counts(df).first().asDict() == {"a": 0, "b": 0}
+    assert [tuple(r) for r in distinct_counts(df, ["a", "b"]).collect()] == [("a", 0), ("b", 0)]
+    assert top_values(df, "b").count() == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plan_shapes(spark, sf001):
+    from cyclekit.plans import profiles, trips
+    top = profiles.top_start_stations_london(spark, sf001)
+    assert "TakeOrderedAndProject" in _plan(top)
+    nulls = profiles.null_counts_london_journeys(spark, sf001)
+    assert _plan(nulls).count("FileScan parquet") == 1
+    described = profiles.describe_london_journeys(spark, sf001)
+    assert _plan(described).count("FileScan parquet") == 1
+    for df in (top, nulls, described, trips.daily_trips_calendar(spark, sf001)):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -39,14 +39,17 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
     e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
-    e = e.checkpoint().persist()
     nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
-    nodes = nodes.checkpoint().persist()
-    n = nodes.count()
+    # a zero-weight self edge per node makes every node a destination in every round,
+    # so each round's pushed scores already list all nodes
+    e = e.unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                                   F.lit(0.0).alias("p")))
+    e = e.checkpoint().persist()
+    n = e.select("src").distinct().count()
     if n == 0:
-        return nodes.withColumn("score", F.lit(None).cast("double"))
-    r = nodes.withColumn("r", F.lit(1.0 / n))
-    checked = r
+        return e.select(F.col("src").alias("id"), F.lit(None).cast("double").alias("score"))
+    r = e.select(F.col("src").alias("id")).distinct().withColumn("r", F.lit(1.0 / n))
+    checked = r.checkpoint()
     pushed_prev = None
     for k in range(1, max_iter + 1):
         pushed = (e.join(F.broadcast(r), e["src"] == r["id"])
@@ -56,9 +59,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         if pushed_prev is not None:
             pushed_prev.unpersist()
         pushed_prev = pushed
-        r = nodes.join(pushed, "id", "left").select(
-            "id", (F.lit(damping) * F.coalesce("c", F.lit(0.0))
-                   + F.lit((1.0 - damping * total) / n)).alias("r"))
+        r = pushed.select("id", (F.lit(damping) * F.col("c")
+                                 + F.lit((1.0 - damping * total) / n)).alias("r"))
         if k % check_every == 0:
             r = r.checkpoint()
             change = (r.join(checked.withColumnRenamed("r", "r0"), "id")
@@ -67,7 +69,7 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
             if change is not None and change < tol:
                 break
     r = r.checkpoint()
-    for df in (e, nodes, pushed_prev):
+    for df in (e, pushed_prev):
         if df is not None:
             df.unpersist()
     return r.select("id", F.col("r").alias("score"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ from cyclekit.plans.cleaning import (
     mark_station_status,
     rename_london_journeys,
 )
-from cyclekit.operators.reshape import rename_positional
+from cyclekit.operators.reshape import persist_for_reuse, rename_positional
 from cyclekit.functions.dates import parse_day_first_timestamp
 from cyclekit.sources.schemas import LONDON_STATION_COLUMNS
 from cyclekit.sources.sinks import write_new_table
@@ -134,13 +133,13 @@ def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for every report; the report table is written before the cache is released.
     """
     w_raw = read_table(spark, base_dir, "washington_trips")
-    w = clean_washington_trips(w_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    w = persist_for_reuse(clean_washington_trips(w_raw))
     w_renamed = w.drop("TripID")
     l_raw = read_table(spark, base_dir, "london_journeys")
-    l_both = rename_london_journeys(l_raw).withColumns({
+    l_both = persist_for_reuse(rename_london_journeys(l_raw).withColumns({
         "__start": parse_day_first_timestamp("StartDate").cast("date"),
         "__end": parse_day_first_timestamp("EndDate").cast("date"),
-    }).persist(StorageLevel.MEMORY_AND_DISK)
+    }))
     l_renamed = l_both.drop("__start", "__end")
     lj = l_both.select(*[F.col({"StartDate": "__start", "EndDate": "__end"}.get(c, c)).alias(c)
                          for c in l_renamed.columns])

@@ -123,3 +123,33 @@ def test_net_flow_equals_batch_counts(spark, small, folders):
         assert r.net == r.arrivals - r.departures
     keys = {(k[0], k[1]) for k in want if len(k) == 3 and want[k] > 0}
     assert keys == {(r.station_id, r.window_start) for r in got.collect()}
+
+
+def _journeys(spark, rows):
+    # journey rows made up for the test: (rental_id, start station, start text)
+    from cyclekit.sources.schemas import RAW_SCHEMAS
+    full = [(rid, 600, 1, None, None, None, start, station, "Dock") for rid, station, start in rows]
+    return spark.createDataFrame(full, RAW_SCHEMAS["london_journeys"])
+
+
+def test_watermark_emits_closed_hours_once_and_drops_late_rows(spark, folders):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        src = folders["source"]
+        os.makedirs(src, exist_ok=True)
+        args = (spark, src, folders["target"], folders["checkpoint"], "2 hours", "*.parquet", 1)
+        _place(_journeys(spark, [(1, 7, "01/03/2017 08:10"), (2, 7, "01/03/2017 08:50"),
+                                 (3, 9, "01/03/2017 09:05")]), f"{src}/a.parquet")
+        _place(_journeys(spark, [(4, 7, "01/03/2017 13:00")]), f"{src}/b.parquet")
+        first = aggregates.windowed_starts_with_watermark(*args)
+        # a row for 08:00 arriving after the watermark passed 11:00: too late, dropped
+        _place(_journeys(spark, [(5, 7, "01/03/2017 08:20"), (6, 9, "01/03/2017 20:00")]), f"{src}/c.parquet")
+        final = aggregates.windowed_starts_with_watermark(*args)
+        rows = Counter((r.station_id, r.window_start.hour, r.n_starts) for r in final.collect())
+        assert rows[(7, 8, 2)] == 1 and rows[(9, 9, 1)] == 1
+        assert all(k[:2] != (7, 8) or k[2] == 2 for k in rows)
+        assert Counter((r.station_id, r.window_start.hour) for r in final.collect())[(7, 8)] == 1
+        assert first.count() <= final.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

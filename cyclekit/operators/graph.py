@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclekit.operators.joins import DEFAULT_BROADCAST_ROWS
 from cyclekit.session import shared_dir
 
 
@@ -49,10 +50,12 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     if n == 0:
         return e.select(F.col("src").alias("id"), F.lit(None).cast("double").alias("score"))
     r = e.select(F.col("src").alias("id")).distinct().withColumn("r", F.lit(1.0 / n))
+    # the score vector has one row per node; it is broadcast only when that count is small
+    scores = (lambda df: F.broadcast(df)) if n <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
     checked = r.checkpoint()
     pushed_prev = None
     for k in range(1, max_iter + 1):
-        pushed = (e.join(F.broadcast(r), e["src"] == r["id"])
+        pushed = (e.join(scores(r), e["src"] == r["id"])
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
                   .persist())
         total = pushed.agg(F.sum("c")).first()[0] or 0.0

@@ -63,9 +63,11 @@ def test_value_range_orders_text_in_binary(spark):
 def test_nearest_rank_percentiles_brute_force(spark):
     rng = random.Random(3)
     rows = [(g, rng.choice([None, rng.randint(-50, 500)])) for g in ("a", "b", "c") for _ in range(rng.randint(1, 300))]
-    rows += [("hot", 7)] * 500 + [("hot", 8)]
+    rows += [("hot", 7)] * 500 + [("hot", 8)] + [("hot", v) for v in range(-200, 200)]
+    rows += [(None, 3), (None, 1), (None, 2)]
     df = spark.createDataFrame(rows, "g string, v int")
-    got = {r.g: r for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90, "p99": 99}).collect()}
+    pct = {"p50": 50, "p90": 90, "p99": 99}
+    got = {r.g: r for r in nearest_rank_percentiles(df, ["g"], "v", pct, slices=5).collect()}
     groups = defaultdict(list)
     for g, v in rows:
         if v is not None:

@@ -21,6 +21,7 @@ from cyclekit.functions.dates import iso_day_of_week
 from cyclekit.operators.joins import broadcast_if_small
 from cyclekit.plans.cleaning import clean_calendar_days, clean_london_holidays, clean_london_journeys
 from cyclekit.session import new_output_path
+from cyclekit.sources.sinks import write_new_table
 from cyclekit.sources.tables import read_table
 
 # ----------------------------------------------------------- rider type model
@@ -146,7 +147,9 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     that weekday over the last eight weeks (days without trips count as 0).
     Forecast days that are public holidays are scaled by the network-wide
     ratio of holiday to working-day departures over the whole history.
-    Returns (station_id, forecast_date, day_of_week, is_holiday,
+    The per-(station, day) counts are cached while the two scalars (last day,
+    holiday factor) and the forecast are computed; the forecast is written
+    as a table.  Returns (station_id, forecast_date, day_of_week, is_holiday,
     forecast_departures).
     """
     j = clean_london_journeys(read_table(spark, base_dir, "london_journeys"))
@@ -159,9 +162,17 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     calendar = (clean_calendar_days(read_table(spark, base_dir, "calendar_days"))
                 .groupBy(F.col("Date").alias("d")).agg(F.min("DayOfWeek").alias("day_name")))
     daily = daily.persist()
+    try:
+        return _forecast(spark, daily, holidays, calendar)
+    finally:
+        daily.unpersist()
+
+
+def _forecast(spark: SparkSession, daily: DataFrame, holidays: DataFrame,
+              calendar: DataFrame) -> DataFrame:
+    """The forecast from per-(station, day) departures; writes and returns the forecast table."""
     last_day = daily.agg(F.max("d")).first()[0]
     if last_day is None:
-        daily.unpersist()
         return spark.createDataFrame([], "station_id int, forecast_date date, day_of_week string, "
                                          "is_holiday boolean, forecast_departures double")
 
@@ -192,4 +203,4 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
         holiday.alias("is_holiday"),
         (F.coalesce("mean_n", F.lit(0.0)) * F.when(holiday, F.lit(float(factor))).otherwise(1.0))
         .alias("forecast_departures"))
-    return result
+    return write_new_table(spark, result, "daily_demand_forecast")

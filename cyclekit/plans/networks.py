@@ -29,3 +29,13 @@ def station_connected_components(spark: SparkSession, base_dir: str) -> DataFram
     comps = connected_components(edges, "a", "b", groups=["city"])
     return comps.select("city", F.col("id").cast("int").alias("station_id"),
                         F.col("component_id").cast("int").alias("component_id"))
+
+
+def station_pagerank_washington(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of Washington terminals over trip counts between them (self-loops included)."""
+    t = read_table(spark, base_dir, "washington_trips").where(
+        F.col("start_station_number").isNotNull() & F.col("end_station_number").isNotNull())
+    edges = t.groupBy(F.col("start_station_number").alias("src"),
+                      F.col("end_station_number").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    ranks = weighted_pagerank(edges, "src", "dst", "w")
+    return ranks.select(F.col("id").cast("int").alias("station_id"), "score")

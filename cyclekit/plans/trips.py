@@ -358,3 +358,28 @@ SELECT city, start_station_id, count(*) AS n_trips,
        count(*) FILTER (WHERE end_station_id = start_station_id) AS n_round,
        count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share
 FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE start_station_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def casual_share_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members and casual riders per weekday type and start hour in Washington.
+
+    Over trips whose member type is 'Member' or 'Casual': day_type 'weekday'
+    (Monday to Friday) or 'weekend', hour 0..23 of the start time, the two
+    counts and the casual share; shows when occasional riders use the
+    system, for pricing and marketing.
+    """
+    t = read_table(spark, base_dir, "washington_trips").where(F.col("member_type").isin("Member", "Casual"))
+    day_type = F.when(iso_day_of_week("start_date") <= 5, "weekday").otherwise("weekend")
+    counts = t.groupBy(day_type.alias("day_type"), F.hour("start_date").alias("hour")).agg(
+        F.count(F.when(F.col("member_type") == "Member", 1)).alias("n_member"),
+        F.count(F.when(F.col("member_type") == "Casual", 1)).alias("n_casual"))
+    return counts.withColumn("casual_share", F.col("n_casual") / (F.col("n_member") + F.col("n_casual")))
+
+
+CASUAL_SHARE_BY_HOUR_SQL = """
+SELECT CASE WHEN isodow(start_date) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+       CAST(hour(start_date) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE member_type = 'Member') AS n_member,
+       count(*) FILTER (WHERE member_type = 'Casual') AS n_casual,
+       count(*) FILTER (WHERE member_type = 'Casual') / count(*) AS casual_share
+FROM washington_trips WHERE member_type IN ('Member', 'Casual') GROUP BY 1, 2"""

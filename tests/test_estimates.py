@@ -100,3 +100,23 @@ def test_exploration_reports_cover_each_dataset(spark, small):
     counts = {(r.dataset, r.report): r.row for r in trip_reports.where("report = 'row_count'").collect()}
     assert '"n_rows":%d' % read_table(spark, small, "london_journeys").count() in counts[
         ("london_journeys", "row_count")]
+
+
+def test_washington_pagerank_solves_its_equations(spark, sf001):
+    from cyclekit.plans import networks
+    scores = {r.station_id: r.score for r in networks.station_pagerank_washington(spark, sf001).collect()}
+    t = read_table(spark, sf001, "washington_trips").where(
+        F.col("start_station_number").isNotNull() & F.col("end_station_number").isNotNull())
+    w = Counter((r.start_station_number, r.end_station_number)
+                for r in t.select("start_station_number", "end_station_number").collect())
+    out = Counter()
+    for (u, _), c in w.items():
+        out[u] += c
+    n = len(scores)
+    dangling = sum(s for v, s in scores.items() if out[v] == 0)
+    incoming = Counter()
+    for (u, v), c in w.items():
+        incoming[v] += scores[u] * c / out[u]
+    assert abs(sum(scores.values()) - 1) < 1e-9
+    for v, s in scores.items():
+        assert abs(s - (0.15 / n + 0.85 * incoming[v] + 0.85 * dangling / n)) < 1e-9

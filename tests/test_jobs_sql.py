@@ -26,6 +26,7 @@ CASES = [
     (trips.duration_stats_by_member_type, trips.DURATION_STATS_BY_MEMBER_TYPE_SQL),
     (trips.duration_percentiles, trips.DURATION_PERCENTILES_SQL),
     (trips.round_trip_share, trips.ROUND_TRIP_SHARE_SQL),
+    (trips.casual_share_by_hour, trips.CASUAL_SHARE_BY_HOUR_SQL),
     (stations.od_flow_counts, stations.OD_FLOW_COUNTS_SQL),
     (stations.top_routes_london, stations.TOP_ROUTES_LONDON_SQL),
     (stations.station_daily_flow, stations.STATION_DAILY_FLOW_SQL),

@@ -78,6 +78,7 @@ def clean_washington_terminals(raw: DataFrame) -> DataFrame:
 
 
 def washington_terminals_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the terminal list under the project's column names, values unchanged."""
     cleaned = clean_washington_terminals(read_table(spark, base_dir, "washington_terminals"))
     return write_new_table(spark, cleaned, "washington_terminals_clean")
 
@@ -93,6 +94,7 @@ def clean_calendar_days(raw: DataFrame) -> DataFrame:
 
 
 def calendar_days_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the calendar dates, drop incomplete days and write the cleaned calendar."""
     cleaned = clean_calendar_days(read_table(spark, base_dir, "calendar_days"))
     return write_new_table(spark, cleaned, "calendar_days_clean")
 
@@ -104,6 +106,7 @@ def clean_london_holidays(raw: DataFrame) -> DataFrame:
 
 
 def london_holidays_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the London holiday dates and write the holiday table."""
     cleaned = clean_london_holidays(read_table(spark, base_dir, "london_holidays"))
     return write_new_table(spark, cleaned, "london_holidays_clean")
 
@@ -122,6 +125,7 @@ def clean_washington_holidays(raw: DataFrame) -> DataFrame:
 
 
 def washington_holidays_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the Washington holiday dates, merge name variants and write the table."""
     cleaned = clean_washington_holidays(read_table(spark, base_dir, "washington_holidays"))
     return write_new_table(spark, cleaned, "washington_holidays_clean")
 
@@ -163,11 +167,13 @@ def clean_london_journeys(raw: DataFrame, keep_time: bool = False) -> DataFrame:
 
 
 def london_journeys_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the London journeys, keeping the calendar dates of start and end, and write them."""
     cleaned = clean_london_journeys(read_table(spark, base_dir, "london_journeys"))
     return write_new_table(spark, cleaned, "london_journeys_clean")
 
 
 def london_journeys_clean_with_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the London journeys keeping start and end times of day, and write them."""
     cleaned = clean_london_journeys(read_table(spark, base_dir, "london_journeys"), keep_time=True)
     return write_new_table(spark, cleaned, "london_journeys_clean_with_time")
 

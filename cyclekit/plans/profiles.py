@@ -166,11 +166,13 @@ def key_profile_terminals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ frequency tables
 def member_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Washington trips per member type (null its own group)."""
     trips = rename_washington_trips(read_table(spark, base_dir, "washington_trips"))
     return value_counts(trips, "Membertype")
 
 
 def station_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """London stations per status after marking removed stations."""
     stations = clean_london_stations(read_table(spark, base_dir, "london_stations"))
     return value_counts(stations, "CurrentStatus")
 
@@ -186,6 +188,7 @@ def day_of_week_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def festivity_counts_london(spark: SparkSession, base_dir: str) -> DataFrame:
+    """London holiday rows per holiday name, after date parsing."""
     return value_counts(clean_london_holidays(read_table(spark, base_dir, "london_holidays")),
                         "Festivity")
 
@@ -210,32 +213,38 @@ def holiday_label_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ popular stations
 def top_start_stations_london(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The k London start station names with the most journeys, ranked 1..k."""
     journeys = rename_london_journeys(read_table(spark, base_dir, "london_journeys"))
     return top_values(journeys, "StartStationName", k)
 
 
 def top_end_stations_london(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The k London end station names with the most journeys (null included), ranked 1..k."""
     journeys = rename_london_journeys(read_table(spark, base_dir, "london_journeys"))
     return top_values(journeys, "EndStationName", k)
 
 
 def top_start_stations_washington(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The k Washington start stations with the most trips, ranked 1..k."""
     trips = rename_washington_trips(read_table(spark, base_dir, "washington_trips"))
     return top_values(trips, "StartStation", k)
 
 
 def top_end_stations_washington(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The k Washington end stations with the most trips (null included), ranked 1..k."""
     trips = rename_washington_trips(read_table(spark, base_dir, "washington_trips"))
     return top_values(trips, "EndStation", k)
 
 
 # ------------------------------------------------------------ schemas, preview
 def schema_report_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column positions, names and types of the cleaned London station table."""
     stations = clean_london_stations(read_table(spark, base_dir, "london_stations"))
     return schema_report(spark, stations)
 
 
 def schema_report_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column positions, names and types of the journeys after renaming and after cleaning."""
     raw = read_table(spark, base_dir, "london_journeys")
     return _union([
         schema_report(spark, rename_london_journeys(raw), stage="renamed"),

@@ -69,6 +69,7 @@ def od_flows(journeys: DataFrame) -> DataFrame:
 
 
 def od_flow_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Journeys and mean duration per London origin-destination station pair."""
     return od_flows(_journeys(spark, base_dir))
 
 

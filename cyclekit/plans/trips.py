@@ -94,6 +94,7 @@ def daily_counts(trips: DataFrame) -> DataFrame:
 
 
 def daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips started per city and calendar day."""
     return daily_counts(load_unified_trips(spark, base_dir))
 
 

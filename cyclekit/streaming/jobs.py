@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclekit.session import new_output_path
 from cyclekit.streaming import aggregates, loads
 
+# Files per micro-batch: a backfill of many files proceeds in bounded batches.
+FILES_PER_BATCH = 1000
+
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_output_path(spark, name)
@@ -23,36 +26,41 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def london_journeys_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load London journey files as they arrive, cleaned with times, into a table."""
     target, checkpoint = _paths(spark, "london_journeys_incremental_load")
-    return loads.load_london_journeys(spark, base_dir, target, checkpoint, "london_journeys.parquet")
+    return loads.load_london_journeys(spark, base_dir, target, checkpoint, "london_journeys.parquet",
+                                      FILES_PER_BATCH)
 
 
 def washington_trips_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load Washington trip files as they arrive, with trip ids unique across runs."""
     target, checkpoint = _paths(spark, "washington_trips_incremental_load")
-    return loads.load_washington_trips(spark, base_dir, target, checkpoint, "washington_trips.parquet")
+    return loads.load_washington_trips(spark, base_dir, target, checkpoint, "washington_trips.parquet",
+                                       FILES_PER_BATCH)
 
 
 def streaming_dedup_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append each distinct raw London journey row once, dropping repeated exports."""
     target, checkpoint = _paths(spark, "streaming_dedup_journeys")
-    return loads.dedup_journey_stream(spark, base_dir, target, checkpoint, "london_journeys.parquet")
+    return loads.dedup_journey_stream(spark, base_dir, target, checkpoint, "london_journeys.parquet",
+                                      FILES_PER_BATCH)
 
 
 def streaming_hourly_station_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running hire starts per London station and clock hour, as an updatable table."""
     target, checkpoint = _paths(spark, "streaming_hourly_station_starts")
     return aggregates.hourly_station_starts(spark, base_dir, target, checkpoint,
-                                            "london_journeys.parquet")
+                                            "london_journeys.parquet", FILES_PER_BATCH)
 
 
 def streaming_station_net_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running hourly departures, arrivals and net change per Washington station."""
     target, checkpoint = _paths(spark, "streaming_station_net_flow")
-    return aggregates.station_net_flow(spark, base_dir, target, checkpoint, "washington_trips.parquet")
+    return aggregates.station_net_flow(spark, base_dir, target, checkpoint, "washington_trips.parquet",
+                                       FILES_PER_BATCH)
 
 
 def streaming_windowed_starts_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly London starts per station, each hour written once when it closes."""
     target, checkpoint = _paths(spark, "streaming_windowed_starts_with_watermark")
     return aggregates.windowed_starts_with_watermark(
-        spark, base_dir, target, checkpoint, file_glob="london_journeys.parquet")
+        spark, base_dir, target, checkpoint, file_glob="london_journeys.parquet",
+        max_files_per_trigger=FILES_PER_BATCH)

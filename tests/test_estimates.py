@@ -1,10 +1,11 @@
-"""Approximate, sampled and learned outputs checked against exact answers at sf0.01."""
+"""Approximate, sampled and learned outputs checked against exact answers."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from cyclekit.plans import learning, reports, stations, trips
 from cyclekit.sources.tables import read_table
 
 
-def test_approx_distinct_bikes_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_distinct_bikes_within_five_percent(spark, root, which):
+    sf001 = f"{root}/{which}"
     got = {r.station_id: r for r in stations.approx_distinct_bikes_per_station(spark, sf001).collect()}
     j = read_table(spark, sf001, "london_journeys").where(F.col("start_station_id").isNotNull())
     exact = j.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("n"),
@@ -23,7 +26,9 @@ def test_approx_distinct_bikes_within_five_percent(spark, sf001):
         assert abs(got[r.start_station_id].approx_bikes - r.d) <= 0.05 * r.d + 1
 
 
-def test_approx_quantiles_rank_error(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_error(spark, root, which):
+    sf001 = f"{root}/{which}"
     u = trips.load_unified_trips(spark, sf001).where(F.col("duration_s").isNotNull())
     values = {}
     for r in u.select("city", "duration_s").collect():
@@ -36,7 +41,9 @@ def test_approx_quantiles_rank_error(spark, sf001):
         assert lo <= n * (r.q + 0.01) and hi >= n * (r.q - 0.01)
 
 
-def test_approx_top_start_stations_guarantees(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_top_start_stations_guarantees(spark, root, which):
+    sf001 = f"{root}/{which}"
     u = trips.load_unified_trips(spark, sf001).where(F.col("start_station_id").isNotNull())
     exact = Counter((r.city, r.start_station_id) for r in u.select("city", "start_station_id").collect())
     totals = Counter(city for city, _ in exact.elements())

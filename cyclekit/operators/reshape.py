@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +31,3 @@ def add_surrogate_id(df: DataFrame, name: str) -> DataFrame:
     """
     return df.withColumn(name, F.monotonically_increasing_id())
 
-
-def persist_for_reuse(df: DataFrame, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Persist a table that many reports will read, spread over at least one partition per core.
-
-    A table read from few, large files can arrive in fewer partitions than the
-    cluster has cores; every later pass over the cached copy would then run
-    on those few tasks.  Only in that case the rows are spread evenly first;
-    a table that already has enough partitions is cached as it is.  The
-    caller unpersists it when done.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(storage_level)

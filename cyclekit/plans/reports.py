@@ -2,7 +2,8 @@
 
 Each job writes one long table with a row per report row and returns it:
 (dataset, stage, report, row), where ``row`` is the report row as JSON.  All
-reports are small aggregates evaluated in one Spark job.
+reports are small aggregates evaluated as independent branches of one job,
+each reading only the columns it needs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cyclekit.operators.profile import (
 )
 from cyclekit.plans.cleaning import (
     clean_calendar_days,
+    clean_london_journeys,
     clean_london_holidays,
     clean_london_stations,
     clean_washington_holidays,
@@ -35,8 +37,7 @@ from cyclekit.plans.cleaning import (
     mark_station_status,
     rename_london_journeys,
 )
-from cyclekit.operators.reshape import persist_for_reuse, rename_positional
-from cyclekit.functions.dates import parse_day_first_timestamp
+from cyclekit.operators.reshape import rename_positional
 from cyclekit.sources.schemas import LONDON_STATION_COLUMNS
 from cyclekit.sources.sinks import write_new_table
 from cyclekit.sources.tables import read_table
@@ -52,16 +53,6 @@ def _collect(parts: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_as_rows(*p) for p in parts])
 
 
-def _write_report(spark: SparkSession, report: DataFrame, name: str,
-                  persisted: list[DataFrame]) -> DataFrame:
-    """Write the report table, then release the inputs persisted for it."""
-    try:
-        return write_new_table(spark, report, name)
-    finally:
-        for df in persisted:
-            df.unpersist()
-
-
 def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of the five station and calendar tables, before and after cleaning.
 
@@ -122,27 +113,23 @@ def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFram
         ("washington_holidays", "clean", "date_coverage", value_range(wh, ["Date"])),
         ("washington_holidays", "clean", "festivity_counts", value_counts(wh, "Festivity")),
     ])
-    return _write_report(spark, report, "dimension_exploration_report", [])
+    return write_new_table(spark, report, "dimension_exploration_report")
 
 
 def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of both trip tables: counts, summaries, nulls, spans, distinct values, top stations.
 
-    Each trip table is read and cleaned once and persisted (memory, spilling
-    to disk) while the reports run, instead of re-reading and re-parsing it
-    for every report; the report table is written before the cache is released.
+    Nothing is cached: each report reads only the columns it needs from the
+    parquet files, and only the reports over parsed dates parse them.  The
+    reports run as independent branches of one job; the report table is
+    written and returned.
     """
     w_raw = read_table(spark, base_dir, "washington_trips")
-    w = persist_for_reuse(clean_washington_trips(w_raw))
+    w = clean_washington_trips(w_raw)
     w_renamed = w.drop("TripID")
     l_raw = read_table(spark, base_dir, "london_journeys")
-    l_both = persist_for_reuse(rename_london_journeys(l_raw).withColumns({
-        "__start": parse_day_first_timestamp("StartDate").cast("date"),
-        "__end": parse_day_first_timestamp("EndDate").cast("date"),
-    }))
-    l_renamed = l_both.drop("__start", "__end")
-    lj = l_both.select(*[F.col({"StartDate": "__start", "EndDate": "__end"}.get(c, c)).alias(c)
-                         for c in l_renamed.columns])
+    l_renamed = rename_london_journeys(l_raw)
+    lj = clean_london_journeys(l_raw)
     sch = lambda df: schema_report(spark, df)
     report = _collect([
         ("washington_trips", "renamed", "preview", preview(w_renamed)),
@@ -171,4 +158,4 @@ def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
          distinct_counts(lj, ["BikeId", "EndStationId", "EndStationName", "StartStationId",
                               "StartStationName"])),
     ])
-    return _write_report(spark, report, "trips_exploration_report", [w, l_both])
+    return write_new_table(spark, report, "trips_exploration_report")

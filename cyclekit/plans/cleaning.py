@@ -78,7 +78,7 @@ def clean_washington_terminals(raw: DataFrame) -> DataFrame:
 
 
 def washington_terminals_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the terminal list under the project's column names, values unchanged."""
+    """Write the terminal list under the standard column names, values unchanged."""
     cleaned = clean_washington_terminals(read_table(spark, base_dir, "washington_terminals"))
     return write_new_table(spark, cleaned, "washington_terminals_clean")
 

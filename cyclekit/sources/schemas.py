@@ -1,8 +1,8 @@
-"""Declared raw schemas and the project's column names.
+"""Declared raw schemas and the standard column names.
 
 Raw tables are read with these schemas, never by inference: inference costs
 an extra pass over the data and can change types from one export to the
-next.  The cleaning jobs then rename columns by position to the project's
+next.  The cleaning jobs then rename columns by position to the standard
 names below.
 """
 
@@ -46,7 +46,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Project column names, applied by position to the raw tables.
+# Standard column names, applied by position to the raw tables.
 LONDON_STATION_COLUMNS = [
     "DockingStationID", "DockingStationName", "StreetName", "VillageLocality", "Latitude",
     "Longitude", "NumberDockingPoints", "InstallationDate", "RemovalDate", "CurrentStatus",

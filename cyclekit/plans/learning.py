@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,29 +29,40 @@ TRAIN_BEFORE = "2018-07-01"
 
 
 def rider_features(trips: DataFrame) -> DataFrame:
-    """Trip features for telling casual riders from members (member type is not used)."""
+    """Trip features for telling casual riders from members (member type is not used).
+
+    Hour of the week (casual riding peaks at weekend middays, an interaction
+    of day and hour), month, ride length, and whether the trip returns to its
+    start or has no end station.
+    """
     start = F.col("start_date")
     return trips.select(
         "*",
-        F.hour(start).cast("double").alias("f_hour"),
-        (iso_day_of_week(start) - 1).cast("double").alias("f_dow"),
-        F.when(iso_day_of_week(start) >= 6, 1.0).otherwise(0.0).alias("f_weekend"),
+        ((iso_day_of_week(start) - 1) * 24 + F.hour(start)).cast("double").alias("f_hour_of_week"),
+        (F.month(start) - 1).cast("double").alias("f_month"),
         F.log1p(F.greatest(F.col("duration").cast("double"), F.lit(0.0))).alias("f_log_duration"),
         F.when(F.col("end_station_number") == F.col("start_station_number"), 1.0)
         .otherwise(0.0).alias("f_round_trip"),
         F.when(F.col("end_station_number").isNull(), 1.0).otherwise(0.0).alias("f_no_end"),
-        (F.month(start) - 1).cast("double").alias("f_month"),
     )
 
 
 def rider_type_pipeline() -> Pipeline:
-    encode = OneHotEncoder(inputCols=["f_hour", "f_dow", "f_month"],
-                           outputCols=["v_hour", "v_dow", "v_month"], handleInvalid="keep")
+    """Indicators for hour of week, month and ride-length band, then logistic regression.
+
+    Ride-length bands are quantiles of the training data (twenty), fitted
+    with Spark's approximate quantiles, so the shape of the duration effect
+    is learned without a pass through the driver.
+    """
+    bands = QuantileDiscretizer(inputCol="f_log_duration", outputCol="f_duration_band", numBuckets=20)
+    encode = OneHotEncoder(inputCols=["f_hour_of_week", "f_month", "f_duration_band"],
+                           outputCols=["v_hour_of_week", "v_month", "v_duration_band"],
+                           handleInvalid="keep")
     assemble = VectorAssembler(
-        inputCols=["v_hour", "v_dow", "v_month", "f_weekend", "f_log_duration", "f_round_trip",
+        inputCols=["v_hour_of_week", "v_month", "v_duration_band", "f_log_duration", "f_round_trip",
                    "f_no_end"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[encode, assemble, model])
+    return Pipeline(stages=[bands, encode, assemble, model])
 
 
 def member_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ SELECT station_id AS DockingStationID, station_name AS DockingStationName, stree
        latitude AS Latitude, longitude AS Longitude, docking_points AS NumberDockingPoints,
        {duckdb_day_first_date('installation_date')} AS InstallationDate,
        {duckdb_day_first_date('removal_date')} AS RemovalDate,
-       CASE WHEN removal_date <> '-' THEN 'Installed:Anavailable' ELSE current_status END AS CurrentStatus
+       CASE WHEN removal_date <> '-' THEN '{REMOVED_STATUS}' ELSE current_status END AS CurrentStatus
 FROM london_stations"""
 
 WASHINGTON_TERMINALS_CLEAN_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclekit.functions.dates import duckdb_day_first_date as _d
+from cyclekit.functions.text import REMOVED_STATUS
 from cyclekit.functions.dates import duckdb_day_first_timestamp as _ts
 from cyclekit.operators.profile import duckdb_describe as _describe
 from cyclekit.operators.profile import (
@@ -31,6 +32,7 @@ from cyclekit.operators.profile import (
     value_range,
 )
 from cyclekit.plans.cleaning import (
+    MERGED_FESTIVITY_SQL,
     clean_calendar_days,
     clean_london_holidays,
     clean_london_journeys,
@@ -316,12 +318,12 @@ UNION ALL SELECT 'clean', 'WeekOfYear', count(*) FILTER (WHERE WeekOfYear IS NUL
 UNION ALL SELECT 'clean', 'Month', count(*) FILTER (WHERE Month IS NULL), count(*) FROM {_CLEAN_CALENDAR}
 UNION ALL SELECT 'clean', 'Season', count(*) FILTER (WHERE Season IS NULL), count(*) FROM {_CLEAN_CALENDAR}"""
 
-_MARKED_STATIONS = """
+_MARKED_STATIONS = f"""
 (SELECT station_id AS DockingStationID, station_name AS DockingStationName, street_name AS StreetName,
         CASE WHEN village_locality = 'NULL' THEN NULL ELSE village_locality END AS VillageLocality,
         latitude AS Latitude, longitude AS Longitude, docking_points AS NumberDockingPoints,
         installation_date AS InstallationDate, removal_date AS RemovalDate,
-        CASE WHEN removal_date <> '-' THEN 'Installed:Anavailable' ELSE current_status END AS CurrentStatus
+        CASE WHEN removal_date <> '-' THEN '{REMOVED_STATUS}' ELSE current_status END AS CurrentStatus
  FROM london_stations)"""
 
 _CLEAN_STATIONS = f"""
@@ -420,17 +422,7 @@ UNION ALL SELECT 'clean', DayOfWeek, count(*) FROM {_CLEAN_CALENDAR} GROUP BY 2"
 FESTIVITY_COUNTS_LONDON_SQL = """
 SELECT Festivity, count(*) AS n FROM london_holidays GROUP BY 1"""
 
-# The ordered holiday-name rules, as nested global regex replacements.
-_MERGED = "Festivity"
-for _pattern, _replacement in (
-        ("New Year''s Day ", "New Year''s Day"),
-        ("Martin Luther King Jr. Birthday", "Martin Luther King"),
-        ("Martin Luther King Jr. Day", "Martin Luther King"),
-        ("Washington''s Birthday ", "Birthday of Washington"),
-        ("Washington''s Birthday", "Birthday of Washington(Presidents'' Day)"),
-        ("Indigenous Peoples'' Day", "Columbus Day"),
-        ("Columbus Day", "Columbus Day/ Indigenous Peoples'' Day")):
-    _MERGED = f"regexp_replace({_MERGED}, '{_pattern}', '{_replacement}', 'g')"
+_MERGED = MERGED_FESTIVITY_SQL
 
 FESTIVITY_COUNTS_WASHINGTON_SQL = f"""
 SELECT 'raw' AS stage, Festivity, count(*) AS n FROM washington_holidays GROUP BY 2

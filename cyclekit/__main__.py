@@ -1,7 +1,9 @@
-"""Run one job from the command line, e.g. under spark-submit.
+"""Run one job from the command line.
 
     python -m cyclekit plans.trips.daily_trip_counts /data/bikes --show 20
-    spark-submit --py-files cyclekit.zip -m cyclekit plans.cleaning.london_journeys_clean /data/bikes
+
+The session comes from ``SparkSession.builder.getOrCreate()``, so master and
+settings come from the environment (spark-defaults, PYSPARK_SUBMIT_ARGS).
 
 The job is named by its module path inside the package and called with the
 session and the folder of raw tables.  Its result is shown (``--show``),

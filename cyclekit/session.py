@@ -23,27 +23,24 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for job output, from ``spark.checkpoint.dir``.
 
     On a local master without the setting, a new temporary folder is made
-    and registered as the checkpoint folder.  On a cluster the setting is
-    required.
+    and registered as the checkpoint folder of the context (the setting
+    itself cannot change in a running session).  On a cluster the setting
+    is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
-    current = sc.getCheckpointDir()
     if configured:
-        if not current:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "cyclekit writes tables and streaming progress there"
-        )
-    folder = tempfile.mkdtemp(prefix="cyclekit-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    return folder
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "cyclekit writes tables and streaming progress there"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cyclekit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:

@@ -6,8 +6,11 @@ from cyclekit.session import new_output_path, shared_dir
 
 
 def test_shared_dir_is_the_configured_checkpoint_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
-    assert shared_dir(spark) == configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert shared_dir(spark) == configured.rstrip("/")
+    else:
+        assert shared_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
     assert spark.sparkContext.getCheckpointDir() is not None
 
 

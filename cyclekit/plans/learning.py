@@ -127,23 +127,28 @@ def station_usage_clustering(spark: SparkSession, base_dir: str, k: int = 3,
     hour; k-means groups similar profiles.  Clusters are named by their
     members' average shares: the one with the highest weekend share is
     'leisure', the one with the highest weekday rush-hour share 'commuter',
-    others 'mixed'.  Returns (station_id, departures, cluster, usage_type,
-    rush_hour_share, weekend_share).
+    others 'mixed'.  The assignment is written as a table and returned:
+    (station_id, departures, cluster, usage_type, rush_hour_share, weekend_share).
     """
     j = clean_london_journeys(read_table(spark, base_dir, "london_journeys"), keep_time=True)
-    prof = station_profiles(j).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prof)
-    assigned = model.transform(prof)
-    centres = assigned.groupBy("cluster").agg(
-        F.avg("rush_hour_share").alias("c_rush"), F.avg("weekend_share").alias("c_weekend"))
-    # k rows only: one per cluster
-    top_weekend = F.row_number().over(Window.orderBy(F.col("c_weekend").desc()))
-    top_rush = F.row_number().over(Window.orderBy(F.col("c_rush").desc()))
-    named = centres.select("cluster", top_weekend.alias("rw"), top_rush.alias("rr")).select(
-        "cluster", F.when(F.col("rw") == 1, "leisure").when(F.col("rr") == 1, "commuter")
-        .otherwise("mixed").alias("usage_type"))
-    return assigned.join(broadcast_if_small(named), "cluster").select(
-        "station_id", "departures", "cluster", "usage_type", "rush_hour_share", "weekend_share")
+    # one row per station: cached so fitting, assigning and naming share one aggregation
+    prof = station_profiles(j).withColumn("features", array_to_vector("profile")).persist()
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prof)
+        assigned = model.transform(prof)
+        centres = assigned.groupBy("cluster").agg(
+            F.avg("rush_hour_share").alias("c_rush"), F.avg("weekend_share").alias("c_weekend"))
+        # k rows only: one per cluster
+        top_weekend = F.row_number().over(Window.orderBy(F.col("c_weekend").desc()))
+        top_rush = F.row_number().over(Window.orderBy(F.col("c_rush").desc()))
+        named = centres.select("cluster", top_weekend.alias("rw"), top_rush.alias("rr")).select(
+            "cluster", F.when(F.col("rw") == 1, "leisure").when(F.col("rr") == 1, "commuter")
+            .otherwise("mixed").alias("usage_type"))
+        result = assigned.join(broadcast_if_small(named), "cluster").select(
+            "station_id", "departures", "cluster", "usage_type", "rush_hour_share", "weekend_share")
+        return write_new_table(spark, result, "station_usage_clustering")
+    finally:
+        prof.unpersist()
 
 
 # ------------------------------------------------------------ demand forecast

@@ -246,3 +246,31 @@ def test_plan_shapes(spark, sf001):
     for df in (top, nulls, described, trips.daily_trips_calendar(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_broadcast_if_small_checks_the_size(spark):
+    from cyclekit.operators.joins import broadcast_if_small
+    small_side = spark.range(10).withColumnRenamed("id", "k")
+    big_side = spark.range(1000).withColumnRenamed("id", "k")
+    assert broadcast_if_small(big_side, max_rows=100) is big_side
+    hinted = broadcast_if_small(small_side, max_rows=100)
+    assert hinted is not small_side
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(big_side.join(hinted, "k"))
+        assert "BroadcastHashJoin" in plan
+        assert "BroadcastHashJoin" not in _plan(big_side.join(broadcast_if_small(big_side, 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_fill_days_fills_gaps_with_zero(spark):
+    import datetime as dt
+    from cyclekit.operators.timeseries import fill_days
+    rows = [("a", dt.date(2020, 1, 1), 3), ("a", dt.date(2020, 1, 4), 1), ("b", dt.date(2020, 2, 28), 2),
+            ("b", dt.date(2020, 3, 1), 5)]
+    df = spark.createDataFrame(rows, "city string, d date, n long")
+    got = sorted(tuple(r) for r in fill_days(df, ["city"], "d", ["n"]).collect())
+    assert got == [("a", dt.date(2020, 1, 1), 3), ("a", dt.date(2020, 1, 2), 0), ("a", dt.date(2020, 1, 3), 0),
+                   ("a", dt.date(2020, 1, 4), 1), ("b", dt.date(2020, 2, 28), 2), ("b", dt.date(2020, 2, 29), 0),
+                   ("b", dt.date(2020, 3, 1), 5)]

@@ -152,24 +152,29 @@ def station_usage_clustering(spark: SparkSession, base_dir: str, k: int = 3,
 
 
 # ------------------------------------------------------------ demand forecast
-HISTORY_WEEKS = 8
 HORIZON_DAYS = 7
 
 
-def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_demand_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Forecast daily departures per London station for the week after the data ends.
 
-    For each station and weekday the forecast is the mean departures on
-    that weekday over the last eight weeks (days without trips count as 0).
-    Forecast days that are public holidays are scaled by the network-wide
-    ratio of holiday to working-day departures over the whole history.
-    The per-(station, day) counts are cached while the two scalars (last day,
-    holiday factor) and the forecast are computed; the forecast is written
-    as a table.  Returns (station_id, forecast_date, day_of_week, is_holiday,
-    forecast_departures).
+    A station's forecast for a day is its long-run daily departure rate (all
+    departures over all days of the history, days without trips included)
+    times the network-wide factor of that weekday (mean departures on that
+    weekday over the mean of all days, holidays left out), times the
+    network-wide holiday factor (holiday mean over working-day mean) when
+    the day is a public holiday.  Station rates use the whole history, and
+    the weekday and holiday shapes are pooled over all stations, which keeps
+    the variance low for quiet stations.  The per-(station, day) counts are
+    cached while the scalars are computed; the forecast is written as a
+    table.  ``as_of`` (a date) forecasts the week after that day from the
+    trips up to it, for back-testing.  Returns (station_id, forecast_date,
+    day_of_week, is_holiday, forecast_departures).
     """
     j = clean_london_journeys(read_table(spark, base_dir, "london_journeys"))
     j = j.where(F.col("StartDate").isNotNull())
+    if as_of is not None:
+        j = j.where(F.col("StartDate") <= F.lit(as_of))
     daily = j.groupBy(F.col("StartStationId").alias("station_id"), F.col("StartDate").alias("d")).agg(
         F.count(F.lit(1)).alias("n"))
     holidays = (clean_london_holidays(read_table(spark, base_dir, "london_holidays"))
@@ -187,36 +192,37 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def _forecast(spark: SparkSession, daily: DataFrame, holidays: DataFrame,
               calendar: DataFrame) -> DataFrame:
     """The forecast from per-(station, day) departures; writes and returns the forecast table."""
-    last_day = daily.agg(F.max("d")).first()[0]
-    if last_day is None:
+    span = daily.agg(F.min("d").alias("first"), F.max("d").alias("last")).first()
+    if span.last is None:
         return spark.createDataFrame([], "station_id int, forecast_date date, day_of_week string, "
                                          "is_holiday boolean, forecast_departures double")
-
-    # the network-wide holiday effect: one number
-    network = (daily.groupBy("d").agg(F.sum("n").alias("n")).join(holidays, "d", "left")
-               .where(F.col("is_holiday").isNotNull() | (iso_day_of_week("d") <= 5)))
+    n_days = (span.last - span.first).days + 1
+
+    # network-wide shapes over every day of the history (days without trips count 0)
+    all_days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(span.first), F.lit(span.last))).alias("d"))
+    network = (all_days.join(daily.groupBy("d").agg(F.sum("n").alias("n")), "d", "left")
+               .fillna(0, ["n"]).join(holidays, "d", "left"))
+    ordinary = network.where(F.col("is_holiday").isNull())
+    overall = ordinary.agg(F.avg("n")).first()[0] or 0.0
+    weekday_factor = (ordinary.groupBy(iso_day_of_week("d").alias("dow"))
+                      .agg((F.avg("n") / F.lit(overall) if overall else F.lit(1.0)).alias("dow_factor")))
     factor = network.agg(
         (F.avg(F.when(F.col("is_holiday").isNotNull(), F.col("n")))
-         / F.avg(F.when(F.col("is_holiday").isNull(), F.col("n"))))).first()[0] or 1.0
-
-    # per station and weekday: mean over the last eight weeks, missing days as 0
-    stations = daily.select("station_id").distinct()
-    first_hist = F.date_sub(F.lit(last_day), 7 * HISTORY_WEEKS - 1)
-    history = stations.select("station_id", F.explode(F.sequence(first_hist, F.lit(last_day))).alias("d"))
-    history = history.join(daily, ["station_id", "d"], "left").fillna(0, ["n"])
-    profile = history.groupBy("station_id", iso_day_of_week("d").alias("dow")).agg(
-        F.avg("n").alias("mean_n"))
-
-    horizon = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), HORIZON_DAYS))
-    future = stations.select("station_id", F.explode(horizon).alias("d"))
+         / F.avg(F.when(F.col("is_holiday").isNull() & (iso_day_of_week("d") <= 5), F.col("n"))))
+    ).first()[0] or 1.0
+
+    rates = daily.groupBy("station_id").agg((F.sum("n") / F.lit(float(n_days))).alias("rate"))
+    horizon = F.sequence(F.date_add(F.lit(span.last), 1), F.date_add(F.lit(span.last), HORIZON_DAYS))
+    future = rates.select("station_id", "rate", F.explode(horizon).alias("d"))
     future = (future.join(holidays, "d", "left").join(calendar, "d", "left")
-              .withColumn("dow", iso_day_of_week("d")))
-    out = future.join(profile, ["station_id", "dow"], "left")
+              .withColumn("dow", iso_day_of_week("d"))
+              .join(broadcast_if_small(weekday_factor), "dow", "left"))
     holiday = F.col("is_holiday").isNotNull()
-    result = out.select(
+    result = future.select(
         "station_id", F.col("d").alias("forecast_date"),
         F.coalesce("day_name", F.date_format("d", "EEEE")).alias("day_of_week"),
         holiday.alias("is_holiday"),
-        (F.coalesce("mean_n", F.lit(0.0)) * F.when(holiday, F.lit(float(factor))).otherwise(1.0))
-        .alias("forecast_departures"))
+        (F.col("rate") * F.coalesce("dow_factor", F.lit(1.0))
+         * F.when(holiday, F.lit(float(factor))).otherwise(1.0)).alias("forecast_departures"))
     return write_new_table(spark, result, "daily_demand_forecast")

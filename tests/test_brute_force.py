@@ -74,26 +74,57 @@ def test_connected_components_match_union_find(spark, odd):
     assert got == {x: min(members[find(x)]) for x in parent}
 
 
-def test_forecast_matches_the_rule(spark, sf001):
-    got = {(r.station_id, r.forecast_date): r for r in learning.daily_demand_forecast(spark, sf001).collect()}
+def _daily(spark, sf001):
     j = cleaning.clean_london_journeys(read_table(spark, sf001, "london_journeys")).where(
         F.col("StartDate").isNotNull()).select("StartStationId", "StartDate").collect()
-    daily = Counter((r.StartStationId, r.StartDate) for r in j)
-    last = max(d for _, d in daily)
+    return Counter((r.StartStationId, r.StartDate) for r in j)
+
+
+def test_forecast_matches_the_rule(spark, sf001):
+    got = {(r.station_id, r.forecast_date): r for r in learning.daily_demand_forecast(spark, sf001).collect()}
+    daily = _daily(spark, sf001)
+    first, last = min(d for _, d in daily), max(d for _, d in daily)
+    n_days = (last - first).days + 1
     holidays = {r.Date for r in cleaning.clean_london_holidays(
         read_table(spark, sf001, "london_holidays")).collect() if r.Date is not None}
     network = Counter()
     for (_, d), n in daily.items():
         network[d] += n
-    hol = [n for d, n in network.items() if d in holidays]
-    work = [n for d, n in network.items() if d not in holidays and d.isoweekday() <= 5]
+    days = [first + dt.timedelta(days=i) for i in range(n_days)]
+    ordinary = [d for d in days if d not in holidays]
+    overall = sum(network[d] for d in ordinary) / len(ordinary)
+    dow_factor = {}
+    for w in range(1, 8):
+        same = [network[d] for d in ordinary if d.isoweekday() == w]
+        dow_factor[w] = (sum(same) / len(same)) / overall
+    hol = [network[d] for d in days if d in holidays]
+    work = [network[d] for d in ordinary if d.isoweekday() <= 5]
     factor = (sum(hol) / len(hol)) / (sum(work) / len(work))
-    history = [last - dt.timedelta(days=i) for i in range(56)]
-    for s in {s for s, _ in daily}:
+    totals = Counter()
+    for (s, _), n in daily.items():
+        totals[s] += n
+    assert len(got) == 7 * len(totals)
+    for s, total in totals.items():
         for i in range(1, 8):
             day = last + dt.timedelta(days=i)
-            same = [daily.get((s, h), 0) for h in history if h.isoweekday() == day.isoweekday()]
-            want = sum(same) / len(same) * (factor if day in holidays else 1.0)
+            want = total / n_days * dow_factor[day.isoweekday()] * (factor if day in holidays else 1.0)
             row = got[(s, day)]
             assert row.is_holiday == (day in holidays)
             assert abs(row.forecast_departures - want) < 1e-9
+
+
+def test_forecast_backtest_beats_naive_baselines(spark, sf001):
+    daily = _daily(spark, sf001)
+    last = max(d for _, d in daily)
+    as_of = last - dt.timedelta(days=7)
+    got = {(r.station_id, r.forecast_date): r.forecast_departures
+           for r in learning.daily_demand_forecast(spark, sf001, as_of).collect()}
+    history = {k: n for k, n in daily.items() if k[1] <= as_of}
+    n_days = (as_of - min(d for _, d in history)).days + 1
+    rate = Counter()
+    for (s, _), n in history.items():
+        rate[s] += n / n_days
+    mse = lambda f: sum((f(k) - daily.get(k, 0)) ** 2 for k in got) / len(got)
+    ours = mse(lambda k: got[k])
+    assert ours < mse(lambda k: 0.0)
+    assert ours <= 1.02 * mse(lambda k: rate[k[0]])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import text_buffers
+from cyclekit.llm.words import CHUNK, text_buffers
 from cyclekit.sources.sinks import write_new_table
 
 RANK_BLOCK = 512  # bits between two stored running counts
@@ -35,7 +35,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, counts = [], []
-        for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
+        levels = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
+        for level in reversed(range(levels)):
             bits = (ids >> level) & 1 == 1
             padded = np.zeros(-(-len(ids) // RANK_BLOCK) * RANK_BLOCK, dtype=bool)
             padded[:len(ids)] = bits
@@ -121,39 +123,42 @@ class WaveletMatrix:
         return ids
 
 
-class PieceEncoder(dict):
-    """Token ids by white-space separated piece, as bytes; the tokenizer runs once per new piece.
+class PieceEncoder:
+    """Token ids of white-space separated pieces, as bytes; the tokenizer sees each new word once.
 
-    The tokenizer must drop white space and never join across it, and must
-    part letters from a following full stop or comma.
+    The tokenizer must drop white space and never join across it, fold case,
+    and part letters from a following full stop or comma.
     """
 
-    def __init__(self, path: str, most: int = 1_500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.most, self.stems = Tokenizer.from_file(path), most, {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, piece: bytes) -> bytes:
-        stem = piece.rstrip(b".,")
-        word = stem.decode()
-        if word.isalpha():
-            if word.isascii():
-                stem, word = stem.lower(), word.lower()
-            if (ids := self.stems.get(stem)) is None:
-                self.stems[stem] = ids = self._encode(word)
-            if tail := piece[len(stem):]:
-                ids += self._encode(tail.decode()) if tail not in self else self[tail]
-        else:
-            ids = self._encode(piece.decode())
-        if len(self) >= self.most:
-            self.clear()
-            self.stems.clear()
-        self[piece] = ids
-        return ids
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.pieces: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _parts(self, piece: bytes) -> tuple[str, str]:
+        """The piece as a word and the stops after it; anything but letters stays whole."""
+        word = piece.rstrip(b".,").decode()
+        if not word.isalpha():
+            return piece.decode(), ""
+        if max(word) <= "\u00ff":
+            word = word.lower()
+        return word, piece[len(piece.rstrip(b".,")):].decode()
+
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given as its pieces, in little-endian 32-bit."""
+        if len(self.pieces) > self.most:
+            self.pieces.clear()
+            self.words.clear()
+        new = {piece: self._parts(piece) for piece in set().union(*texts).difference(self.pieces)}
+        words = list({part for parts in new.values() for part in parts}.difference(self.words))
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for piece, (word, stops) in new.items():
+            self.pieces[piece] = self.words[word] + self.words[stops] if stops else self.words[word]
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in texts]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -180,16 +185,19 @@ def _write_shards(batches: Iterator[pa.RecordBatch], path: str, end_id: int, sha
     for batch in batches:
         data, bounds = text_buffers(batch.column("text"))
         part = batch.column("part")[0].as_py() if len(batch) else part
-        for i, doc in enumerate(batch.column("doc_id").to_pylist()):
-            pieces = data[bounds[i]:bounds[i + 1]].tobytes().split()
-            ids = b"".join([*map(encoder.__getitem__, pieces), end])
-            held.append(ids)
-            docs.append(doc)
-            lengths.append(len(ids) // 4)
-            size += lengths[-1]
-            if size >= shard_tokens:
-                yield shard()
-                size = 0
+        names, row = batch.column("doc_id").to_pylist(), 0
+        while row < len(names):  # a few MB of text at a time
+            to = min(len(names), max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK, "right")) - 1))
+            texts = [data[bounds[i]:bounds[i + 1]].tobytes().split() for i in range(row, to)]
+            for doc, ids in zip(names[row:to], encoder.encode(texts), strict=True):
+                held.append(ids + end)
+                docs.append(doc)
+                lengths.append(len(ids) // 4 + 1)
+                size += lengths[-1]
+                if size >= shard_tokens:
+                    yield shard()
+                    size = 0
+            row = to
     if docs:
         yield shard()
 

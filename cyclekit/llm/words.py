@@ -16,7 +16,7 @@ import pyarrow as pa
 # Bytes hashed at once; a block ends between two words, so a longer word makes a longer block.
 BLOCK = 1 << 18
 # Texts handled together, in bytes; one longer text is handled alone.
-CHUNK = 8 << 20
+CHUNK = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclekit.llm.contamination import remove_benchmark_text
 from cyclekit.llm.mixing import mixed_documents
-from cyclekit.llm.quality import good_documents
+from cyclekit.llm.grading import good_documents
 from cyclekit.llm.shingles import one_per_group
 from cyclekit.llm.tokens import token_digests, word_tokenizer
 from cyclekit.sources.sinks import write_new_table

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import SPACED, Words, windows, word_chunks
+from cyclekit.llm.words import SPACED, Words, mix, whole_groups, windows, word_chunks
 from cyclekit.sources.sinks import write_new_table
 
 INNER_WORDS = 16  # length of the runs whose smallest hash is a window's minimiser
@@ -76,39 +76,69 @@ def _digest(data: np.ndarray, words: Words, text: int, removed: np.ndarray | Non
     return hashlib.sha256(b" ".join(pieces)).hexdigest()
 
 
-_PACKED = ("id long, n_words long, kept_sha256 string, text string, "
-           "runs array<struct<minimiser:long,first:int,packed:binary>>")
+_RUN = {"minimiser": pa.int64(), "string_id": pa.int64(), "first": pa.int32(), "start": pa.int32(), "size": pa.int32()}
+_MARKED = ("id long, n_words long, kept_sha256 string, text binary, "
+           "runs array<struct<minimiser:long,string_id:long,first:int,start:int,size:int>>")
 
 
-def _pack(batches: Iterator[pa.RecordBatch], width: int, inner: int) -> Iterator[pa.RecordBatch]:
-    """Texts with shared minimisers keep their text and packed strings; the others are finished here."""
-    run = pa.struct([("minimiser", pa.int64()), ("first", pa.int32()), ("packed", pa.binary())])
+def _mark(batches: Iterator[pa.RecordBatch], width: int, inner: int) -> Iterator[pa.RecordBatch]:
+    """Texts with shared minimisers keep their text and where its strings lie; the others are finished here."""
     for batch in batches:
         shared = batch.column("shared")
         for row, end, data, words in word_chunks(batch.column("text"), SPACED):
             text, first, count, minimiser = super_windows(words, width, inner)
             spans = np.searchsorted(text, np.arange(end - row + 1))
-            digests, runs = [], []
+            digests, texts, found, sizes = [], [], [], []
             for i in range(end - row):
-                found, known = [], shared[row + i]
+                known = shared[row + i]
+                k = np.zeros(0, dtype=np.int64)
                 if known.is_valid:
-                    a, b = spans[i], spans[i + 1]
-                    known = np.isin(minimiser[a:b], known.values.to_numpy(zero_copy_only=False))
-                    for k in np.flatnonzero(known) + a:
-                        last = first[k] + count[k] + width - 2
-                        found.append({"minimiser": minimiser[k], "first": first[k] - words.offsets[i],
-                                      "packed": data[words.starts[first[k]]:words.ends[last]].tobytes()})
-                runs.append(found or None)
-                digests.append(None if found else _digest(data, words, i))
-            runs = pa.array(runs, pa.list_(run))
-            texts = batch.column("text").slice(row, end - row)
+                    own = slice(spans[i], spans[i + 1])
+                    k = np.flatnonzero(np.isin(minimiser[own], known.values.to_numpy(zero_copy_only=False))) + spans[i]
+                sizes.append(len(k))
+                if not len(k):
+                    digests.append(_digest(data, words, i))
+                    texts.append(None)
+                    continue
+                a, b = words.offsets[i], words.offsets[i + 1]
+                base = words.starts[a]
+                sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(windows(words.hashes[a:b], width))))
+                at = first[k] - a
+                string_id = mix(sums[at + count[k]] - sums[at] + count[k].astype(np.uint64)).view(np.int64)
+                start = words.starts[first[k]] - base
+                found.append((minimiser[k], string_id, at, start, words.ends[first[k] + count[k] + width - 2] - base - start))
+                digests.append(None)
+                texts.append(data[base:words.ends[b - 1]].tobytes())
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * len(_RUN)
+            runs = pa.StructArray.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, _RUN.values(), strict=True)],
+                                              names=list(_RUN))
+            offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(row, end - row), pa.array(np.diff(words.offsets)), pa.array(digests, pa.string()),
-                 pa.array([t.as_py() if k else None for t, k in zip(texts, runs.is_valid().to_pylist(), strict=True)],
-                          pa.string()), runs],
+                 pa.array(texts, pa.binary()), pa.ListArray.from_arrays(offsets, runs)],
                 names=["id", "n_words", "kept_sha256", "text", "runs"])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed strings of marked texts; equal ones of a batch travel once, with their smallest id."""
+    for batch in batches:
+        found: dict[tuple[int, int], list] = {}
+        for owner, text, runs in zip(*(batch.column(c) for c in ("id", "text", "runs")), strict=True):
+            owner, text, runs = owner.as_py(), text.as_py(), runs.values
+            for key_a, key_b, start, size in zip(*(runs.field(c).to_pylist() for c in ("minimiser", "string_id", "start", "size")),
+                                                 strict=True):
+                held = found.get((key_a, key_b))
+                if held is None:
+                    found[key_a, key_b] = [owner, text[start:start + size]]
+                elif owner < held[0]:
+                    held[0] = owner
+        if found:
+            keys, values = zip(*found, strict=True), zip(*found.values(), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip([*keys, *values], (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                names=["minimiser", "string_id", "owner", "packed"])
+
+
 def _string_windows(packed: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, row of each window, hash of each window) for packed strings, a few MB at a time."""
     for row, _, _, words in word_chunks(packed.cast(pa.string()), SPACED):
@@ -120,41 +150,24 @@ def _string_windows(packed: pa.Array, width: int) -> Iterator[tuple[int, np.ndar
 
 
 def _first_owners(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """For strings sorted by minimiser: the smallest id of each of their windows.
-
-    Works on whole minimisers, as many at a time as a batch holds.
-    """
-    held: pa.Table | None = None
-
-    def owners(table: pa.Table) -> pa.RecordBatch:
-        packed = table.column("packed").combine_chunks()
-        parts = [(text + row, hashes) for row, text, hashes in _string_windows(packed, width)]
+    """For strings sorted by minimiser and id: the smallest document id of each of their windows."""
+    for table in whole_groups(batches, "minimiser"):
+        parts = [(text + row, hashes) for row, text, hashes in _string_windows(table.column("packed").combine_chunks(), width)]
         text, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
-        minimiser = table.column("minimiser").to_numpy()[text]
-        owner = table.column("owner").to_numpy()[text]
+        keys, strings = table.column("minimiser").to_numpy(), table.column("string_id").to_numpy()
+        minimiser, owner = keys[text], table.column("owner").to_numpy()[text]
         order = np.lexsort((hashes, minimiser))
         new = np.ones(len(order), dtype=bool)
-        new[1:] = (np.diff(hashes[order].view(np.int64)) != 0) | (np.diff(minimiser[order]) != 0)
+        new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (minimiser[order[1:]] != minimiser[order[:-1]])
         starts = np.flatnonzero(new)
-        smallest = np.minimum.reduceat(owner[order], starts) if len(starts) else owner
-        result = np.empty_like(owner)
-        result[order] = np.repeat(smallest, np.diff(np.append(starts, len(order))))
-        offsets = np.searchsorted(text, np.arange(table.num_rows + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [table.column("minimiser").combine_chunks(), table.column("string_id").combine_chunks(),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(result))],
-            names=["minimiser", "string_id", "owners"])
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        keys = held.column("minimiser").to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if cut:
-            yield owners(held.slice(0, cut))
-            held = held.slice(cut)
-    if held is not None and held.num_rows:
-        yield owners(held)
+        smallest = np.empty_like(owner)
+        smallest[order] = np.repeat(np.minimum.reduceat(owner[order], starts), np.diff(np.append(starts, len(order))))
+        offsets = pa.array(np.searchsorted(text, np.arange(table.num_rows + 1)).astype(np.int32))
+        once = np.ones(table.num_rows, dtype=bool)  # copies of a string from different tasks
+        once[1:] = (keys[1:] != keys[:-1]) | (strings[1:] != strings[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array(strings), pa.ListArray.from_arrays(offsets, pa.array(smallest))],
+            names=["minimiser", "string_id", "owners"]).filter(pa.array(once))
 
 
 def _windows_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -168,23 +181,31 @@ def _windows_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 names=["minimiser", "string_id", "owner", "place", "window"])
 
 
-def _window_owners(strings: DataFrame, width: int, bucket_strings: int) -> DataFrame:
+def _window_owners(marked: DataFrame, width: int, bucket_strings: int) -> DataFrame:
     """(minimiser, string_id, owners): the smallest document id of each window of each string.
 
     A bucket of more than ``bucket_strings`` different strings is not
     gathered; its windows are grouped one by one instead.
     """
-    crowded = strings.groupBy("minimiser").count().where(F.col("count") > bucket_strings).select("minimiser")
-    usual = (strings.join(crowded, "minimiser", "left_anti").repartition("minimiser").sortWithinPartitions("minimiser")
-             .mapInArrow(partial(_first_owners, width=width), "minimiser long, string_id long, owners array<long>"))
+    strings = marked.select("id", "text", "runs").mapInArrow(
+        _pack, "minimiser long, string_id long, owner long, packed binary")
+    crowded = (marked.select(F.explode("runs").alias("run")).select("run.minimiser", "run.string_id").distinct()
+               .groupBy("minimiser").count().where(F.col("count") > bucket_strings).select("minimiser"))
+    crowded = write_new_table(marked.sparkSession, crowded, "crowded_buckets")
+    split = crowded.limit(1).count() > 0
+    usual = strings.join(crowded, "minimiser", "left_anti") if split else strings
+    owners = (usual.repartition("minimiser").sortWithinPartitions("minimiser", "string_id")
+              .mapInArrow(partial(_first_owners, width=width), "minimiser long, string_id long, owners array<long>"))
+    if not split:
+        return owners
     single = (strings.join(crowded, "minimiser", "left_semi")
               .mapInArrow(partial(_windows_of, width=width),
                           "minimiser long, string_id long, owner long, place int, window long"))
     smallest = single.groupBy("minimiser", "window").agg(F.min("owner").alias("first_owner"))
-    rest = (single.join(smallest, ["minimiser", "window"]).groupBy("minimiser", "string_id")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "first_owner"))).alias("x"))
+    rest = (single.select("minimiser", "string_id", "place", "window").distinct().join(smallest, ["minimiser", "window"])
+            .groupBy("minimiser", "string_id").agg(F.sort_array(F.collect_list(F.struct("place", "first_owner"))).alias("x"))
             .select("minimiser", "string_id", F.col("x.first_owner").alias("owners")))
-    return usual.union(rest)
+    return owners.union(rest)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -225,20 +246,19 @@ def remove_repeats(docs: DataFrame, width: int = 50, inner: int = INNER_WORDS,
     common = (seen.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a != b").select("minimiser"))
     shared = seen.join(common, "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("shared"))
-    packed = write_new_table(
-        spark, docs.join(shared, "id", "left").mapInArrow(partial(_pack, width=width, inner=inner), _PACKED)
-        .withColumn("row", F.monotonically_increasing_id()), "packed_windows")
-    runs = (packed.select("row", "id", F.explode("runs").alias("run")).select("row", "id", "run.*")
-            .withColumn("string_id", F.xxhash64("packed")))
-    strings = runs.groupBy("minimiser", "string_id", "packed").agg(F.min("id").alias("owner"))
-    owners = _window_owners(strings, width, bucket_strings)
-    repeats = (runs.select("row", "id", "first", "minimiser", "string_id").join(owners, ["minimiser", "string_id"])
+    marked = write_new_table(
+        spark, docs.join(shared, "id", "left").mapInArrow(partial(_mark, width=width, inner=inner), _MARKED)
+        .withColumn("row", F.monotonically_increasing_id()), "marked_texts")
+    done = marked.where("text is null").select("id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
+    marked = marked.where("text is not null")
+    runs = marked.select("row", "id", F.explode("runs").alias("run")).select(
+        "row", "id", "run.minimiser", "run.string_id", "run.first")
+    repeats = (runs.join(_window_owners(marked, width, bucket_strings), ["minimiser", "string_id"])
                .where(F.array_min("owners") < F.col("id"))
                .groupBy("row").agg(F.collect_list(F.struct("first", "owners")).alias("repeats")))
-    cut = (packed.where("text is not null").select("row", "id", "n_words", "text").join(repeats, "row", "left")
+    cut = (marked.select("row", "id", "n_words", F.col("text").cast("string").alias("text")).join(repeats, "row", "left")
            .select("id", "n_words", "text", "repeats")
            .mapInArrow(partial(_cut, width=width), "id long, n_words long, n_removed long, kept_sha256 string"))
-    done = packed.where("text is null").select("id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
     return done.union(cut).select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"),
                                   "n_words", "n_removed", "kept_sha256")
 

@@ -141,3 +141,23 @@ def windows(hashes: np.ndarray, k: int) -> np.ndarray:
         n = len(power) - size
         power = mix(power[:n] * _BASE + power[size:size + n])
         size *= 2
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``keys`` so that no group of equal keys is split."""
+    held: pa.Table | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = np.ones(held.num_rows, dtype=bool)
+        for key in keys:
+            values = held.column(key).to_numpy()
+            last &= values == values[-1]
+        cut = int(np.argmax(last))
+        if cut:
+            yield held.slice(0, cut).combine_chunks()
+            held = held.slice(cut)
+    if held is not None:
+        yield held.combine_chunks()

@@ -7,8 +7,8 @@ the number of differing bits bounds the overlap from above, and only pairs
 that can still be similar have their sorted shingle arrays intersected.
 
 Links matter for connecting documents, so each class is first compared with
-one partner it shares most bands with.  Only bands whose members are not all
-connected by then are compared pair by pair.
+the partner it shares most bands with, then with one partner per band.  Only
+bands whose members are not all connected by then are compared pair by pair.
 
 Two texts of similarity s meet in no band with probability
 (1 - s**ROWS)**BANDS: less than one in 10**9 at 0.8.
@@ -20,17 +20,17 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import SPACED_LOWER, mix, windows, word_chunks
+from cyclekit.llm.words import SPACED_LOWER, mix, whole_groups, windows, word_chunks
 from cyclekit.operators.graph import connected_components
 from cyclekit.sources.sinks import write_new_table
 
 BANDS, ROWS = 40, 4
 BITMAP_WORDS = 8  # 512 bits
+TILE = ("key", "size_class", "tile_a", "tile_b")
 TILE_ROWS = 4096  # members of one band and size class compared in one task
 
 _RANDOM = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
@@ -119,21 +119,36 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _tile_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of a tile in different components whose bit counts allow the similarity."""
-    rows = rows.drop_duplicates("node")
-    home = rows["home"].to_numpy()
-    node, n, part = (rows[c].to_numpy() for c in ("node", "n", "component"))
-    bits = np.stack(rows["bitmap"].to_list()).view(np.uint64)
-    found = []
-    for i in np.flatnonzero(home):
-        other = np.flatnonzero((part != part[i]) & (~home | (node > node[i])))
-        differ = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        total = n[other] + n[i]
-        fits = (100 * (total - differ) >= percent * (total + differ)) & (
-            100 * np.minimum(n[other], n[i]) >= percent * np.maximum(n[other], n[i]))
-        found += [(min(node[i], x), max(node[i], x)) for x in node[other[fits]]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _tile_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of a tile in different components whose bit counts allow the similarity.
+
+    Rows come sorted by tile; row i meets row i + step of its tile for every step.
+    """
+    for table in whole_groups(batches, *TILE):
+        tile = np.zeros(table.num_rows, dtype=np.int64)
+        for key in TILE:
+            values = table.column(key).to_numpy()
+            tile[1:] += values[1:] != values[:-1]
+        tile = np.cumsum(tile > 0)
+        node, n, part, home = (table.column(c).to_numpy() for c in ("node", "n", "component", "home"))
+        bits = table.column("bitmap").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        at, step = np.arange(table.num_rows), 0
+        while True:
+            step += 1
+            at = at[at + step < len(tile)]
+            at = at[tile[at] == tile[at + step]]
+            if not len(at):
+                break
+            to = at + step
+            small, large = np.minimum(n[at], n[to]), np.maximum(n[at], n[to])
+            use = (part[at] != part[to]) & (home[at] | home[to]) & (100 * small >= percent * large)
+            a, b = at[use], to[use]
+            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            total = n[a] + n[b]
+            fits = 100 * (total - differ) >= percent * (total + differ)
+            if fits.any():
+                a, b = node[a[fits]], node[b[fits]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
 class ShingleJoin:
@@ -181,17 +196,26 @@ class ShingleJoin:
             .select("a", "b", "set_a", "set_b")
             .mapInArrow(partial(_similar, percent=self.percent), "a long, b long"), "links")
 
-    def _open_pairs(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Possible pairs across components in bands that hold more than one, tile by tile."""
-        placed = (members.join(components.withColumnRenamed("id", "node"), "node", "left")
+    def _open(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """(key, node, component) of the bands whose members are not all connected."""
+        placed = (members.select("key", "node").join(components.withColumnRenamed("id", "node"), "node", "left")
                   .select("key", "node", F.coalesce("component_id", "node").alias("component")))
         open_keys = (placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                      .where("x != y").select("key"))
+        return self._write(placed.join(open_keys, "key"), "open")
+
+    def _partner_pairs(self, open_: DataFrame) -> DataFrame:
+        """Each class with one partner per band, drawn by a hash, unless they are connected."""
+        drawn = open_.groupBy("key").agg(
+            F.min(F.struct(F.xxhash64("node", "key"), "node", "component")).alias("partner"))
+        return (open_.join(drawn, "key").where(F.col("component") != F.col("partner.component"))
+                .select(F.least("node", "partner.node").alias("a"), F.greatest("node", "partner.node").alias("b")).distinct())
+
+    def _tile_pairs(self, open_: DataFrame) -> DataFrame:
+        """Possible pairs across components in bands that hold more than one, tile by tile."""
         # sizes of similar sets lie in the same size class or in neighbouring ones
         size_class = F.floor(F.log("n") / float(np.log(100 / self.percent)) + 1e-9)
-        rows = self._write(placed.join(open_keys, "key")
-                           .join(self.classes.select("node", "n", "bitmap", size_class.alias("size_class")), "node"),
-                           "open")
+        rows = open_.join(self.classes.select("node", "n", "bitmap", size_class.alias("size_class")), "node")
         both = rows.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("home")).withColumn(
             "size_class", F.col("size_class") + F.when(F.col("home"), 0).otherwise(1))
         slices = (both.groupBy("key", "size_class")
@@ -201,14 +225,20 @@ class ShingleJoin:
         tiled = (both.join(slices, ["key", "size_class"])
                  .withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
                  .withColumn("tile_a", F.least("own", "with")).withColumn("tile_b", F.greatest("own", "with")))
-        percent = self.percent
-
-        def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-            return _tile_pairs(rows, percent)
-
-        return (tiled.select("key", "size_class", "tile_a", "tile_b", "node", "n", "bitmap", "component", "home")
-                .groupBy("key", "size_class", "tile_a", "tile_b")
-                .applyInPandas(pairs, "a long, b long").distinct())
+        return (tiled.select(*TILE, "node", "n", "bitmap", "component", "home")
+                .repartition(*TILE).sortWithinPartitions(*TILE)
+                .mapInArrow(partial(_tile_pairs, percent=self.percent), "a long, b long").distinct())
+
+    def _joined(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        """Components after more links: only one link between two components counts."""
+        known = components.select("id", F.col("component_id").alias("old"))
+        for end in ("a", "b"):
+            links = (links.join(known.withColumnRenamed("id", end), end, "left")
+                     .withColumn(end, F.coalesce("old", end)).drop("old"))
+        merged = connected_components(links.distinct(), "a", "b").withColumnsRenamed({"id": "old", "component_id": "new"})
+        moved = known.join(merged, "old", "full_outer").select(
+            F.coalesce("id", "old").alias("id"), F.coalesce("new", "old").alias("component_id"))
+        return self._write(moved.union(merged.select("old", "new")).distinct(), "components")
 
     def _groups(self) -> DataFrame:
         """(class, kept) per class of texts; ``kept`` is the row of its group with the smallest id."""
@@ -218,9 +248,8 @@ class ShingleJoin:
                 .groupBy("node").agg(F.max(F.struct("count", "pivot")).alias("best")))
         links = self._verified(best.select(F.col("best.pivot").alias("a"), F.col("node").alias("b")), sets)
         components = connected_components(links, "a", "b")
-        more = self._verified(self._open_pairs(members, components), sets)
-        if more.limit(1).count():
-            components = connected_components(links.union(more), "a", "b")
+        for pairs in (self._partner_pairs, self._tile_pairs):
+            components = self._joined(components, self._verified(pairs(self._open(members, components)), sets))
         row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
         first = self.signatures.where("n > 0").groupBy("node").agg(F.min(row).alias("first"))
         placed = first.join(components.withColumnRenamed("id", "node"), "node", "left").select(

@@ -54,8 +54,11 @@ def truncate_to_date(col: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return F.timestamp_diff("SECOND", _as_col(start), _as_col(end))
+    """Whole seconds from ``start`` to ``end``, negative when ``end`` is earlier.
+
+    The difference of two wall-clock times does not depend on the session's zone.
+    """
+    return (_as_col(end) - _as_col(start)).cast("interval second").cast("bigint")
 
 
 def hour_start(col: Column | str) -> Column:

@@ -10,12 +10,13 @@ EARTH_RADIUS_KM = 6371.0
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
+    """Great-circle distance in km between two points given in degrees; null if any coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    half = F.when(a > 1, F.lit(1.0)).otherwise(F.sqrt(a))  # rounding can pass 1; null stays null
+    return F.lit(2.0 * radius_km) * F.asin(half)
 
 
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:

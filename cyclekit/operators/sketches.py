@@ -1,88 +1,22 @@
-"""Heavy hitters in one pass with bounded memory (mergeable Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters per group while it streams its rows:
-a batch is counted, added to the counters, and whenever more than ``k``
-remain, the (k+1)-th largest count is subtracted from all of them and the
-non-positive ones are dropped.  Task summaries are then summed per
-(group, item) by Spark and reduced once more the same way.  Every
-reduction removes at least (k+1) times what it subtracts, so over the whole
-job an item's count is under-estimated by at most N/(k+1), N being the
-group's row count.  Adding that bound back gives an estimate that is never
-below the exact count and at most N/(k+1) above it.
-"""
+"""Frequent items from one pass with bounded memory."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
-
-
-def _summarise_partitions(k: int):
-    """Per-task summary function, built as a closure so it ships to executors by value."""
-
-    def reduce_counts(counts, k):
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarise(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        totals: dict = {}
-        for pdf in batches:
-            pdf = pdf.dropna(subset=["item"])
-            for group, part in pdf.groupby("grp", sort=False, dropna=False):
-                batch = part["item"].value_counts()
-                totals[group] = totals.get(group, 0) + int(batch.sum())
-                merged = counters.get(group, pd.Series(dtype="int64")).add(batch, fill_value=0)
-                counters[group] = reduce_counts(merged.astype("int64"), k)
-        rows = []
-        for group, counts in counters.items():
-            rows.append(pd.DataFrame({"grp": group, "item": counts.index.astype("int64"),
-                                      "cnt": counts.values.astype("int64"), "is_total": False}))
-        for group, n in totals.items():
-            rows.append(pd.DataFrame({"grp": [group], "item": [None], "cnt": [n],
-                                      "is_total": [True]}))
-        if rows:
-            out = pd.concat(rows, ignore_index=True)
-            out["item"] = out["item"].astype("Int64")
-            yield out
 
-    return summarise
+ITEMS_TRACKED = 10_000  # per group and task; estimates exceed the truth by far less than 0.1 % of the rows
 
 
-def heavy_hitters(df: DataFrame, group_col: str, item_col: str, support: float,
-                  k: int | None = None) -> DataFrame:
-    """Items of each group whose estimated count reaches ``support`` times the group size.
+def heavy_hitters(df: DataFrame, group: str, item: str, support: float) -> DataFrame:
+    """Items holding at least ``support`` of their group's rows, with an estimated count ``est_n``.
 
-    Returns (group, item, est_n, n_group).  Guarantees: every item with an
-    exact count above ``support * N`` is returned; ``exact <= est_n <= exact
-    + N/(k+1)``; every returned item has an exact count of at least
-    ``support * N - N/(k+1)``.  ``k`` defaults to ``4 / support`` counters,
-    so the error is at most a quarter of the support.  Null items are
-    skipped; memory per task is ``k`` counters per group.
+    No item above the support is missed, and an estimate is never below the
+    exact count.  Rows without an item do not count.
     """
-    k = k or int(round(4 / support)) - 1
-    slim = df.select(F.col(group_col).cast("string").alias("grp"),
-                     F.col(item_col).cast("long").alias("item"))
-    schema = T.StructType([
-        T.StructField("grp", T.StringType()), T.StructField("item", T.LongType()),
-        T.StructField("cnt", T.LongType()), T.StructField("is_total", T.BooleanType()),
-    ])
-    parts = slim.mapInPandas(_summarise_partitions(k), schema)
-    summed = parts.groupBy("grp", "item", "is_total").agg(F.sum("cnt").alias("cnt"))
-    totals = summed.where("is_total").select("grp", F.col("cnt").alias("n_group"))
-    counters = summed.where(~F.col("is_total")).select("grp", "item", "cnt")
-    by_count = Window.partitionBy("grp").orderBy(F.col("cnt").desc())
-    counters = counters.withColumn("__rank", F.row_number().over(by_count))
-    cut = F.max(F.when(F.col("__rank") == k + 1, F.col("cnt"))).over(Window.partitionBy("grp"))
-    reduced = counters.withColumn("cnt", F.col("cnt") - F.coalesce(cut, F.lit(0))).where("cnt > 0")
-    est = reduced.join(totals, "grp").withColumn(
-        "est_n", F.col("cnt") + F.floor(F.col("n_group") / (k + 1)).cast("long"))
-    return est.where(F.col("est_n") >= F.col("n_group") * support).select(
-        F.col("grp").alias(group_col), F.col("item").alias(item_col), "est_n", "n_group")
+    top = F.expr(f"approx_top_k(`{item}`, {ceil(1 / support) + 1}, {ITEMS_TRACKED})")
+    found = df.where(F.col(item).isNotNull()).groupBy(group).agg(top.alias("top"), F.count(item).alias("rows"))
+    return (found.select(group, "rows", F.inline("top")).where(F.col("count") >= support * F.col("rows"))
+            .select(group, F.col("item").alias(item), F.col("count").alias("est_n")))

@@ -47,7 +47,7 @@ from cyclekit.plans.cleaning import (
 )
 from cyclekit.operators.reshape import rename_positional
 from cyclekit.sources.schemas import LONDON_STATION_COLUMNS, RAW_TABLES
-from cyclekit.sources.tables import read_table
+from cyclekit.sources.tables import read_table, table_path
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -241,13 +241,13 @@ def top_end_stations_washington(spark: SparkSession, base_dir: str, k: int = 20)
 # ------------------------------------------------------------ schemas, preview
 def schema_report_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column positions, names and types of the cleaned London station table."""
-    stations = clean_london_stations(read_table(spark, base_dir, "london_stations"))
+    stations = clean_london_stations(spark.read.parquet(table_path(base_dir, "london_stations")))
     return schema_report(spark, stations)
 
 
 def schema_report_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column positions, names and types of the journeys after renaming and after cleaning."""
-    raw = read_table(spark, base_dir, "london_journeys")
+    raw = spark.read.parquet(table_path(base_dir, "london_journeys"))
     return _union([
         schema_report(spark, rename_london_journeys(raw), stage="renamed"),
         schema_report(spark, clean_london_journeys(raw), stage="clean"),

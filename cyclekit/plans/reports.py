@@ -46,7 +46,7 @@ from cyclekit.sources.tables import read_table
 def _as_rows(dataset: str, stage: str, report: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(dataset).alias("dataset"), F.lit(stage).alias("stage"),
                      F.lit(report).alias("report"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
 
 
 def _collect(parts: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
@@ -137,7 +137,7 @@ def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
         ("washington_trips", "renamed", "row_count", row_count(w_renamed)),
         ("washington_trips", "renamed", "schema", sch(w_renamed)),
         ("washington_trips", "clean", "preview", preview(w, 20)),
-        ("washington_trips", "clean", "describe", describe_columns(w.drop("TripID"))),
+        ("washington_trips", "clean", "describe", describe_columns(w)),
         ("washington_trips", "clean", "top_start_stations", top_values(w, "StartStation")),
         ("washington_trips", "clean", "top_end_stations", top_values(w, "EndStation")),
         ("washington_trips", "clean", "null_counts", null_counts(w)),

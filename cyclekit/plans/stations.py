@@ -258,9 +258,9 @@ SELECT station_id, installation_date, latitude, longitude, docking_points FROM (
 
 
 def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return (f"(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
-            f" + cos(radians({lat1})) * cos(radians({lat2}))"
-            f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+         f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    return f"(2 * 6371.0 * asin(sqrt({a} - greatest({a} - 1, 0))))"  # null stays null
 
 
 OD_FLOW_COUNTS_SQL = """

@@ -14,10 +14,19 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``base_dir`` with its declared schema.
 
-    A file whose columns do not match the declared types fails the read
-    instead of silently changing types downstream.
+    A table with missing, additional or reordered columns is an error, and so
+    are values that do not match the declared types.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    found, declared = spark.read.parquet(path).columns, RAW_SCHEMAS[name].fieldNames()
+    if found != declared:
+        raise ValueError(f"{name} must have the columns {declared}, but has {found}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """The table's path for a stream: matches one file as well as a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
 
 
 def read_table_stream(
@@ -29,12 +38,14 @@ def read_table_stream(
 ) -> DataFrame:
     """Read, as a stream, the parquet files of raw table ``name`` arriving in ``source_dir``.
 
-    ``file_glob`` selects the table's files when the folder holds other files
-    too; it defaults to ``<name>*.parquet``.  ``max_files_per_trigger`` bounds
+    ``source_dir`` is a landing folder or a path from :func:`stream_path`.
+    ``file_glob`` selects the table's files when a landing folder holds other
+    files too; it defaults to ``<name>*.parquet`` there.  ``max_files_per_trigger`` bounds
     the size of each micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).format("parquet")
-    reader = reader.option("pathGlobFilter", file_glob or f"{name}*.parquet")
+    if file_glob or not source_dir.endswith(".parquet"):
+        reader = reader.option("pathGlobFilter", file_glob or f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source_dir)

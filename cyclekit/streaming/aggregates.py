@@ -74,7 +74,7 @@ def station_net_flow(spark: SparkSession, source_dir: str, target_path: str,
 
 
 def windowed_starts_with_watermark(spark: SparkSession, source_dir: str, target_path: str,
-                                   checkpoint_path: str, lateness: str = "2 hours",
+                                   checkpoint_path: str, lateness: str = "10 days",
                                    file_glob: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly start counts per London station, each emitted once when its hour closes.

@@ -26,7 +26,9 @@ def read_target(spark: SparkSession, target_path: str, schema) -> DataFrame:
     """The rows committed to ``target_path`` so far; empty (with ``schema``) before the first batch."""
     try:
         return spark.read.schema(schema).parquet(target_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -102,8 +104,8 @@ def read_batches(spark: SparkSession, target_path: str, schema=None) -> DataFram
     """
     try:
         return spark.read.option("basePath", target_path).parquet(f"{target_path}/batch_id=*")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema.add("batch_id", "long"))
 

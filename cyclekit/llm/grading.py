@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cyclekit.llm.words import SPACED_LOWER, Words, mix, word_chunks
 
 BUCKETS = 1 << 20
-KEEP = 0.3  # losing good text costs more than keeping a doubtful page
+KEEP = 0.5  # least chance of being good
 FOLD = np.arange(256, dtype=np.uint64)
 FOLD[65:91] = FOLD[97:123]
 

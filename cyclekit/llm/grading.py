@@ -24,6 +24,7 @@ from cyclekit.llm.words import SPACED_LOWER, Words, mix, word_chunks
 
 BUCKETS = 1 << 20
 KEEP = 0.5  # least chance of being good
+FIT_ROWS = 500  # rated texts whose features are unpacked at once
 FOLD = np.arange(256, dtype=np.uint64)
 FOLD[65:91] = FOLD[97:123]
 
@@ -97,27 +98,38 @@ def fit_ordinal(grades: np.ndarray, rows: np.ndarray, features: np.ndarray, n_fe
     return weights, np.cumsum(np.concatenate((cut[:1], np.exp(cut[1:]))))
 
 
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) of every list element."""
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+
+
 def _fit(batches: Iterator[pa.RecordBatch], levels: int, most: int) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
+    parts = [part.slice(at, FIT_ROWS) for part in batches for at in range(0, len(part), FIT_ROWS)]
     buckets = weights = np.zeros(0)
     theta = np.arange(1.0 - levels, 0.0)
-    if table is not None:
-        lists = table.column("features").combine_chunks()
-        grades = table.column("grade").to_numpy().astype(np.int64)
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        found = lists.flatten().to_numpy()
-        seen = np.bincount(found, minlength=BUCKETS)
-        share, strength = seen / len(grades), np.zeros(BUCKETS)
+    if parts:
+        grades = np.concatenate([part.column("grade").to_numpy() for part in parts]).astype(np.int64)
+        seen = np.zeros((levels, BUCKETS))  # texts of each grade with the feature
+        for part in parts:
+            rows, found = _flat(part.column("features"))
+            for k in range(levels):
+                seen[k] += np.bincount(found[part.column("grade").to_numpy()[rows] == k], minlength=BUCKETS)
+        share, strength = seen.sum(axis=0) / len(grades), np.zeros(BUCKETS)
         for k in range(levels):
             n = max(1, int((grades == k).sum()))
-            own = np.bincount(found[grades[rows] == k], minlength=BUCKETS) / n
-            strength = np.maximum(strength, np.abs(own - share) / np.sqrt(share * (1 - share) / n + 1e-12))
-        strength[(seen < 5) | (strength < 5)] = 0
+            strength = np.maximum(strength, np.abs(seen[k] / n - share) / np.sqrt(share * (1 - share) / n + 1e-12))
+        strength[(seen.sum(axis=0) < 5) | (strength < 5)] = 0
         buckets = np.sort(np.argsort(-strength, kind="stable")[:min(most, int((strength > 0).sum()))])
         place = np.full(BUCKETS, -1)
         place[buckets] = np.arange(len(buckets))
-        used = place[found] >= 0
-        weights, theta = fit_ordinal(grades, rows[used], place[found[used]], len(buckets), levels)
+        kept, first = [], 0
+        for part in parts:
+            rows, found = _flat(part.column("features"))
+            used = place[found] >= 0
+            kept.append((rows[used] + first, place[found[used]]))
+            first += len(part)
+        rows, features = (np.concatenate(x) for x in zip(*kept, strict=True))
+        weights, theta = fit_ordinal(grades, rows, features, len(buckets), levels)
     yield pa.RecordBatch.from_arrays(
         [pa.array([x.tolist()], pa.list_(t)) for x, t in ((buckets, pa.int64()), (weights, pa.float64()), (theta, pa.float64()))],
         names=["buckets", "weights", "theta"])

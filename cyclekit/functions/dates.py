@@ -61,6 +61,17 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_as_col(end) - _as_col(start)).cast("interval second").cast("bigint")
 
 
+def as_utc(col: Column | str) -> Column:
+    """A wall-clock time to the second as the ``timestamp`` of the same time in UTC, whatever the session's zone."""
+    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col))
+
+
+def from_utc(col: Column | str) -> Column:
+    """The wall-clock time that :func:`as_utc` was given."""
+    day_zero = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return day_zero + F.make_dt_interval(secs=F.unix_seconds(_as_col(col)))
+
+
 def hour_start(col: Column | str) -> Column:
     """Start of the clock hour holding a ``timestamp_ntz``, still zone-less."""
     return F.window(_as_col(col), "1 hour").start

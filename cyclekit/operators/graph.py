@@ -32,7 +32,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     summed per destination and cached while their total S is computed.
     Every ``check_every`` rounds the scores are checkpointed to the shared
     folder (bounding recomputation after a lost executor) and the loop stops
-    once their L1 change is below ``tol``.  Returns (id, score).
+    once their L1 change is below ``tol``; scores that have not settled after
+    ``max_iter`` rounds are an error.  Returns (id, score).
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
@@ -71,6 +72,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
             checked = r
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change by more than {tol} after {max_iter} rounds")
     r = r.checkpoint()
     for df in (e, pushed_prev):
         if df is not None:

@@ -6,16 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def fill_days(daily: DataFrame, keys: Sequence[str], day_col: str, value_cols: Sequence[str]) -> DataFrame:
     """One row per key and every day from the key's first to last day in ``daily``.
 
-    Days missing from ``daily`` get 0 in ``value_cols``.  The range is built
-    from one aggregate row per key, so its size is the number of days, not
-    the number of input rows.
+    ``daily`` holds at most one row per key and day.  Days missing from it get
+    0 in ``value_cols``: each row also covers the days up to the key's next
+    one, so ``daily`` is computed once.
     """
-    bounds = daily.groupBy(*keys).agg(F.min(day_col).alias("__lo"), F.max(day_col).alias("__hi"))
-    spine = bounds.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias(day_col))
-    filled = spine.join(daily, [*keys, day_col], "left")
-    return filled.select(*keys, day_col, *[F.coalesce(F.col(v), F.lit(0)).alias(v) for v in value_cols])
+    following = F.lead(day_col).over(Window.partitionBy(*keys).orderBy(day_col))
+    covered = F.sequence(day_col, F.coalesce(F.date_sub(following, 1), F.col(day_col)))
+    spread = (daily.where(F.col(day_col).isNotNull()).withColumn("__covered", covered)
+              .select(*keys, *value_cols, F.posexplode("__covered").alias("__gap", "__day")))
+    return spread.select(*keys, F.col("__day").alias(day_col),
+                         *[F.when(F.col("__gap") == 0, F.coalesce(v, F.lit(0))).otherwise(0).alias(v) for v in value_cols])

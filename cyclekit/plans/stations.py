@@ -246,7 +246,7 @@ def approx_distinct_bikes_per_station(spark: SparkSession, base_dir: str,
 # Reference SQL (DuckDB, raw tables as views under their names), used by the tests.
 _J_SQL = f"({LONDON_JOURNEYS_CLEAN_SQL})"
 _S_SQL = f"({LONDON_STATIONS_CLEAN_SQL})"
-_LATEST_SQL = f"""(
+LATEST_STATIONS_SQL = f"""(
 SELECT station_id, installation_date, latitude, longitude, docking_points FROM (
   SELECT DockingStationID AS station_id, InstallationDate AS installation_date, Latitude AS latitude,
          Longitude AS longitude, NumberDockingPoints AS docking_points,
@@ -337,21 +337,21 @@ SELECT l.station_id, l.docking_points, coalesce(d.departures, 0) AS departures,
        coalesce(d.active_days, 0) AS active_days,
        CASE WHEN l.docking_points * coalesce(d.active_days, 0) > 0
             THEN d.departures / (l.docking_points * d.active_days) END AS per_point_per_day
-FROM {_LATEST_SQL} l LEFT JOIN d ON d.station_id = l.station_id"""
+FROM {LATEST_STATIONS_SQL} l LEFT JOIN d ON d.station_id = l.station_id"""
 
 LONDON_TRIP_SPEED_SQL = f"""
 WITH x AS (SELECT j.rental_id, j.start_station_id, j.end_station_id, j.duration,
                   {_haversine_sql('s.latitude', 's.longitude', 'e.latitude', 'e.longitude')} AS distance_km
            FROM london_journeys j
-           LEFT JOIN {_LATEST_SQL} s ON s.station_id = j.start_station_id
-           LEFT JOIN {_LATEST_SQL} e ON e.station_id = j.end_station_id
+           LEFT JOIN {LATEST_STATIONS_SQL} s ON s.station_id = j.start_station_id
+           LEFT JOIN {LATEST_STATIONS_SQL} e ON e.station_id = j.end_station_id
            WHERE j.end_station_id IS NOT NULL)
 SELECT rental_id, start_station_id, end_station_id, distance_km,
        CASE WHEN duration > 0 THEN distance_km / (duration / 3600.0) END AS speed_kmh
 FROM x"""
 
 NEAREST_STATION_SQL = f"""
-WITH s AS (SELECT * FROM {_LATEST_SQL} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+WITH s AS (SELECT * FROM {LATEST_STATIONS_SQL} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
            AND NOT isnan(latitude) AND NOT isnan(longitude)),
      p AS (SELECT a.station_id, b.station_id AS nearest_id,
                   {_haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km

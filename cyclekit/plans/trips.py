@@ -269,7 +269,7 @@ _DAILY_SQL = f"""(
 SELECT city, CAST(start_time AS DATE) AS trip_date, count(*) AS n_trips
 FROM {UNIFIED_TRIPS_SUBQUERY_SQL} WHERE start_time IS NOT NULL GROUP BY 1, 2)"""
 
-_HOLIDAYS_SQL = f"""(
+HOLIDAYS_SQL = f"""(
 SELECT 'london' AS city, {duckdb_day_first_date('Date')} AS holiday_date, Festivity FROM london_holidays
 UNION ALL
 SELECT 'washington', {duckdb_day_first_date('Date')}, {MERGED_FESTIVITY_SQL} FROM washington_holidays)"""
@@ -288,7 +288,7 @@ DAILY_TRIP_COUNTS_SQL = f"SELECT * FROM {_DAILY_SQL}"
 
 DAILY_TRIPS_CALENDAR_SQL = f"""
 WITH cal AS (SELECT Date AS trip_date, min(DayOfWeek) AS day_of_week FROM {_CLEAN_CALENDAR_SQL} GROUP BY 1),
-     hol AS (SELECT city, holiday_date, min(Festivity) AS holiday_name FROM {_HOLIDAYS_SQL}
+     hol AS (SELECT city, holiday_date, min(Festivity) AS holiday_name FROM {HOLIDAYS_SQL}
              WHERE holiday_date IS NOT NULL GROUP BY 1, 2)
 SELECT d.city, d.trip_date, d.n_trips, cal.day_of_week, hol.holiday_date IS NOT NULL AS is_holiday,
        hol.holiday_name
@@ -297,7 +297,7 @@ LEFT JOIN cal ON cal.trip_date = d.trip_date
 LEFT JOIN hol ON hol.city = d.city AND hol.holiday_date = d.trip_date"""
 
 HOLIDAY_VS_WORKDAY_DEMAND_SQL = f"""
-WITH hd AS (SELECT DISTINCT city, holiday_date FROM {_HOLIDAYS_SQL} WHERE holiday_date IS NOT NULL),
+WITH hd AS (SELECT DISTINCT city, holiday_date FROM {HOLIDAYS_SQL} WHERE holiday_date IS NOT NULL),
      x AS (SELECT f.city, f.n_trips,
                   CASE WHEN hd.holiday_date IS NOT NULL THEN 'holiday'
                        WHEN isodow(f.trip_date) IN (6, 7) THEN 'weekend' ELSE 'workday' END AS day_kind

@@ -12,34 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _reader(spark: SparkSession, schema: T.StructType, sep: str, check_header: bool,
-            multi_line: bool):
-    return (spark.read.schema(schema)
-            .option("sep", sep)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
-            .option("encoding", "UTF-8")
-            .option("mode", "FAILFAST")
-            # with enforceSchema off, every file's header must match the schema's names in order
-            .option("enforceSchema", not check_header))
-
-
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, sep: str, check_header: bool,
+          multi_line: bool, pattern: str | None = None) -> DataFrame:
+    reader = (spark.read
+              .option("sep", sep)
+              .option("header", True)
+              .option("quote", '"')
+              .option("escape", '"')
+              .option("multiLine", multi_line)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", "")
+              .option("encoding", "UTF-8")
+              .option("mode", "FAILFAST")
+              # with enforceSchema off, every file's header must match the schema's names in order
+              .option("enforceSchema", not check_header))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if schema is None:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in reader.csv(path).columns])
+    return reader.schema(schema).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ";",
                    check_header: bool = True, multi_line: bool = True) -> DataFrame:
     """Read one delimited file (or several) with a header row into ``schema``.
 
+    Without a schema every column is kept, as text, under its name in the header.
     ``multi_line`` allows quoted fields with line breaks; it makes each file
     a single task, so turn it off for very large files known to have none.
     """
-    return _reader(spark, schema, sep, check_header, multi_line).csv(path)
+    return _read(spark, path, schema, sep, check_header, multi_line)
 
 
-def read_delimited_files(spark: SparkSession, folder: str, schema: T.StructType, sep: str = ",",
+def read_delimited_files(spark: SparkSession, folder: str, schema: T.StructType | None = None, sep: str = ",",
                          pattern: str | None = None, check_header: bool = True,
                          multi_line: bool = True) -> DataFrame:
     """Read every delimited file in ``folder`` (or those matching ``pattern``) as one table.
@@ -48,7 +54,4 @@ def read_delimited_files(spark: SparkSession, folder: str, schema: T.StructType,
     the schema: a file whose columns come in another order fails the read
     rather than producing misaligned rows.  Repeated rows are kept.
     """
-    reader = _reader(spark, schema, sep, check_header, multi_line)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.csv(folder)
+    return _read(spark, folder, schema, sep, check_header, multi_line, pattern)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclekit.functions.dates import as_utc, from_utc
 from cyclekit.plans.cleaning import clean_london_journeys
 from cyclekit.sources.tables import read_table_stream
 from cyclekit.streaming.loads import read_batches, read_target, run_available
@@ -88,15 +89,14 @@ def windowed_starts_with_watermark(spark: SparkSession, source_dir: str, target_
     """
     raw = read_table_stream(spark, source_dir, "london_journeys", file_glob, max_files_per_trigger)
     starts = clean_london_journeys(raw, keep_time=True).where(F.col("StartDate").isNotNull())
-    # watermarks need zoned timestamps: the wall clock is read in the session zone and the
-    # window bounds turned back into wall-clock times (exact in a UTC session)
-    events = starts.withColumn("event_time", F.col("StartDate").cast("timestamp"))
+    # watermarks need zoned timestamps: the wall clock is read as UTC, and back again for the result
+    events = starts.withColumn("event_time", as_utc("StartDate"))
     counts = (events.withWatermark("event_time", lateness)
               .groupBy(F.col("StartStationId").alias("station_id"),
                        F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_starts"))
-              .select("station_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_starts"))
+              .select("station_id", from_utc("w.start").alias("window_start"),
+                      from_utc("w.end").alias("window_end"), "n_starts"))
     query = (counts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start(target_path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cyclekit.plans import bikes, cleaning, quality, stations, trips
+from cyclekit.plans import bikes, cleaning, enrichment, fleet, popularity, quality, stations, trips
 from tests.compare import assert_same
 
 CASES = [
@@ -46,6 +46,12 @@ CASES = [
     (bikes.bike_relocations, bikes.BIKE_RELOCATIONS_SQL),
     (bikes.bike_idle_gaps, bikes.BIKE_IDLE_GAPS_SQL),
     (bikes.duplicate_rental_report, bikes.DUPLICATE_RENTAL_REPORT_SQL),
+    (enrichment.trips_enriched, enrichment.TRIPS_ENRICHED_SQL),
+    (popularity.station_popularity_ranking, popularity.STATION_POPULARITY_RANKING_SQL),
+    (popularity.casual_share_by_station, popularity.CASUAL_SHARE_BY_STATION_SQL),
+    (fleet.bike_service_due, fleet.BIKE_SERVICE_DUE_SQL),
+    (fleet.unreturned_bikes, fleet.UNRETURNED_BIKES_SQL),
+    (fleet.peak_bikes_in_use, fleet.PEAK_BIKES_IN_USE_SQL),
     (quality.quarantine_bad_journeys, quality.QUARANTINE_BAD_JOURNEYS_SQL),
     (quality.trip_record_checks, quality.TRIP_RECORD_CHECKS_SQL),
 ]

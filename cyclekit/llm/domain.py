@@ -1,147 +1,138 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 One model is built from the target documents, the other from all documents.
-Both predict the next byte of text from the four before it, backing off to
-shorter contexts, so they share one vocabulary (the 256 byte values) without
-a cut-off.  A document's score is the mean difference of its losses: the
-lower, the more it reads like the target.
-
-Counts cover every document.  They are summed in tables of fixed size, indexed
-by a hash of the n-gram, which bounds what each task holds at any corpus size.
+Both predict a word from the one before it and fall back on how common the
+word is.  They are matched: they share one vocabulary, every word of the
+corpus, and the second one's counts are scaled to the size of the first.  A document's score is the mean difference of its words' losses:
+the lower, the more it reads like the target.
+
+The models are never gathered in one place.  Documents are dealt into groups
+of a few MB; a group sends each of its different words and word pairs once to
+the task that counts them, and gets their corpus counts back.  So a common
+word costs one entry per group, and every task's share stays bounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import text_buffers
-from cyclekit.sources.sinks import write_new_table
-
-ORDERS = (5, 3)  # n-gram lengths, longest first; each needs the counts of its context, too
-TABLE_BITS = 22
-SLICES = 64
-PIECE = 1 << 20  # bytes counted or scored at once
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _index(data: np.ndarray, n: int) -> np.ndarray:
-    """Table index of the n-gram that ends at each byte from n - 1 on."""
-    size = max(0, len(data) - n + 1)
-    gram = np.full(size, n, dtype=np.uint64)
-    for i in range(n):
-        gram = gram << np.uint64(8) | data[i:i + size]
-    gram *= _FACTOR
-    return ((gram ^ gram >> np.uint64(29)) * _FACTOR >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def _pieces(data: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
-    """A text in pieces that overlap by the longest context, after a lead of zero bytes."""
-    lead = ORDERS[0] - 1
-    text = np.concatenate((np.zeros(lead, dtype=np.uint8), data[start:end]))
-    for at in range(0, end - start, PIECE):
-        yield text[at:at + PIECE + lead]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's counts, for target documents and for all, as sparse table slices."""
-    tables = np.zeros((2, 1 << TABLE_BITS), dtype=np.int64)
-    for batch in batches:
-        data, bounds = text_buffers(batch.column("text"))
-        target = batch.column("target").to_pylist()
-        held: list[list[np.ndarray]] = [[], []]
-        sizes = [0, 0]
-
-        def flush(kind: int) -> None:
-            if held[kind]:
-                np.add.at(tables[kind], np.concatenate(held[kind]), 1)
-                held[kind].clear()
-                sizes[kind] = 0
-
-        for i, is_target in enumerate(target):
-            for piece in _pieces(data, bounds[i], bounds[i + 1]):
-                for n in ORDERS:
-                    held[is_target] += [_index(piece, n), _index(piece[:-1], n - 1)]
-                sizes[is_target] += len(piece)
-                if sizes[is_target] >= PIECE:
-                    flush(is_target)
-        flush(0)
-        flush(1)
-    tables[0] += tables[1]
-    width = (1 << TABLE_BITS) // SLICES
-    for kind in (0, 1):
-        for part in range(SLICES):
-            counts = tables[kind, part * width:(part + 1) * width]
-            at = np.flatnonzero(counts)
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind * SLICES + part]), pa.array([at.astype("<u2" if width <= 65536 else "<u4").tobytes()]),
-                     pa.array([counts[at].astype("<i8").tobytes()])], names=["part", "at", "counts"])
-
-
-def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = (1 << TABLE_BITS) // SLICES
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, at, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            table = sums.setdefault(part, np.zeros(width, dtype=np.int64))
-            table[np.frombuffer(at, "<u2" if width <= 65536 else "<u4")] += np.frombuffer(counts, "<i8")
-    for part, table in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([table.astype("<f4").tobytes()])], names=["part", "counts"])
-
-
-def _losses(piece: np.ndarray, table: np.ndarray, indexes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Minus log probability of each byte after the lead."""
-    chance = np.full(len(piece) - ORDERS[0] + 1, 1 / 256, dtype=np.float32)
-    for gram, context in reversed(indexes):
-        # the longer context counts by how often it was seen; the shorter one fills in
-        chance = (table[gram] + 2 * chance) / (np.maximum(table[context], table[gram]) + 2)
-    return -np.log(chance)
-
-
-def _score(batches: Iterator[pa.RecordBatch], tables) -> Iterator[pa.RecordBatch]:
-    background, target = tables.value
-    for batch in batches:
-        data, bounds = text_buffers(batch.column("text"))
-        losses = np.zeros((2, len(batch)))
-        for i in range(len(batch)):
-            for piece in _pieces(data, bounds[i], bounds[i + 1]):
-                indexes = [(_index(piece[ORDERS[0] - n:], n), _index(piece[ORDERS[0] - n:-1], n - 1)) for n in ORDERS]
-                losses[0, i] += _losses(piece, target, indexes).sum(dtype=np.float64)
-                losses[1, i] += _losses(piece, background, indexes).sum(dtype=np.float64)
-        sizes = np.diff(bounds)
-        losses /= np.maximum(sizes, 1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(losses[0]), pa.array(losses[1]), pa.array(losses[0] - losses[1])],
-            names=["doc_id", "n_tokens", "target_loss", "background_loss", "loss_difference"])
+from cyclekit.llm.mixing import WORD
+from cyclekit.llm.words import SPACED_LOWER, windows, word_chunks
+
+GROUP_BYTES = 4 << 20  # text of documents that are counted and scored together
+SLICE_BYTES = 64 << 20  # text whose words and pairs one counting step holds
+PAIR_PRIOR, WORD_PRIOR = 5.0, 1000.0  # how many observations the fallback counts as
+
+
+class Grams:
+    """The words and word pairs of some texts; ``keys`` lists the different ones in ascending order."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        column = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+        found, rows = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for row, end, _, words in word_chunks(column, SPACED_LOWER):
+            found.append(words.hashes)
+            rows.append(np.repeat(np.arange(row, end), np.diff(words.offsets)))
+        words, self.word_text = np.concatenate(found), np.concatenate(rows)
+        self.second = np.flatnonzero(self.word_text[1:] == self.word_text[:-1]) + 1  # words with one before them
+        pairs = windows(words, 2)[self.second - 1]
+        self.text = np.concatenate((self.word_text, self.word_text[self.second]))
+        self.keys, self.place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+
+    def own_counts(self) -> np.ndarray:
+        """How often each occurrence's word or pair occurs in its own text."""
+        _, at, n = np.unique(self.text * len(self.keys) + self.place, return_inverse=True, return_counts=True)
+        return n[at]
+
+
+def _packed(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+
+
+_ASKED = pa.schema([("group", pa.int64()), ("slice", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("n_target", pa.binary())])
+_TOLD = pa.schema([("group", pa.int64()), ("slice", pa.int64()), ("n", pa.binary()), ("n_target", pa.binary())])
+
+
+def _ask(docs: pa.Table, slices: int) -> pa.Table:
+    """A group's different words and pairs with their counts in it, by the slice that sums them."""
+    grams = Grams(docs.column("text"))
+    n = np.bincount(grams.place, minlength=len(grams.keys)).astype("<u4")
+    is_target = docs.column("target").to_numpy()
+    n_target = np.bincount(grams.place, is_target[grams.text], minlength=len(grams.keys)).astype("<u4")
+    cuts = np.searchsorted((grams.keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
+    group = docs.column("group")[0].as_py()
+    return _packed([(group, i, *(x[a:b].tobytes() for x in (grams.keys, n, n_target)))
+                    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b], _ASKED)
+
+
+def _tell(asked: pa.Table) -> pa.Table:
+    """The corpus counts of a slice's words and pairs, for every group that asked, in its order."""
+    parts = [np.frombuffer(k, "<u8") for k in asked.column("keys").to_pylist()]
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
+    told = []
+    for name in ("n", "n_target"):
+        counts = np.concatenate([np.frombuffer(c, "<u4") for c in asked.column(name).to_pylist()])
+        sums = np.bincount(place, counts, minlength=len(keys)).astype("<f4")
+        told.append([part.tobytes() for part in np.split(sums[place], cuts)])
+    return _packed(list(zip(asked.column("group").to_pylist(), asked.column("slice").to_pylist(), *told, strict=True)), _TOLD)
+
+
+def _score(docs: pa.Table, told: pa.Table, n_words: int, n_target_words: int) -> pa.Table:
+    """Mean losses of a group's documents, each judged by the counts of all others."""
+    grams = Grams(docs.column("text"))
+    told = told.sort_by("slice")
+    own, is_target = grams.own_counts(), docs.column("target").to_numpy()[grams.text]
+    n, n_target = (np.frombuffer(b"".join(told.column(c).to_pylist()), "<f4")[grams.place].astype(np.float64)
+                   for c in ("n", "n_target"))
+    words = len(grams.word_text)
+    sizes = np.bincount(grams.word_text, minlength=len(docs))
+    # a word that no other document has counts as the one unknown word, seen once
+    common = np.maximum(n[:words] - own[:words], 1) / (n_words + 1)
+    # the background's counts are scaled to the target's size, so both models trust their counts alike
+    scale = min(1.0, n_target_words / max(n_words, 1))
+    losses = []
+    for counts in (np.maximum(n_target - own * is_target, 0), np.maximum(n - own, 0) * scale):
+        chance = (counts[:words] + WORD_PRIOR * common) / (n_target_words + WORD_PRIOR)
+        before = counts[grams.second - 1]
+        chance[grams.second] = (counts[words:] + PAIR_PRIOR * chance[grams.second]) / (before + PAIR_PRIOR)
+        losses.append(np.bincount(grams.word_text, -np.log(chance), minlength=len(docs)) / np.maximum(sizes, 1))
+    return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": sizes, "target_loss": losses[0], "background_loss": losses[1],
+                     "loss_difference": losses[0] - losses[1]})
 
 
 def loss_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Per document (doc_id, text): its bytes, mean loss under both models, and their difference.
+    """Per document (doc_id, text): its words, mean loss under both models, and their difference.
 
-    ``target_ids`` (doc_id) names the target documents.  A null or empty text
-    scores 0 throughout.
+    ``target_ids`` (doc_id) names the target documents.  A document's own
+    words are left out of the counts that judge it.  A null or empty text
+    scores 0 throughout; repeated rows are scored each.
     """
-    spark = docs.sparkSession
     marked = docs.select("doc_id", "text").join(
-        target_ids.select("doc_id").distinct().withColumn("known", F.lit(1)), "doc_id", "left")
-    counts = (marked.select("text", F.coalesce("known", F.lit(0)).alias("target"))
-              .mapInArrow(_count, "part long, at binary, counts binary"))
-    sums = write_new_table(spark, counts.repartition("part").mapInArrow(_sum, "part long, counts binary"), "ngram_counts")
-    width = (1 << TABLE_BITS) // SLICES
-    tables = np.zeros((2 * SLICES, width), dtype=np.float32)
-    for row in sums.toLocalIterator():
-        tables[row["part"]] = np.frombuffer(row["counts"], "<f4")
-    shared = spark.sparkContext.broadcast(tables.reshape(2, -1))
+        target_ids.select("doc_id").distinct().withColumn("known", F.lit(1)), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("known", F.lit(0)).alias("target"))
+    words = F.regexp_count("text", F.lit(WORD))
+    size = marked.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(words).alias("words"),
+                      F.sum(words * F.col("target")).alias("target_words")).first()
+    groups, slices = (1 + (size["bytes"] or 0) // most for most in (GROUP_BYTES, SLICE_BYTES))
+    grouped = marked.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("long")).groupBy("group")
+
+    def ask(docs: pa.Table) -> pa.Table:
+        return _ask(docs, slices)
+
+    asked = grouped.applyInArrow(ask, "group long, slice long, keys binary, n binary, n_target binary")
+    told = asked.groupBy("slice").applyInArrow(_tell, "group long, slice long, n binary, n_target binary")
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_score, tables=shared),
-        f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, loss_difference double")
+    n_words, n_target_words = size["words"] or 0, size["target_words"] or 0
+
+    def score(docs: pa.Table, told: pa.Table) -> pa.Table:
+        return _score(docs, told, n_words, n_target_words)
+
+    return grouped.cogroup(told.groupBy("group")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, loss_difference double")
 
 
 def domain_scores(spark, base_dir: str) -> DataFrame:

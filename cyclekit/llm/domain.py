@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cyclekit.llm.mixing import WORD
 from cyclekit.llm.words import SPACED_LOWER, windows, word_chunks
+from cyclekit.operators.joins import broadcast_if_small
 
 GROUP_BYTES = 4 << 20  # text of documents that are counted and scored together
 SLICE_BYTES = 64 << 20  # text whose words and pairs one counting step holds
@@ -111,8 +112,9 @@ def loss_differences(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     words are left out of the counts that judge it.  A null or empty text
     scores 0 throughout; repeated rows are scored each.
     """
-    marked = docs.select("doc_id", "text").join(
-        target_ids.select("doc_id").distinct().withColumn("known", F.lit(1)), "doc_id", "left").select(
+    # a list of ids that is small enough goes to the texts, so that they are not shuffled for it
+    known = broadcast_if_small(target_ids.select("doc_id").distinct().withColumn("known", F.lit(1)))
+    marked = docs.select("doc_id", "text").join(known, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("known", F.lit(0)).alias("target"))
     words = F.regexp_count("text", F.lit(WORD))
     size = marked.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(words).alias("words"),

@@ -24,7 +24,7 @@ from cyclekit.llm.words import SPACED_LOWER, windows, word_chunks
 from cyclekit.operators.joins import broadcast_if_small
 
 GROUP_BYTES = 4 << 20  # text of documents that are counted and scored together
-SLICE_BYTES = 64 << 20  # text whose words and pairs one counting step holds
+SLICE_BYTES = 24 << 20  # text whose words and pairs one counting step holds
 PAIR_PRIOR, WORD_PRIOR = 5.0, 1000.0  # how many observations the fallback counts as
 
 
@@ -49,6 +49,24 @@ class Grams:
         return n[at]
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _wide(counts: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(counts, f"<u{len(counts) // n}")
+
+
+def _short(sums: np.ndarray) -> np.ndarray:
+    """The upper halves of 32-bit floats: exact up to 256, within 1 % beyond."""
+    return (sums.astype("<f4").view("<u4") >> 16).astype("<u2")
+
+
+def _long(sums: bytes) -> np.ndarray:
+    return (np.frombuffer(sums, "<u2").astype("<u4") << 16).view("<f4").astype(np.float64)
+
+
 def _packed(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
@@ -60,12 +78,12 @@ _TOLD = pa.schema([("group", pa.int64()), ("slice", pa.int64()), ("n", pa.binary
 def _ask(docs: pa.Table, slices: int) -> pa.Table:
     """A group's different words and pairs with their counts in it, by the slice that sums them."""
     grams = Grams(docs.column("text"))
-    n = np.bincount(grams.place, minlength=len(grams.keys)).astype("<u4")
+    n = np.bincount(grams.place, minlength=len(grams.keys)).astype(np.int64)
     is_target = docs.column("target").to_numpy()
-    n_target = np.bincount(grams.place, is_target[grams.text], minlength=len(grams.keys)).astype("<u4")
+    n_target = np.bincount(grams.place, is_target[grams.text], minlength=len(grams.keys)).astype(np.int64)
     cuts = np.searchsorted((grams.keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
     group = docs.column("group")[0].as_py()
-    return _packed([(group, i, *(x[a:b].tobytes() for x in (grams.keys, n, n_target)))
+    return _packed([(group, i, grams.keys[a:b].tobytes(), _narrow(n[a:b]), _narrow(n_target[a:b]))
                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b], _ASKED)
 
 
@@ -76,8 +94,8 @@ def _tell(asked: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     told = []
     for name in ("n", "n_target"):
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in asked.column(name).to_pylist()])
-        sums = np.bincount(place, counts, minlength=len(keys)).astype("<f4")
+        counts = np.concatenate([_wide(c, len(p)) for c, p in zip(asked.column(name).to_pylist(), parts, strict=True)])
+        sums = _short(np.bincount(place, counts, minlength=len(keys)))
         told.append([part.tobytes() for part in np.split(sums[place], cuts)])
     return _packed(list(zip(asked.column("group").to_pylist(), asked.column("slice").to_pylist(), *told, strict=True)), _TOLD)
 
@@ -87,7 +105,7 @@ def _score(docs: pa.Table, told: pa.Table, n_words: int, n_target_words: int) ->
     grams = Grams(docs.column("text"))
     told = told.sort_by("slice")
     own, is_target = grams.own_counts(), docs.column("target").to_numpy()[grams.text]
-    n, n_target = (np.frombuffer(b"".join(told.column(c).to_pylist()), "<f4")[grams.place].astype(np.float64)
+    n, n_target = (_long(b"".join(told.column(c).to_pylist()))[grams.place]
                    for c in ("n", "n_target"))
     words = len(grams.word_text)
     sizes = np.bincount(grams.word_text, minlength=len(docs))

@@ -29,7 +29,7 @@ PAIR_PRIOR, WORD_PRIOR = 5.0, 1000.0  # how many observations the fallback count
 
 
 class Grams:
-    """The words and word pairs of some texts; ``keys`` lists the different ones in ascending order."""
+    """The words and word pairs of some texts; ``keys`` lists the different ones, as 48-bit hashes in ascending order."""
 
     def __init__(self, texts: pa.ChunkedArray):
         column = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
@@ -41,7 +41,7 @@ class Grams:
         self.second = np.flatnonzero(self.word_text[1:] == self.word_text[:-1]) + 1  # words with one before them
         pairs = windows(words, 2)[self.second - 1]
         self.text = np.concatenate((self.word_text, self.word_text[self.second]))
-        self.keys, self.place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+        self.keys, self.place = np.unique(np.concatenate((words, pairs)) >> np.uint64(16), return_inverse=True)
 
     def own_counts(self) -> np.ndarray:
         """How often each occurrence's word or pair occurs in its own text."""
@@ -67,6 +67,16 @@ def _long(sums: bytes) -> np.ndarray:
     return (np.frombuffer(sums, "<u2").astype("<u4") << 16).view("<f4").astype(np.float64)
 
 
+def _six_bytes(keys: np.ndarray) -> bytes:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _keys(six: bytes) -> np.ndarray:
+    keys = np.zeros((len(six) // 6, 8), dtype=np.uint8)
+    keys[:, :6] = np.frombuffer(six, np.uint8).reshape(-1, 6)
+    return keys.view("<u8").ravel()
+
+
 def _packed(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
@@ -81,15 +91,15 @@ def _ask(docs: pa.Table, slices: int) -> pa.Table:
     n = np.bincount(grams.place, minlength=len(grams.keys)).astype(np.int64)
     is_target = docs.column("target").to_numpy()
     n_target = np.bincount(grams.place, is_target[grams.text], minlength=len(grams.keys)).astype(np.int64)
-    cuts = np.searchsorted((grams.keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
+    cuts = np.searchsorted((grams.keys >> np.uint64(16)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
     group = docs.column("group")[0].as_py()
-    return _packed([(group, i, grams.keys[a:b].tobytes(), _narrow(n[a:b]), _narrow(n_target[a:b]))
+    return _packed([(group, i, _six_bytes(grams.keys[a:b]), _narrow(n[a:b]), _narrow(n_target[a:b]))
                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b], _ASKED)
 
 
 def _tell(asked: pa.Table) -> pa.Table:
     """The corpus counts of a slice's words and pairs, for every group that asked, in its order."""
-    parts = [np.frombuffer(k, "<u8") for k in asked.column("keys").to_pylist()]
+    parts = [_keys(k) for k in asked.column("keys").to_pylist()]
     keys, place = np.unique(np.concatenate(parts), return_inverse=True)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     told = []

@@ -15,7 +15,6 @@ from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, VectorAssembl
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cyclekit.functions.dates import iso_day_of_week
 from cyclekit.operators.joins import broadcast_if_small
@@ -86,69 +85,61 @@ def member_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ station usage clusters
-PROFILE_SLOTS = 7 * 24
+DAY_PARTS = (0, 7, 10, 16, 19)  # first hours: night, morning rush, midday, evening rush, evening
+RUSH_SLOTS = (1, 3)  # working days come first, then the same parts of weekend days
+WEEKEND_SLOTS = tuple(range(len(DAY_PARTS), 2 * len(DAY_PARTS)))
+USUAL_DEPARTURES = 50  # departures of average timing added to every station, so that quiet ones stay near the average
+CLEAR_DIFFERENCE = 1.15  # a group is named for a share this many times the average
 
 
-RUSH_SLOTS = [d * 24 + h for d in range(5) for h in (7, 8, 9, 16, 17, 18)]
-WEEKEND_SLOTS = [d * 24 + h for d in (5, 6) for h in range(24)]
+def station_slot_counts(journeys: DataFrame) -> DataFrame:
+    """Per station: departures, and how many fall in each part of working and weekend days."""
+    part = sum(((F.hour("StartDate") >= hour).cast("int") for hour in DAY_PARTS[1:]), F.lit(0))
+    slot = part + F.when(iso_day_of_week("StartDate") > 5, len(DAY_PARTS)).otherwise(0)
+    return (journeys.where(F.col("StartDate").isNotNull()).groupBy(F.col("StartStationId").alias("station_id"))
+            .agg(F.count(F.lit(1)).alias("departures"),
+                 F.array(*[F.count_if(slot == i) for i in range(2 * len(DAY_PARTS))]).alias("slots")))
 
 
-def station_profiles(journeys_clean_with_time: DataFrame) -> DataFrame:
-    """Per station: departures and the share of them in each of the 168 weekday-hour slots.
+def cluster_stations(counts: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
+    """Group stations by when people leave them, from :func:`station_slot_counts`.
 
-    Counts are taken per (station, slot) first; each station then gathers at
-    most 168 slot counts into a map, turned into a dense ``profile`` array.
-    Also returns the weekday rush-hour and weekend shares.
+    K-means groups stations by the share of their departures in each slot.  A
+    group whose weekend share is clearly above that of all stations is
+    'leisure', one with a clearly higher rush-hour share 'commuter', any other
+    'mixed'.
     """
-    j = journeys_clean_with_time.where(F.col("StartDate").isNotNull())
-    slot = (iso_day_of_week("StartDate") - 1) * 24 + F.hour("StartDate")
-    counts = j.groupBy(F.col("StartStationId").alias("station_id"), slot.alias("slot")).agg(
-        F.count(F.lit(1)).alias("c"))
-    per_station = counts.groupBy("station_id").agg(
-        F.sum("c").alias("departures"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "c"))).alias("m"),
-        F.sum(F.when(F.col("slot").isin(*RUSH_SLOTS), F.col("c")).otherwise(0)).alias("rush"),
-        F.sum(F.when(F.col("slot").isin(*WEEKEND_SLOTS), F.col("c")).otherwise(0)).alias("weekend"),
-    )
-    profile = F.transform(F.sequence(F.lit(0), F.lit(PROFILE_SLOTS - 1)),
-                          lambda i: F.coalesce(F.element_at("m", i), F.lit(0)) / F.col("departures"))
-    return per_station.select(
-        "station_id", F.col("departures").cast("bigint").alias("departures"),
-        profile.alias("profile"),
-        (F.col("rush") / F.col("departures")).alias("rush_hour_share"),
-        (F.col("weekend") / F.col("departures")).alias("weekend_share"))
-
-
-def station_usage_clustering(spark: SparkSession, base_dir: str, k: int = 3,
-                             seed: int = 7) -> DataFrame:
+    n_slots = 2 * len(DAY_PARTS)
+    sums = counts.agg(F.sum("departures"), *[F.sum(F.col("slots")[i]) for i in range(n_slots)]).first()
+    usual = [(n or 0) / (sums[0] or 1) for n in sums[1:]]
+    within = lambda slots: sum((F.col("slots")[i] for i in slots), F.lit(0))
+    shares = [(F.col("slots")[i] + USUAL_DEPARTURES * usual[i]) / (F.col("departures") + USUAL_DEPARTURES)
+              for i in range(n_slots)]
+    profiles = counts.withColumn("features", array_to_vector(F.array(*shares)))
+    if sums[0]:
+        profiles = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles).transform(profiles)
+    else:
+        profiles = profiles.withColumn("cluster", F.lit(0))
+    above = lambda slots: (F.sum(within(slots)) / F.sum("departures")
+                           >= CLEAR_DIFFERENCE * sum(usual[i] for i in slots))
+    named = profiles.groupBy("cluster").agg(
+        F.when(above(WEEKEND_SLOTS), "leisure").when(above(RUSH_SLOTS), "commuter").otherwise("mixed").alias("usage_type"))
+    return profiles.join(broadcast_if_small(named), "cluster").select(
+        "station_id", "departures", "cluster", "usage_type",
+        (within(RUSH_SLOTS) / F.col("departures")).alias("rush_hour_share"),
+        (within(WEEKEND_SLOTS) / F.col("departures")).alias("weekend_share"))
+
+
+def station_usage_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cluster London stations by their weekly departure profile.
 
-    Each station is described by the share of its departures per weekday
-    hour; k-means groups similar profiles.  Clusters are named by their
-    members' average shares: the one with the highest weekend share is
-    'leisure', the one with the highest weekday rush-hour share 'commuter',
-    others 'mixed'.  The assignment is written as a table and returned:
-    (station_id, departures, cluster, usage_type, rush_hour_share, weekend_share).
+    The counts per station are written once and serve fitting, assigning and
+    naming.  The assignment is written as a table and returned: (station_id,
+    departures, cluster, usage_type, rush_hour_share, weekend_share).
     """
-    j = clean_london_journeys(read_table(spark, base_dir, "london_journeys"), keep_time=True)
-    # one row per station: cached so fitting, assigning and naming share one aggregation
-    prof = station_profiles(j).withColumn("features", array_to_vector("profile")).persist()
-    try:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prof)
-        assigned = model.transform(prof)
-        centres = assigned.groupBy("cluster").agg(
-            F.avg("rush_hour_share").alias("c_rush"), F.avg("weekend_share").alias("c_weekend"))
-        # k rows only: one per cluster
-        top_weekend = F.row_number().over(Window.orderBy(F.col("c_weekend").desc()))
-        top_rush = F.row_number().over(Window.orderBy(F.col("c_rush").desc()))
-        named = centres.select("cluster", top_weekend.alias("rw"), top_rush.alias("rr")).select(
-            "cluster", F.when(F.col("rw") == 1, "leisure").when(F.col("rr") == 1, "commuter")
-            .otherwise("mixed").alias("usage_type"))
-        result = assigned.join(broadcast_if_small(named), "cluster").select(
-            "station_id", "departures", "cluster", "usage_type", "rush_hour_share", "weekend_share")
-        return write_new_table(spark, result, "station_usage_clustering")
-    finally:
-        prof.unpersist()
+    journeys = clean_london_journeys(read_table(spark, base_dir, "london_journeys"), keep_time=True)
+    counts = write_new_table(spark, station_slot_counts(journeys), "station_slot_counts")
+    return write_new_table(spark, cluster_stations(counts), "station_usage_clustering")
 
 
 # ------------------------------------------------------------ demand forecast

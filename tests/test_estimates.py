@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from cyclekit.plans import learning, reports, stations, trips
+from cyclekit.plans import cleaning, learning, reports, stations, trips
 from cyclekit.sources.tables import read_table
 
 
@@ -82,13 +84,28 @@ def test_member_type_classifier_auc(spark, sf001):
 
 
 def test_station_usage_clusters_cover_every_active_station(spark, sf001):
-    out = learning.station_usage_clustering(spark, sf001)
-    rows = out.collect()
-    assert {r.usage_type for r in rows} <= {"leisure", "commuter", "mixed"}
-    assert len({r.station_id for r in rows}) == len(rows)
+    rows = learning.station_usage_clustering(spark, sf001).collect()
+    journeys = cleaning.clean_london_journeys(read_table(spark, sf001, "london_journeys")).where("StartDate is not null")
+    departures = Counter(r.StartStationId for r in journeys.select("StartStationId").collect())
+    assert {r.station_id: r.departures for r in rows} == departures and len(rows) == len(departures)
     assert all(0 <= r.weekend_share <= 1 and 0 <= r.rush_hour_share <= 1 for r in rows)
 
 
+def test_station_usage_clusters_recover_commuters_and_leisure(spark):
+    # made-up stations: 1-10 used at rush hours, 11-20 at weekend middays, 21-40 at any time
+    rng = random.Random(4)
+    monday, rows = dt.datetime(2018, 1, 1), []
+    for station in range(1, 41):
+        for _ in range(rng.randint(60, 200)):
+            day, hour = rng.randrange(7), rng.randrange(24)
+            if station <= 20 and rng.random() < 0.6:
+                day, hour = (rng.randrange(5), rng.choice((7, 8, 17))) if station <= 10 else (rng.choice((5, 6)), rng.randint(10, 15))
+            rows.append((station, monday + dt.timedelta(days=day, hours=hour)))
+    counts = learning.station_slot_counts(spark.createDataFrame(rows, "StartStationId int, StartDate timestamp_ntz"))
+    got = {r.station_id: r.usage_type for r in learning.cluster_stations(counts).collect()}
+    assert got == {s: "commuter" if s <= 10 else "leisure" if s <= 20 else "mixed" for s in range(1, 41)}
+
+
 def test_daily_demand_forecast_covers_next_week(spark, sf001):
     out = learning.daily_demand_forecast(spark, sf001).collect()
     days = sorted({r.forecast_date for r in out})

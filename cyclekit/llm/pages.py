@@ -38,6 +38,8 @@ CHROME_MARK = re.compile(
     r"masthead|menu|modal|nav\w*|newsletter|notice|notification|popup|promo\w*|related|respond|search|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 MAIN = {"article", "main"}
+# elements that end without a closing tag and never lie directly in one of their own name
+UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 LONGEST_GROUP = 24  # tokens of a repeated group
 
 
@@ -62,15 +64,29 @@ def page_tokens(page: str) -> tuple[list[str], list[str]]:
     return tokens, texts
 
 
+def balanced(group: list[str]) -> bool:
+    """Whether every element opened in the group closes in it, and none from outside does."""
+    open_ = []
+    for token in group:
+        name = token.strip("/!+")
+        if token == TEXT or name in VOID or name in UNCLOSED:
+            continue
+        if token[0] != "/":
+            open_.append(name)
+        elif not open_ or open_.pop() != name:
+            return False
+    return not open_
+
+
 def fold(tokens: list[str]) -> tuple[list[str], list[int]]:
-    """Fold neighbouring equal groups into one; also the folded place of every token."""
+    """Fold neighbouring equal groups of whole elements into one; also the folded place of every token."""
     out: list[str] = []
     places: list[int] = []
     for token in tokens:
         out.append(token)
         places.append(len(out) - 1)
         for k in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
-            if out[-k - 1] == token and out[-k][0] != "/" and out[-k:] == out[-2 * k:-k]:
+            if out[-k - 1] == token and out[-k][0] != "/" and out[-k:] == out[-2 * k:-k] and balanced(out[-k:]):
                 del out[-k:]
                 i = len(places) - 1
                 while i >= 0 and places[i] >= len(out):

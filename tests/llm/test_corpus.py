@@ -160,6 +160,21 @@ def test_main_text_leaves_the_frame_out(spark):
     assert got == {1: "A & B\n\none two three\n\nfour", 2: "", 3: "only text", 4: ""}
 
 
+def page_text(spark, *htmls, url="http://a.example/"):
+    """Main texts of pages of one host, in order."""
+    rows = [(i, f"{url}{i}", html) for i, html in enumerate(htmls)]
+    got = pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_page_text_after_nested_equal_elements_is_kept(spark):
+    nested = "<div id=page><article><div><div><p>one</p></div></div><p>two</p></article></div>"
+    menu = "<div class=menu><div><div><a>x</a></div></div><a>y</a></div><p>text</p>"
+    assert page_text(spark, nested) == ["one\n\ntwo"]
+    assert page_text(spark, menu) == ["text"]
+
+
+
 def test_arc_versions_convert_to_warc(spark):
     def arc(version, records):
         head = f"{version} 0 Test\n{archives.ARC_FIELDS[version]}\n".encode()

@@ -28,6 +28,7 @@ TOKEN = re.compile(
     r"|<[!?][^>]*>"
     r"|(?P<text>(?:[^<]|<(?![a-z/!?]))+|<)", re.S | re.I)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+MAIN_MARK = re.compile(r"\b(?:id|role)\s*=\s*[\"']?main(?:[\"'\s]|$)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
           "s", "small", "span", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr"}
@@ -37,7 +38,10 @@ CHROME_MARK = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|login|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|notification|popup|promo\w*|related|respond|search|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# names of parts that often hold article elements of their own: comments and links to other pages
+FOREIGN_MARK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|respond)(?:$|[\s_-])", re.I)
 MAIN = {"article", "main"}
+WHOLE = {"html", "body", *MAIN}  # never frame, whatever their class says
 # elements that end without a closing tag and never lie directly in one of their own name
 UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 LONGEST_GROUP = 24  # tokens of a repeated group
@@ -58,7 +62,10 @@ def page_tokens(page: str) -> tuple[list[str], list[str]]:
             name = m["name"].lower()
             if not m["end"] and m["attributes"]:
                 marks = " ".join(x.strip("\"'") for x in MARKS.findall(m["attributes"]))
-                name += "!" * bool(CHROME_MARK.search(marks)) + "+" * (marks == "main")
+                if marks == "main" or MAIN_MARK.search(m["attributes"]):
+                    name += "+"
+                elif name not in WHOLE:
+                    name += "!" * (bool(CHROME_MARK.search(marks)) + bool(FOREIGN_MARK.search(marks)))
             tokens.append(("/" if m["end"] else "") + name)
             texts.append("")
     return tokens, texts
@@ -108,33 +115,54 @@ def align(wrapper: list[tuple[str, bool]], stream: list[str]) -> list[tuple[str,
     return merged
 
 
+def parents(tokens: list[str]) -> list[int]:
+    """The place of the element around each token, -1 for none."""
+    open_: list[int] = []
+    found = []
+    for i, token in enumerate(tokens):
+        name = token.strip("/!+")
+        if token[0] == "/":
+            for k in range(len(open_) - 1, -1, -1):
+                if tokens[open_[k]].rstrip("!+") == name:
+                    del open_[k:]
+                    break
+        found.append(open_[-1] if open_ else -1)
+        if token != TEXT and token[0] != "/" and name not in VOID:
+            open_.append(i)
+    return found
+
+
 def main_slots(tokens: list[str]) -> tuple[list[bool], bool]:
     """Which text slots of a stream are main text, by the elements around them.
 
     If any lies in an article or main element, only such slots count; the
-    second value says whether that is so.
+    second value says whether that is so.  A class name does not make frame
+    of an element around an article, except for comments and related pages
+    after the first one.
     """
-    open_: list[tuple[str, bool, bool]] = []  # name, inside chrome, inside main element
-    found = []
-    for token in tokens:
-        name = token.rstrip("!+")
-        chrome, main = open_[-1][1:] if open_ else (False, False)
-        if token == TEXT:
-            found.append((not chrome, main and not chrome))
+    around = parents(tokens)
+    is_main = [token[0] != "/" and (token.rstrip("!+") in MAIN or token.endswith("+")) for token in tokens]
+    holds_main = [False] * len(tokens)
+    for i in range(len(tokens)):
+        at = around[i] if is_main[i] else -1
+        while at >= 0 and not holds_main[at]:
+            holds_main[at] = True
+            at = around[at]
+    chrome, main = [False] * (len(tokens) + 1), [False] * (len(tokens) + 1)  # the last is what lies in no element
+    seen = False  # an article or main element without another in it
+    for i, token in enumerate(tokens):
+        chrome[i], main[i] = chrome[around[i]], main[around[i]]
+        if token == TEXT or token[0] == "/":
             continue
-        found.append((False, False))
-        if token[0] == "/":
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name[1:]:
-                    del open_[i:]
-                    break
-        elif name not in VOID:
-            in_main = main or name in MAIN or token.endswith("+")
-            # an article's own header holds its title
-            is_chrome = "!" in token or name in CHROME and not (name == "header" and main)
-            open_.append((name, chrome or is_chrome, in_main))
-    inside = any(main for _, main in found)
-    return [main if inside else free for free, main in found], inside
+        name = token.rstrip("!+")
+        by_class = "!" in token and (not holds_main[i] or "!!" in token and seen)
+        # an article's own header holds its title
+        chrome[i] |= by_class or name in CHROME and not (name == "header" and main[i])
+        main[i] |= is_main[i]
+        seen |= is_main[i] and not holds_main[i] and not chrome[i]
+    free = [token == TEXT and not chrome[i] for i, token in enumerate(tokens)]
+    inside = [found and main[i] for i, found in enumerate(free)]
+    return (inside, True) if any(inside) else (free, False)
 
 
 def judge_streams(streams: list[list[str]]) -> list[list[bool]]:

@@ -174,6 +174,17 @@ def test_page_text_after_nested_equal_elements_is_kept(spark):
     assert page_text(spark, menu) == ["text"]
 
 
+def test_class_names_do_not_drop_whole_pages_or_articles(spark):
+    assert page_text(
+        spark,
+        "<body class='has-sidebar'><p>one</p><div class='sidebar'>x</div></body>",
+        "<body><article class='post category-social'><p>two</p></article></body>",
+        "<body><main class='search-results'><p>three</p></main></body>",
+        "<body><div class='has-sidebar'><article><p>four</p></article><div class='sidebar'>x</div></div></body>",
+        "<body><div id='main' class='has-sidebar'><p>five</p></div></body>",
+        "<body><article><p>six</p></article><ol class='comments'><li><article>me too</article></li></ol></body>",
+    ) == ["one", "two", "three", "four", "five", "six"]
+
 
 def test_arc_versions_convert_to_warc(spark):
     def arc(version, records):

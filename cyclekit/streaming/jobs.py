@@ -61,8 +61,11 @@ def streaming_station_net_flow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def streaming_windowed_starts_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly London starts per station, each hour written once when it closes."""
+    """Hourly London starts per station, each hour written once when it closes.
+
+    All files present are one batch: their order says nothing about time, and
+    a batch of some of them could close hours that others still count in.
+    """
     target, checkpoint = _paths(spark, "streaming_windowed_starts_with_watermark", base_dir)
     return aggregates.windowed_starts_with_watermark(
-        spark, stream_path(base_dir, "london_journeys"), target, checkpoint,
-        max_files_per_trigger=FILES_PER_BATCH)
+        spark, stream_path(base_dir, "london_journeys"), target, checkpoint)

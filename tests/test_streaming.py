@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cyclekit.plans.cleaning import clean_london_journeys
 from cyclekit.sources.tables import read_table
-from cyclekit.streaming import aggregates, loads
+from cyclekit.streaming import aggregates, jobs, loads
 
 
 def _rows(df):
@@ -153,3 +153,14 @@ def test_watermark_emits_closed_hours_once_and_drops_late_rows(spark, folders):
         assert first.count() <= final.count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_watermark_backfill_counts_files_in_any_order(spark, folders, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    table = f"{folders['source']}/london_journeys.parquet"
+    os.makedirs(table)
+    for i, start in enumerate(("01/03/2017 08:10", "05/01/2017 08:10", "05/01/2017 08:50")):
+        _place(_journeys(spark, [(i, 7, start)]), f"{table}/part-{i}.parquet")
+        os.utime(f"{table}/part-{i}.parquet", (1_500_000_000 + i, 1_500_000_000 + i))
+    got = jobs.streaming_windowed_starts_with_watermark(spark, folders["source"]).collect()
+    assert [(r.window_start.month, r.window_start.day, r.n_starts) for r in got] == [(1, 5, 2)]

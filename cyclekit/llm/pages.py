@@ -1,11 +1,12 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-A page is read as a stream of tags and text slots, and neighbouring groups
-that repeat are folded into one.  The streams of a host are aligned one after
-another: where they differ, the wrapper gets an optional group.  The result
-is a regular expression without unions in which every text slot has one
-place, and each slot is judged once for all pages of the host: as main text,
-or as menu, notice, advert and the like.
+A page is read as blocks of text, each at a place: the elements around it.
+Elements of one name that follow each other share a place, so pages of a host
+align however often a part repeats or whether it is there at all.  The
+wrapper of a host holds the blocks whose text stays the same wherever their
+place occurs (menus, notices, adverts) and the places at which its pages mark
+their main text.  Every block is judged by the elements around it and by the
+wrapper.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
+from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT = "#"
@@ -42,9 +43,11 @@ CHROME_MARK = re.compile(
 FOREIGN_MARK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|respond)(?:$|[\s_-])", re.I)
 MAIN = {"article", "main"}
 WHOLE = {"html", "body", *MAIN}  # never frame, whatever their class says
-# elements that end without a closing tag and never lie directly in one of their own name
-UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-LONGEST_GROUP = 24  # tokens of a repeated group
+# elements that end where the next of their name begins, unless a list or table lies between
+UNCLOSED = {"li", "dt", "dd", "tr", "td", "th", "option"}
+LISTS = {"ul", "ol", "dl", "menu", "table", "select"}
+FEWEST_PAGES = 3  # different pages that show what is fixed on a host
+LEAST_SHARE = 0.01  # of a host's pages on which a part of its wrapper occurs; bounds the wrapper's size
 
 
 def page_tokens(page: str) -> tuple[list[str], list[str]]:
@@ -71,50 +74,6 @@ def page_tokens(page: str) -> tuple[list[str], list[str]]:
     return tokens, texts
 
 
-def balanced(group: list[str]) -> bool:
-    """Whether every element opened in the group closes in it, and none from outside does."""
-    open_ = []
-    for token in group:
-        name = token.strip("/!+")
-        if token == TEXT or name in VOID or name in UNCLOSED:
-            continue
-        if token[0] != "/":
-            open_.append(name)
-        elif not open_ or open_.pop() != name:
-            return False
-    return not open_
-
-
-def fold(tokens: list[str]) -> tuple[list[str], list[int]]:
-    """Fold neighbouring equal groups of whole elements into one; also the folded place of every token."""
-    out: list[str] = []
-    places: list[int] = []
-    for token in tokens:
-        out.append(token)
-        places.append(len(out) - 1)
-        for k in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
-            if out[-k - 1] == token and out[-k][0] != "/" and out[-k:] == out[-2 * k:-k] and balanced(out[-k:]):
-                del out[-k:]
-                i = len(places) - 1
-                while i >= 0 and places[i] >= len(out):
-                    places[i] -= k
-                    i -= 1
-                break
-    return out, places
-
-
-def align(wrapper: list[tuple[str, bool]], stream: list[str]) -> list[tuple[str, bool]]:
-    """Generalise a wrapper of (token, optional) so that it also matches ``stream``."""
-    merged = []
-    names = [token for token, _ in wrapper]
-    for kind, a, b, c, d in SequenceMatcher(None, names, stream, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += wrapper[a:b]
-        else:
-            merged += [(token, True) for token in names[a:b]] + [(token, True) for token in stream[c:d]]
-    return merged
-
-
 def parents(tokens: list[str]) -> list[int]:
     """The place of the element around each token, -1 for none."""
     open_: list[int] = []
@@ -126,21 +85,28 @@ def parents(tokens: list[str]) -> list[int]:
                 if tokens[open_[k]].rstrip("!+") == name:
                     del open_[k:]
                     break
+        elif token != TEXT and (name in UNCLOSED or name not in INLINE):
+            ended = name if name in UNCLOSED else "p"
+            for k in range(len(open_) - 1, -1, -1):
+                other = tokens[open_[k]].rstrip("!+")
+                if other == ended:
+                    del open_[k:]
+                if other == ended or other in LISTS or ended == "p" and other not in INLINE:
+                    break
         found.append(open_[-1] if open_ else -1)
         if token != TEXT and token[0] != "/" and name not in VOID:
             open_.append(i)
     return found
 
 
-def main_slots(tokens: list[str]) -> tuple[list[bool], bool]:
-    """Which text slots of a stream are main text, by the elements around them.
+def main_slots(tokens: list[str], around: list[int]) -> tuple[list[bool], bool]:
+    """Which text slots of a page are main text, by the elements ``around`` them.
 
     If any lies in an article or main element, only such slots count; the
     second value says whether that is so.  A class name does not make frame
     of an element around an article, except for comments and related pages
     after the first one.
     """
-    around = parents(tokens)
     is_main = [token[0] != "/" and (token.rstrip("!+") in MAIN or token.endswith("+")) for token in tokens]
     holds_main = [False] * len(tokens)
     for i in range(len(tokens)):
@@ -165,61 +131,121 @@ def main_slots(tokens: list[str]) -> tuple[list[bool], bool]:
     return (inside, True) if any(inside) else (free, False)
 
 
-def judge_streams(streams: list[list[str]]) -> list[list[bool]]:
-    """Align a host's streams into one wrapper and judge each stream's slots.
+def main_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
+    """(place, text) of the blocks that are main text by their elements, and whether the page marks it as such.
 
-    The most common stream comes first.  A page that marks its main text with
-    an element of its own is judged by that; the slots of any other page are
-    judged by their place in the wrapper, so it profits from the host's pages
-    that do.
+    Article and main elements are left out of places, so pages with and without them align.
     """
-    wrapper: list[tuple[str, bool]] = []
-    for stream in streams:
-        wrapper = align(wrapper, stream) if wrapper else [(token, False) for token in stream]
-    names = [token for token, _ in wrapper]
-    by_wrapper, marked = main_slots(names)
-    judged = []
-    for stream in streams:
-        slots, own = main_slots(stream)
-        if marked and not own:
-            matches = SequenceMatcher(None, names, stream, autojunk=False).get_matching_blocks()
-            placed = [by_wrapper[m.a + i] and slots[m.b + i] for m in matches for i in range(m.size)]
-            if any(placed):
-                slots = [False] * len(stream)
-                for m in matches:
-                    slots[m.b:m.b + m.size] = placed[:m.size]
-                    del placed[:m.size]
-        judged.append(slots)
-    return judged
-
-
-def main_text(page: str, slots: list[bool]) -> str:
-    """The text of the chosen slots: blocks in page order, parted by an empty line."""
     tokens, texts = page_tokens(page)
-    blocks, block = [], []
-    for token, text, place in zip(tokens, texts, fold(tokens)[1], strict=True):
+    around = parents(tokens)
+    slots, marked = main_slots(tokens, around)
+    places: list[str] = []
+    blocks: list[tuple[str, str]] = []
+    block: list[str] = []
+    place = ""
+
+    def end() -> None:
+        text = " ".join(html.unescape("".join(block)).split())
+        if text:
+            blocks.append((place, text))
+        block.clear()
+
+    for i, (token, text) in enumerate(zip(tokens, texts, strict=True)):
+        outer = places[around[i]] if around[i] >= 0 else ""
+        name = token.lstrip("/").rstrip("!+")
+        places.append(outer if name in INLINE or name in MAIN or token == TEXT else f"{outer} {name}")
         if token == TEXT:
-            if slots[place]:
+            if slots[i]:
+                place = place if block else outer
                 block.append(text)
-        elif token.lstrip("/").rstrip("!+") not in INLINE:
-            blocks.append("".join(block))
-            block = []
-        elif token in ("br", "td", "th", "/td", "/th"):
+        elif name not in INLINE:
+            end()
+        elif block and name in ("br", "td", "th"):
             block.append(" ")
-    blocks.append("".join(block))
-    return "\n\n".join(x for x in (" ".join(html.unescape(b).split()) for b in blocks) if x)
+    end()
+    return blocks, marked
+
+
+def text_key(*parts: str) -> int:
+    """A 64-bit key of the texts, equal in every process."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
 
+def likeness(text: str) -> int:
+    """The least hash of the text's word pairs: mostly equal for texts that differ in a few words."""
+    words = text.encode("utf-8", "replace").split()
+    return min(map(crc32, map(b" ".join, zip(words, words[1:], strict=False))), default=crc32(b"".join(words)))
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def judge_blocks(blocks: list[tuple[str, str]], marked: bool, wrapper: list[dict]) -> list[str]:
+    """The texts of the blocks that are main text by their host's wrapper too.
+
+    Fixed blocks go if the page has text of its own besides.  A changed copy
+    of fixed text is not that: such pages are copies of each other, and what
+    they share is their text.  Where the page marks its main text, its own
+    text must also outweigh the fixed blocks.
+    """
+    size = lambda chosen: sum(len(text) for _, text in chosen)
+    main = {part["place"] for part in wrapper if part["text"] is None}
+    if main and not marked:
+        placed = [block for block in blocks if text_key(block[0]) in main]
+        if 2 * size(placed) > size(blocks):
+            blocks = placed
+    fixed = {(part["place"], part["text"]): part["likeness"] for part in wrapper if part["text"] is not None}
+    if fixed:
+        own = [block for block in blocks if (text_key(block[0]), text_key(block[1])) not in fixed]
+        known = set(fixed.values())
+        new = size(block for block in own if likeness(block[1]) not in known)
+        if new > (size(blocks) - size(own) if marked else 0):
+            blocks = own
+    return [text for _, text in blocks]
+
+
+PARTS = "array<struct<place: long, text: long, likeness: long, main: int>>"
+PART_TYPE = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64()), ("likeness", pa.int64()), ("main", pa.int32())]))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page: a key of its text, and its different places (without text) and blocks."""
     for batch in batches:
-        streams = [" ".join(fold(page_tokens(page.as_py() or "")[0])[0]) for page in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(streams, pa.string())], names=[*batch.schema.names, "stream"])
+        keys, parts = [], []
+        for page in batch.column("html"):
+            blocks, marked = main_blocks(page.as_py() or "")
+            found = {}
+            for place, text in blocks:
+                at = text_key(place)
+                found[at, None] = None
+                found[at, text_key(text)] = likeness(text)
+            keys.append(text_key(*(text for _, text in blocks)))
+            parts.append([{"place": at, "text": text, "likeness": like, "main": int(marked)} for (at, text), like in found.items()])
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(keys, pa.int64()), pa.array(parts, PART_TYPE)],
+                                         names=["host", "page", "parts"])
+
+
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, wrapper) for pages (host, html); hosts without a fixed block or marked place are left out.
+
+    Pages of equal text count once.  Blocks are counted by host, place and
+    text, so no task holds all pages of a host.
+    """
+    counts = (pages.select("host", "html").mapInArrow(_parts, f"host string, page long, parts {PARTS}")
+              .groupBy("host", "page").agg(F.first("parts").alias("parts"))
+              .select("host", F.inline("parts"))
+              .groupBy("host", "place", "text")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("main").alias("n_main"), F.min("likeness").alias("likeness"))
+              .where(F.col("n") >= FEWEST_PAGES))
+    at_place = F.max(F.when(F.col("text").isNull(), F.col("n"))).over(Window.partitionBy("host", "place"))
+    is_part = F.when(F.col("text").isNull(), F.col("n_main") >= FEWEST_PAGES).otherwise(2 * F.col("n") > F.col("n_place"))
+    return (counts.withColumn("n_place", at_place).where(is_part)
+            .join(pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")), "host")
+            .where(F.col("n") >= LEAST_SHARE * F.col("n_pages"))
+            .groupBy("host").agg(F.collect_list(F.struct("place", "text", "likeness")).alias("wrapper")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py() or "", slots.as_py())
-                 for page, slots in zip(batch.column("html"), batch.column("slots"), strict=True)]
+        texts = ["\n\n".join(judge_blocks(*main_blocks(page.as_py() or ""), wrapper.as_py() or []))
+                 for page, wrapper in zip(batch.column("html"), batch.column("wrapper"), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          names=["page_id", "url", "text"])
 
@@ -229,20 +255,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Pages without a host are one group.
     """
-    kinds = dict(pages.dtypes)
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    read = (pages.select("page_id", "url", "html", host.alias("host"))
-            .mapInArrow(_streams, f"page_id {kinds['page_id']}, url string, html string, host string, stream string"))
-
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["count", "stream"], ascending=[False, True])
-        return pd.DataFrame({"host": rows["host"], "stream": rows["stream"],
-                             "slots": judge_streams([s.split() for s in rows["stream"]])})
-
-    wrappers = (read.groupBy("host", "stream").count().groupBy("host")
-                .applyInPandas(judge, "host string, stream string, slots array<boolean>"))
-    return (read.join(wrappers, ["host", "stream"]).select("page_id", "url", "html", "slots")
-            .mapInArrow(_extract, f"page_id {kinds['page_id']}, url string, text string"))
+    hosted = pages.select("page_id", "url", "html", host.alias("host"))
+    return (hosted.join(host_wrappers(hosted), "host", "left").select("page_id", "url", "html", "wrapper")
+            .mapInArrow(_extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"))
 
 
 def page_texts(spark, base_dir: str) -> DataFrame:

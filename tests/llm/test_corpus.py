@@ -186,6 +186,20 @@ def test_class_names_do_not_drop_whole_pages_or_articles(spark):
     ) == ["one", "two", "three", "four", "five", "six"]
 
 
+def test_parts_that_repeat_on_a_host_are_no_main_text(spark):
+    # page texts made up for the test
+    stories = ["Rain fell on the old bridge", "Nobody saw the second train", "Prices of tin went up", "A fox crossed our garden"]
+    plain = [f"<div><ul><li>Home<li>News</ul></div><div>We use your data</div><div><p>{s}</div>" for s in stories]
+    assert page_text(spark, *plain) == stories
+    articles = [f"<article><p>{s}</p><p>Read on</p></article>" for s in stories]
+    assert page_text(spark, *articles) == stories
+    # changed copies of one page keep the text they share
+    copies = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
+    edited = ["".join(f"<p>{c}{' end' * (i == k)}</p>" for k, c in enumerate(copies)) for i in range(4)]
+    assert [t.count("\n\n") for t in page_text(spark, *edited)] == [2] * 4
+
+
+
 def test_arc_versions_convert_to_warc(spark):
     def arc(version, records):
         head = f"{version} 0 Test\n{archives.ARC_FIELDS[version]}\n".encode()

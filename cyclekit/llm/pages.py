@@ -48,6 +48,7 @@ UNCLOSED = {"li", "dt", "dd", "tr", "td", "th", "option"}
 LISTS = {"ul", "ol", "dl", "menu", "table", "select"}
 FEWEST_PAGES = 3  # different pages that show what is fixed on a host
 LEAST_SHARE = 0.01  # of a host's pages on which a part of its wrapper occurs; bounds the wrapper's size
+SLICES = 8  # parts in which a host's pages meet its wrapper, so that a large host is no single task
 
 
 def page_tokens(page: str) -> tuple[list[str], list[str]]:
@@ -256,8 +257,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Pages without a host are one group.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    return (hosted.join(host_wrappers(hosted), "host", "left").select("page_id", "url", "html", "wrapper")
+    page_slice = F.pmod(F.xxhash64("page_id", "url"), F.lit(SLICES)).cast("int")
+    hosted = pages.select("page_id", "url", "html", host.alias("host"), page_slice.alias("slice"))
+    wrappers = host_wrappers(hosted).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return (hosted.join(wrappers, ["host", "slice"], "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(_extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"))
 
 

@@ -200,6 +200,26 @@ def test_parts_that_repeat_on_a_host_are_no_main_text(spark):
 
 
 
+def test_pages_of_one_host_are_judged_in_several_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rng = random.Random(5)
+    # different markup on every page, made up for the test
+    rows = [(i, f"http://a.example/{i}", "<div>fixed</div>" + "".join(f"<{t}>{i}{t}</{t}>" for t in rng.choices(["h1", "h2", "p", "pre"], k=9)))
+            for i in range(60)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = (pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+               .select("text", F.spark_partition_id().alias("task")).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in got}) > 1
+    assert len(got) == 60 and all(r.text.count("\n\n") == 8 and "fixed" not in r.text for r in got)
+
+
+
 def test_arc_versions_convert_to_warc(spark):
     def arc(version, records):
         head = f"{version} 0 Test\n{archives.ARC_FIELDS[version]}\n".encode()

@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclekit.session import new_output_path
@@ -151,16 +151,17 @@ def _warc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
 
-def write_warc(captures: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 20_000) -> None:
+def write_warc(captures: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 20_000,
+               first_by: Column | None = None) -> None:
     """Write captures as gzipped WARC files under ``path``, one record each.
 
     Captures of equal payload with at least ``min_revisit_bytes`` bytes are
-    stored once: the earliest (by date, then archive and offset) is whole, the
-    others are revisits with the HTTP header alone.  ``WARC-Payload-Length``
+    stored once: the first (by ``first_by`` if given, then date, archive and
+    offset) is whole, the others are revisits with the HTTP header alone.  ``WARC-Payload-Length``
     is an extension field holding the size of the full payload.
     """
     digested = captures.mapInArrow(_with_digests, f"{_CAPTURE}, digest string, payload_bytes long, record_id string")
-    order = F.struct("date", "archive", "offset", "record_id")
+    order = F.struct((F.lit(0) if first_by is None else first_by).alias("rank"), "date", "archive", "offset", "record_id")
     # one row per payload that occurs more than once
     firsts = (digested.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
               .agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -217,8 +218,11 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, _RECORD)
 
 
-def convert_archives(arcs: DataFrame, min_revisit_bytes: int = 0) -> str:
-    """Convert ARC files, given as (path, content), to WARC files; returns their folder."""
+def convert_archives(arcs: DataFrame, min_revisit_bytes: int = 0, first_by: Column | None = None) -> str:
+    """Convert ARC files, given as (path, content), to WARC files; returns their folder.
+
+    ``first_by``, over the columns of :func:`read_captures`, says which of equal payloads is stored whole.
+    """
     path = new_output_path(arcs.sparkSession, "warc")
-    write_warc(read_captures(arcs), path, min_revisit_bytes)
+    write_warc(read_captures(arcs), path, min_revisit_bytes, first_by=first_by)
     return path

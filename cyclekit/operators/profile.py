@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cyclekit.functions.missing import is_missing
+from cyclekit.operators.numbering import numbered_rows
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -49,9 +50,14 @@ def row_count(df: DataFrame, label: str | None = None) -> DataFrame:
     return out
 
 
+def null_count_row(df: DataFrame) -> Column:
+    """The row of :func:`null_counts` as an aggregate."""
+    return F.struct(*[F.count_if(col(c).isNull()).alias(c) for c in df.columns])
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row, one bigint column per input column: the number of nulls."""
-    return df.agg(*[F.count(F.when(col(c).isNull(), 1)).alias(c) for c in df.columns])
+    return df.agg(null_count_row(df).alias("row")).select("row.*")
 
 
 def missing_counts(df: DataFrame, nan_text: bool = True) -> DataFrame:
@@ -79,6 +85,28 @@ def missing_counts_long(df: DataFrame, nan_text: bool, stage: str | None = None)
     return out
 
 
+def describe_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """The rows of :func:`describe_columns` as an aggregate: an array of one struct per column."""
+    rows, null_d, null_s = [], F.lit(None).cast("double"), F.lit(None).cast("string")
+    for c in columns or df.columns:
+        is_text = isinstance(_type(df, c), T.StringType)
+        if not is_text and not isinstance(_type(df, c), _NUMERIC):
+            continue
+        value = col(c)
+        num = text_as_double(value) if is_text else value.cast("double")
+        rows.append(F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(value).alias("n"),
+            F.avg(num).alias("mean"),
+            F.stddev_samp(num).alias("stddev"),
+            (null_d if is_text else F.min(num)).alias("min_num"),
+            (null_d if is_text else F.max(num)).alias("max_num"),
+            (F.min(value) if is_text else null_s).alias("min_text"),
+            (F.max(value) if is_text else null_s).alias("max_text"),
+        ))
+    return F.array(*rows)
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summary statistics with one typed row per numeric or string column.
 
@@ -89,32 +117,15 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Date, time and boolean columns are left out.  One aggregation covers all
     columns.
     """
-    names = [c for c in (columns or df.columns)
-             if isinstance(_type(df, c), _NUMERIC + (T.StringType,))]
-    aggs, rows = [], []
-    for i, c in enumerate(names):
-        value = col(c)
-        is_text = isinstance(_type(df, c), T.StringType)
-        num = text_as_double(value) if is_text else value.cast("double")
-        aggs += [
-            F.count(value).alias(f"n{i}"),
-            F.avg(num).alias(f"a{i}"),
-            F.stddev_samp(num).alias(f"s{i}"),
-            (F.min(value) if is_text else F.min(num)).alias(f"lo{i}"),
-            (F.max(value) if is_text else F.max(num)).alias(f"hi{i}"),
-        ]
-        null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"a{i}").alias("mean"),
-            F.col(f"s{i}").alias("stddev"),
-            (null_d if is_text else F.col(f"lo{i}")).alias("min_num"),
-            (null_d if is_text else F.col(f"hi{i}")).alias("max_num"),
-            (F.col(f"lo{i}") if is_text else null_s).alias("min_text"),
-            (F.col(f"hi{i}") if is_text else null_s).alias("max_text"),
-        ))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return df.agg(describe_rows(df, columns).alias("rows")).select(F.inline("rows"))
+
+
+def range_rows(columns: Sequence[str], with_count: bool = True) -> Column:
+    """The rows of :func:`value_range` as an aggregate: an array of one struct per column."""
+    return F.array(*[
+        F.struct(F.lit(c).alias("column_name"), *([F.count(col(c)).alias("n")] if with_count else []),
+                 F.min(col(c)).alias("min_value"), F.max(col(c)).alias("max_value"))
+        for c in columns])
 
 
 def value_range(df: DataFrame, columns: Sequence[str], with_count: bool = True) -> DataFrame:
@@ -123,15 +134,17 @@ def value_range(df: DataFrame, columns: Sequence[str], with_count: bool = True)
     Dates and times compare in time order, strings in binary text order.
     All listed columns must share one type.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(col(c)).alias(f"n{i}"), F.min(col(c)).alias(f"lo{i}"),
-                 F.max(col(c)).alias(f"hi{i}")]
-    fields = lambda i, c: [F.lit(c).alias("column_name")] + (
-        [F.col(f"n{i}").alias("n")] if with_count else []) + [
-        F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")]
-    rows = F.array(*[F.struct(*fields(i, c)) for i, c in enumerate(columns)])
-    return df.agg(*aggs).select(F.inline(rows))
+    return df.agg(range_rows(columns, with_count).alias("rows")).select(F.inline("rows"))
+
+
+def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct value of every column as text, with its rows: (column_name, value, n).
+
+    One scan and one shuffle serve all columns; a hot value is counted on the
+    map side first.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -168,16 +181,19 @@ def value_counts(df: DataFrame, name: str, count_name: str = "n") -> DataFrame:
     return df.groupBy(col(name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def top_values(df: DataFrame, name: str, k: int = 20, count_name: str = "n") -> DataFrame:
-    """The ``k`` most frequent values of ``name`` with rank 1..k.
+def top_values(df: DataFrame, name: str, k: int | None = 20, count_name: str = "n") -> DataFrame:
+    """The ``k`` most frequent values of ``name``, or all of them without ``k``, with their rank from 1.
 
     Ties go to the smaller value in binary order, null last.  The grouped
     counts are combined on the map side; only the top ``k`` rows reach the
-    final sort (TakeOrderedAndProject), so no step holds all groups at once.
+    final sort (TakeOrderedAndProject), and without ``k`` every task ranks a
+    range of the counts, so no step holds all groups at once.
     """
     counts = value_counts(df, name, count_name)
-    return rank_rows(counts, [col(count_name).desc(), col(name).asc_nulls_last()], k,
-                     [name, count_name])
+    order = [col(count_name).desc(), col(name).asc_nulls_last()]
+    if k is None:
+        return numbered_rows(counts, "value_counts", *order).select((F.col("row") + 1).cast("int").alias("rank"), col(name), col(count_name))
+    return rank_rows(counts, order, k, [name, count_name])
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str],

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from cyclekit.operators.profile import col, distinct_counts
 from cyclekit.plans import cleaning
-from cyclekit.sources.delimited import read_delimited
-from cyclekit.sources.schemas import RAW_SCHEMAS
+from cyclekit.sources.delimited import has_line_breaks_in_fields, read_delimited
+from cyclekit.sources.schemas import NAMED_TABLES, RAW_SCHEMAS
 from cyclekit.sources.sinks import write_new_table
 
 CLEANERS = {
@@ -24,8 +24,6 @@ CLEANERS = {
     "london_journeys": cleaning.clean_london_journeys,
     "washington_trips": cleaning.clean_washington_trips,
 }
-# These keep the names of their files, so they may bring further columns; the others are renamed by position.
-NAMED_TABLES = ("calendar_days", "london_holidays", "washington_holidays")
 TRIP_TABLES = ("london_journeys", "washington_trips")
 
 
@@ -40,7 +38,8 @@ def read_raw_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     Calendar and holiday files may have further columns, kept as text.  For
     the other tables a different number of columns is an error.
     """
-    found, declared = read_delimited(spark, path, sep=separator(name)).columns, RAW_SCHEMAS[name]
+    multi_line = has_line_breaks_in_fields(spark, path)
+    found, declared = read_delimited(spark, path, sep=separator(name), multi_line=multi_line).columns, RAW_SCHEMAS[name]
     if name in NAMED_TABLES:
         if missing := set(declared.fieldNames()) - set(found):
             raise ValueError(f"{name} lacks the columns {sorted(missing)}")
@@ -50,7 +49,7 @@ def read_raw_files(spark: SparkSession, path: str, name: str) -> DataFrame:
         if len(found) != len(declared):
             raise ValueError(f"{name} must have {len(declared)} columns, but has {found}")
         fields = [T.StructField(c, f.dataType) for c, f in zip(found, declared, strict=True)]
-    return read_delimited(spark, path, T.StructType(fields), sep=separator(name))
+    return read_delimited(spark, path, T.StructType(fields), sep=separator(name), multi_line=multi_line)
 
 
 def _null_rows(df: DataFrame, names: Sequence[str], stage: str) -> DataFrame:

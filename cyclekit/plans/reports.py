@@ -10,19 +10,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclekit.operators.profile import (
+    column_values,
     describe_columns,
+    describe_rows,
     distinct_counts,
     key_profile,
     missing_counts,
+    null_count_row,
     null_counts,
     preview,
+    range_rows,
+    rank_rows,
     row_count,
     schema_report,
-    top_values,
     value_counts,
     value_range,
 )
@@ -116,46 +121,69 @@ def dimension_exploration_report(spark: SparkSession, base_dir: str) -> DataFram
     return write_new_table(spark, report, "dimension_exploration_report")
 
 
+def _figures(df: DataFrame, name: str, reports: dict[tuple[str, str], Column]) -> DataFrame:
+    """Report rows from aggregates over ``df``, each one struct or an array of them, all in one pass."""
+    keys = list(reports)
+    totals = df.agg(*[reports[key].alias(f"r{i}") for i, key in enumerate(keys)])
+    as_json = lambda row: F.to_json(row, {"ignoreNullFields": "false"})
+    rows = [F.transform(f"r{i}", as_json) if isinstance(totals.schema[f"r{i}"].dataType, T.ArrayType) else F.array(as_json(F.col(f"r{i}")))
+            for i in range(len(keys))]
+    found = F.array(*[F.struct(F.lit(stage).alias("stage"), F.lit(report).alias("report"), row.alias("rows"))
+                      for (stage, report), row in zip(keys, rows, strict=True)])
+    return (totals.select(F.inline(found)).select(F.lit(name).alias("dataset"), "stage", "report", F.explode("rows").alias("row")))
+
+
+def _value_reports(values: DataFrame, tops: dict[str, str], distinct: list[str]) -> list[tuple[str, DataFrame]]:
+    """Rankings and distinct counts from the counted values of :func:`column_values`."""
+    ranked = []
+    for report, name in tops.items():
+        own = values.where(F.col("column_name") == name).select(F.col("value").alias(name), "n")
+        ranked.append((report, rank_rows(own, [F.desc("n"), F.asc_nulls_last(name)], 20, [name, "n"])))
+    counted = values.agg(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.count_if((F.col("column_name") == c) & F.col("value").isNotNull()).alias("n_distinct"))
+        for c in distinct]).alias("rows"))
+    return [*ranked, ("distinct_counts", counted.select(F.inline("rows")))]
+
+
 def trips_exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of both trip tables: counts, summaries, nulls, spans, distinct values, top stations.
 
-    Nothing is cached: each report reads only the columns it needs from the
-    parquet files, and only the reports over parsed dates parse them.  The
-    reports run as independent branches of one job; the report table is
-    written and returned.
+    A stage's counts, summaries and spans are taken in one pass.  Another pass
+    counts the values of the columns; these counts are written, as rankings and
+    distinct counts all start from them.  Previews read a few rows.  The report
+    table is written and returned.
     """
-    w_raw = read_table(spark, base_dir, "washington_trips")
-    w = clean_washington_trips(w_raw)
+    w = clean_washington_trips(read_table(spark, base_dir, "washington_trips"))
     w_renamed = w.drop("TripID")
     l_raw = read_table(spark, base_dir, "london_journeys")
-    l_renamed = rename_london_journeys(l_raw)
-    lj = clean_london_journeys(l_raw)
-    sch = lambda df: schema_report(spark, df)
-    report = _collect([
+    l_renamed, lj = rename_london_journeys(l_raw), clean_london_journeys(l_raw)
+    w_values = write_new_table(spark, column_values(
+        w, ["StartStationNumber", "StartStation", "EndStationNumber", "EndStation", "Membertype"]), "washington_trip_values")
+    l_values = write_new_table(spark, column_values(
+        lj, ["BikeId", "EndStationId", "EndStationName", "StartStationId", "StartStationName"]), "london_journey_values")
+    tops = lambda side: {"top_start_stations": f"StartStation{side}", "top_end_stations": f"EndStation{side}"}
+    n_rows = F.struct(F.count(F.lit(1)).alias("n_rows"))
+    spans = range_rows(["StartDate", "EndDate"], with_count=False)
+    figures = [
+        _figures(w, "washington_trips", {
+            ("renamed", "describe"): describe_rows(w_renamed), ("renamed", "row_count"): n_rows,
+            ("clean", "describe"): describe_rows(w), ("clean", "null_counts"): null_count_row(w),
+            ("clean", "time_span"): spans}),
+        _figures(l_renamed, "london_journeys", {("renamed", "describe"): describe_rows(l_renamed), ("renamed", "row_count"): n_rows}),
+        _figures(lj, "london_journeys", {("clean", "null_counts"): null_count_row(lj), ("clean", "time_span"): spans}),
+    ]
+    members = w_values.where("column_name = 'Membertype'").select(F.col("value").alias("Membertype"), "n")
+    others = _collect([
         ("washington_trips", "renamed", "preview", preview(w_renamed)),
-        ("washington_trips", "renamed", "describe", describe_columns(w_renamed)),
-        ("washington_trips", "renamed", "row_count", row_count(w_renamed)),
-        ("washington_trips", "renamed", "schema", sch(w_renamed)),
+        ("washington_trips", "renamed", "schema", schema_report(spark, w_renamed)),
         ("washington_trips", "clean", "preview", preview(w, 20)),
-        ("washington_trips", "clean", "describe", describe_columns(w)),
-        ("washington_trips", "clean", "top_start_stations", top_values(w, "StartStation")),
-        ("washington_trips", "clean", "top_end_stations", top_values(w, "EndStation")),
-        ("washington_trips", "clean", "null_counts", null_counts(w)),
-        ("washington_trips", "clean", "time_span", value_range(w, ["StartDate", "EndDate"], with_count=False)),
-        ("washington_trips", "clean", "distinct_counts",
-         distinct_counts(w, ["StartStationNumber", "StartStation", "EndStationNumber", "EndStation"])),
-        ("washington_trips", "clean", "member_type_counts", value_counts(w, "Membertype")),
+        *[("washington_trips", "clean", *part) for part in
+          _value_reports(w_values, tops(""), ["StartStationNumber", "StartStation", "EndStationNumber", "EndStation"])],
+        ("washington_trips", "clean", "member_type_counts", members),
         ("london_journeys", "renamed", "preview", preview(l_renamed)),
-        ("london_journeys", "renamed", "describe", describe_columns(l_renamed)),
-        ("london_journeys", "renamed", "row_count", row_count(l_renamed)),
-        ("london_journeys", "renamed", "schema", sch(l_renamed)),
-        ("london_journeys", "clean", "schema", sch(lj)),
-        ("london_journeys", "clean", "top_start_stations", top_values(lj, "StartStationName")),
-        ("london_journeys", "clean", "top_end_stations", top_values(lj, "EndStationName")),
-        ("london_journeys", "clean", "null_counts", null_counts(lj)),
-        ("london_journeys", "clean", "time_span", value_range(lj, ["StartDate", "EndDate"], with_count=False)),
-        ("london_journeys", "clean", "distinct_counts",
-         distinct_counts(lj, ["BikeId", "EndStationId", "EndStationName", "StartStationId",
-                              "StartStationName"])),
+        ("london_journeys", "renamed", "schema", schema_report(spark, l_renamed)),
+        ("london_journeys", "clean", "schema", schema_report(spark, lj)),
+        *[("london_journeys", "clean", *part) for part in
+          _value_reports(l_values, tops("Name"), ["BikeId", "EndStationId", "EndStationName", "StartStationId", "StartStationName"])],
     ])
-    return write_new_table(spark, report, "trips_exploration_report")
+    return write_new_table(spark, reduce(DataFrame.unionByName, [*figures, others]), "trips_exploration_report")

@@ -9,11 +9,21 @@ read instead of turning into nulls, so no value is lost silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str, pattern: str | None = None) -> bool:
+    """Whether a quoted field may go on in the next line: then some line has an odd number of quotes."""
+    lines = spark.read.option("pathGlobFilter", pattern or "*").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return bool(lines.where(quotes % 2 == 1).limit(1).count())
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType | None, sep: str, check_header: bool,
-          multi_line: bool, pattern: str | None = None) -> DataFrame:
+          multi_line: bool | None, pattern: str | None = None) -> DataFrame:
+    if multi_line is None:
+        multi_line = has_line_breaks_in_fields(spark, path, pattern)
     reader = (spark.read
               .option("sep", sep)
               .option("header", True)
@@ -35,23 +45,25 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None, sep: str,
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ";",
-                   check_header: bool = True, multi_line: bool = True) -> DataFrame:
+                   check_header: bool = True, multi_line: bool | None = None) -> DataFrame:
     """Read one delimited file (or several) with a header row into ``schema``.
 
     Without a schema every column is kept, as text, under its name in the header.
-    ``multi_line`` allows quoted fields with line breaks; it makes each file
-    a single task, so turn it off for very large files known to have none.
+    A file is read by many tasks unless a quoted field holds a line break, which
+    makes each file a single task.  A scan of the text finds out; ``multi_line``
+    says so beforehand and spares it.
     """
     return _read(spark, path, schema, sep, check_header, multi_line)
 
 
 def read_delimited_files(spark: SparkSession, folder: str, schema: T.StructType | None = None, sep: str = ",",
                          pattern: str | None = None, check_header: bool = True,
-                         multi_line: bool = True) -> DataFrame:
+                         multi_line: bool | None = None) -> DataFrame:
     """Read every delimited file in ``folder`` (or those matching ``pattern``) as one table.
 
     Each file's header row is skipped and, with ``check_header``, compared to
     the schema: a file whose columns come in another order fails the read
     rather than producing misaligned rows.  Repeated rows are kept.
+    ``multi_line`` is as in :func:`read_delimited`.
     """
     return _read(spark, folder, schema, sep, check_header, multi_line, pattern)

@@ -45,6 +45,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# These keep the column names they come with, so they may bring further columns; the others are renamed by position.
+NAMED_TABLES = ("calendar_days", "london_holidays", "washington_holidays")
 
 # Standard column names, applied by position to the raw tables.
 LONDON_STATION_COLUMNS = [

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from cyclekit.sources.schemas import RAW_SCHEMAS
+from cyclekit.sources.schemas import NAMED_TABLES, RAW_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -15,13 +16,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``base_dir`` with its declared schema.
 
     A table with missing, additional or reordered columns is an error, and so
-    are values that do not match the declared types.
+    are values that do not match the declared types.  Only the calendar and
+    holiday tables may have further columns, in any order; they are kept.
     """
-    path = table_path(base_dir, name)
-    found, declared = spark.read.parquet(path).columns, RAW_SCHEMAS[name].fieldNames()
-    if found != declared:
-        raise ValueError(f"{name} must have the columns {declared}, but has {found}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    path, declared = table_path(base_dir, name), RAW_SCHEMAS[name]
+    found = spark.read.parquet(path).schema
+    if name in NAMED_TABLES and set(declared.fieldNames()) <= set(found.fieldNames()):
+        types = {field.name: field for field in declared}
+        return spark.read.schema(T.StructType([types.get(field.name, field) for field in found])).parquet(path)
+    if found.fieldNames() != declared.fieldNames():
+        raise ValueError(f"{name} must have the columns {declared.fieldNames()}, but has {found.fieldNames()}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def stream_path(base_dir: str, name: str) -> str:

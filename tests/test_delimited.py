@@ -59,3 +59,20 @@ def test_malformed_value_fails_instead_of_vanishing(spark):
     _write(folder, "a.csv", "station_id,station_name,latitude\nx1,a,1.0\n")
     with pytest.raises(Exception):
         read_delimited_files(spark, folder, SCHEMA, sep=",").collect()
+
+
+def test_a_large_file_is_read_in_several_tasks(spark):
+    # station rows made up for the test
+    rows = [f'{i},"a, ""{i}""",{i}.5' for i in range(5000)]
+    folder, broken = (tempfile.mkdtemp(prefix="cyclekit-csv-") for _ in range(2))
+    _write(folder, "a.csv", "station_id,station_name,latitude\n" + "\n".join(rows))
+    _write(broken, "a.csv", "station_id,station_name,latitude\n" + "\n".join([*rows, '7,"two\nlines",1']))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, single = (read_delimited_files(spark, path, SCHEMA) for path in (folder, broken))
+        assert whole.rdd.getNumPartitions() > 3 and single.rdd.getNumPartitions() == 1
+        assert Counter(map(tuple, whole.collect())) == Counter((i, f'a, "{i}"', i + 0.5) for i in range(5000))
+        assert single.count() == 5001 and single.where("station_name = 'two\nlines'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

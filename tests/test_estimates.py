@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cyclekit.operators import profile
 from cyclekit.plans import cleaning, learning, reports, stations, trips
 from cyclekit.sources.tables import read_table
 
@@ -126,6 +129,26 @@ def test_exploration_reports_cover_each_dataset(spark, small):
         ("london_journeys", "row_count")]
 
 
+def test_trip_reports_share_their_scans(spark, small, monkeypatch):
+    written = []
+    write = reports.write_new_table
+    monkeypatch.setattr(reports, "write_new_table", lambda session, df, name: written.append(df) or write(session, df, name))
+    found = reports.trips_exploration_report(spark, small)
+    scans = [line for df in written for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+             if re.search("Relation.*(start_station|StartStation)", line)]
+    assert len(scans) == 8  # per table: values, previews, and one pass for each stage's figures
+    rows = {}
+    for r in found.collect():
+        rows.setdefault((r.dataset, r.stage, r.report), []).append(json.loads(r.row))
+    london = cleaning.clean_london_journeys(read_table(spark, small, "london_journeys"))
+    as_json = lambda df: [json.loads(x) for x in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toPandas().iloc[:, 0]]
+    for report, df in (("null_counts", profile.null_counts(london)), ("top_end_stations", profile.top_values(london, "EndStationName")),
+                       ("time_span", profile.value_range(london, ["StartDate", "EndDate"], with_count=False)),
+                       ("distinct_counts", profile.distinct_counts(london, ["BikeId", "EndStationId", "EndStationName", "StartStationId",
+                                                                            "StartStationName"]))):
+        assert sorted(map(str, rows["london_journeys", "clean", report])) == sorted(map(str, as_json(df)))
+
+
 def test_washington_pagerank_solves_its_equations(spark, sf001):
     from cyclekit.plans import networks
     scores = {r.station_id: r.score for r in networks.station_pagerank_washington(spark, sf001).collect()}

@@ -52,6 +52,7 @@ def test_top_values_ties_and_nulls(spark):
     got = [tuple(r) for r in top_values(df, "name", k=4).collect()]
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 3), (4, None, 3)]
     assert len(top_values(df, "name", k=50).collect()) == 5
+    assert sorted(map(tuple, top_values(df, "name", k=None).collect())) == [tuple(r) for r in top_values(df, "name", k=50).collect()]
 
 
 def test_value_range_orders_text_in_binary(spark):

@@ -22,12 +22,26 @@ def test_streams_read_folders_and_resume(spark, small, tmp_path):
     assert jobs.london_journeys_incremental_load(spark, str(tmp_path)).count() == rows + 5
 
 
+@pytest.mark.parametrize(("table", "job"), [
+    ("calendar_days", cleaning.calendar_days_clean), ("london_holidays", cleaning.london_holidays_clean),
+    ("washington_holidays", cleaning.washington_holidays_clean)])
+def test_calendars_keep_further_columns(spark, small, tmp_path, table, job):
+    raw = read_table(spark, small, table)
+    raw.select(F.lit(7).alias("extra"), *reversed(raw.columns)).write.parquet(f"{tmp_path}/{table}.parquet")
+    got, plain = job(spark, str(tmp_path)), job(spark, small)
+    assert {r.extra for r in got.collect()} == {7}
+    assert got.select(plain.columns).exceptAll(plain).count() == 0 and got.count() == plain.count()
+
+
 @pytest.mark.parametrize(("table", "job"), [
     ("london_stations", cleaning.london_stations_clean), ("calendar_days", cleaning.calendar_days_clean),
     ("washington_terminals", cleaning.washington_terminals_clean)])
 def test_wrong_columns_are_an_error(spark, small, tmp_path, table, job):
     raw = read_table(spark, small, table)
-    for name, wrong in (("less", raw.drop(raw.columns[-1])), ("more", raw.withColumn("extra", F.lit(1)))):
+    wrongs = [("less", raw.drop(raw.columns[-1]))]
+    if table != "calendar_days":  # may have further columns
+        wrongs.append(("more", raw.withColumn("extra", F.lit(1))))
+    for name, wrong in wrongs:
         wrong.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
         with pytest.raises(ValueError, match="must have the columns"):
             job(spark, f"{tmp_path}/{name}")

@@ -120,7 +120,7 @@ SELECT BikeId AS bike_id, count(*) AS n_hires, CAST(sum(Duration) AS BIGINT) AS
        min(StartDate) AS first_start, max(StartDate) AS last_start
 FROM ({LONDON_JOURNEYS_DEDUP_SQL}) WHERE BikeId IS NOT NULL GROUP BY 1"""
 
-_PAIRS_SQL = f"""(
+HIRE_PAIRS_SQL = f"""(
 SELECT BikeId, RentalId, StartDate, StartStationId,
        lag(RentalId) OVER w AS prev_rental_id, lag(EndStationId) OVER w AS prev_end_station,
        lag(EndDate) OVER w AS prev_end_date, row_number() OVER w AS pos
@@ -132,14 +132,14 @@ BIKE_RELOCATIONS_SQL = f"""
 SELECT BikeId AS bike_id, prev_rental_id, RentalId AS next_rental_id, prev_end_station AS from_station_id,
        StartStationId AS to_station_id,
        CAST(epoch(StartDate) - epoch(prev_end_date) AS BIGINT) AS gap_s
-FROM {_PAIRS_SQL}
+FROM {HIRE_PAIRS_SQL}
 WHERE pos > 1 AND prev_end_station IS NOT NULL AND prev_end_station <> StartStationId"""
 
 BIKE_IDLE_GAPS_SQL = f"""
 SELECT bike_id, count(*) AS n_gaps, max(gap_s) AS max_gap_s, avg(gap_s) AS mean_gap_s,
        count(*) FILTER (WHERE gap_s < 0) AS n_negative
 FROM (SELECT BikeId AS bike_id, CAST(epoch(StartDate) - epoch(prev_end_date) AS BIGINT) AS gap_s
-      FROM {_PAIRS_SQL} WHERE pos > 1 AND prev_end_date IS NOT NULL)
+      FROM {HIRE_PAIRS_SQL} WHERE pos > 1 AND prev_end_date IS NOT NULL)
 GROUP BY 1"""
 
 DUPLICATE_RENTAL_REPORT_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cyclekit.plans import bikes, cleaning, enrichment, fleet, popularity, quality, stations, trips
+from cyclekit.plans import bikes, cleaning, demand, docks, enrichment, fleet, popularity, quality, stations, trips
 from tests.compare import assert_same
 
 CASES = [
@@ -52,6 +52,11 @@ CASES = [
     (fleet.bike_service_due, fleet.BIKE_SERVICE_DUE_SQL),
     (fleet.unreturned_bikes, fleet.UNRETURNED_BIKES_SQL),
     (fleet.peak_bikes_in_use, fleet.PEAK_BIKES_IN_USE_SQL),
+    (demand.trips_cube, demand.TRIPS_CUBE_SQL),
+    (demand.station_rushes, demand.STATION_RUSHES_SQL),
+    (demand.station_demand_shifts, demand.STATION_DEMAND_SHIFTS_SQL),
+    (demand.monthly_delivery_profile, demand.MONTHLY_DELIVERY_PROFILE_SQL),
+    (docks.station_docks_in_use, docks.STATION_DOCKS_IN_USE_SQL),
     (quality.quarantine_bad_journeys, quality.QUARANTINE_BAD_JOURNEYS_SQL),
     (quality.trip_record_checks, quality.TRIP_RECORD_CHECKS_SQL),
 ]

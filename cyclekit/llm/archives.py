@@ -41,8 +41,8 @@ def _open(content: bytes):
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields, content) of each record of an ARC file, plain or gzipped.
 
-    The field names come from the file's version block, so both header
-    versions are read; a URL may hold spaces.  Lines that are no record
+    The field names come from the version block that begins the file, so both
+    header versions are read; a URL may hold spaces.  Lines that are no record
     header are skipped, and a record cut off by the end of the file comes as
     far as it goes.
     """
@@ -51,7 +51,8 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         while line := file.readline():
             offset, at = at, at + len(line)
             fields = line.strip().rsplit(b" ", len(names) - 1)
-            if line.startswith(b"filedesc://"):
+            is_version = offset == 0 and line.startswith(b"filedesc://")
+            if is_version:
                 fields = line.split()
             elif len(fields) != len(names):
                 continue
@@ -59,7 +60,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
                 continue
             body = file.read(int(fields[-1]))
             at += len(body)
-            if line.startswith(b"filedesc://"):
+            if is_version:
                 lines = body.decode("utf-8", "replace").split("\n")
                 version = lines[0].split(" ")[0]
                 names = (lines[1] if len(lines) > 1 and lines[1].startswith("URL ")

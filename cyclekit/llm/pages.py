@@ -25,7 +25,9 @@ TEXT = "#"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
+    # a value's quotes belong to it only after an equals sign; every character is read in one way
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
+    r"|</?[a-z].*\Z"  # a tag that the end of the page cuts off
     r"|<[!?][^>]*>"
     r"|(?P<text>(?:[^<]|<(?![a-z/!?]))+|<)", re.S | re.I)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -181,14 +183,16 @@ def likeness(text: str) -> int:
 def judge_blocks(blocks: list[tuple[str, str]], marked: bool, wrapper: list[dict]) -> list[str]:
     """The texts of the blocks that are main text by their host's wrapper too.
 
-    Fixed blocks go if the page has text of its own besides.  A changed copy
-    of fixed text is not that: such pages are copies of each other, and what
-    they share is their text.  Where the page marks its main text, its own
-    text must also outweigh the fixed blocks.
+    Where the page marks its main text, that is kept as it is.  Elsewhere fixed
+    blocks go if the page has text of its own besides.  A changed copy of fixed
+    text is not that: such pages are copies of each other, and what they share
+    is their text.
     """
+    if marked:
+        return [text for _, text in blocks]
     size = lambda chosen: sum(len(text) for _, text in chosen)
     main = {part["place"] for part in wrapper if part["text"] is None}
-    if main and not marked:
+    if main:
         placed = [block for block in blocks if text_key(block[0]) in main]
         if 2 * size(placed) > size(blocks):
             blocks = placed
@@ -197,7 +201,7 @@ def judge_blocks(blocks: list[tuple[str, str]], marked: bool, wrapper: list[dict
         own = [block for block in blocks if (text_key(block[0]), text_key(block[1])) not in fixed]
         known = set(fixed.values())
         new = size(block for block in own if likeness(block[1]) not in known)
-        if new > (size(blocks) - size(own) if marked else 0):
+        if new > 0:
             blocks = own
     return [text for _, text in blocks]
 

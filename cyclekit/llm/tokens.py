@@ -9,6 +9,7 @@ Spark wherever its files live.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import CHUNK, text_buffers
+from cyclekit.llm.words import SPACED, Words, word_chunks
 from cyclekit.sources.sinks import write_new_table
 
 RANK_BLOCK = 512  # bits between two stored running counts
+TOGETHER = 200  # pieces that the tokenizer sees as one text
 
 
 class WaveletMatrix:
@@ -124,41 +126,111 @@ class WaveletMatrix:
 
 
 class PieceEncoder:
-    """Token ids of white-space separated pieces, as bytes; the tokenizer sees each new word once.
+    """Token ids of white-space separated pieces; the tokenizer sees each new piece once.
 
-    The tokenizer must drop white space and never join across it, fold case,
-    and part letters from a following full stop or comma.
+    The tokenizer must drop white space and never join across it.  Pieces are
+    known by a 64-bit hash; up to ``most`` of them are remembered.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 2_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.pieces: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _parts(self, piece: bytes) -> tuple[str, str]:
-        """The piece as a word and the stops after it; anything but letters stays whole."""
-        word = piece.rstrip(b".,").decode()
-        if not word.isalpha():
-            return piece.decode(), ""
-        if max(word) <= "\u00ff":
-            word = word.lower()
-        return word, piece[len(piece.rstrip(b".,")):].decode()
-
-    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The ids of each text, given as its pieces, in little-endian 32-bit."""
-        if len(self.pieces) > self.most:
-            self.pieces.clear()
-            self.words.clear()
-        new = {piece: self._parts(piece) for piece in set().union(*texts).difference(self.pieces)}
-        words = list({part for parts in new.values() for part in parts}.difference(self.words))
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for piece, (word, stops) in new.items():
-            self.pieces[piece] = self.words[word] + self.words[stops] if stops else self.words[word]
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in texts]
+        # ids that end a run of letters or of other characters, if the tokenizer tells them apart
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_run = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends_run[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype="<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _tokenise(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces data[starts:ends] and how many each has.
+
+        Letters with stops after them are one run or two.  Many such pieces go
+        to the tokenizer as one text, which costs half, and are told apart by the
+        ends of runs.  Some letters fall into more runs, never fewer; if the
+        number of runs is not the expected one, the pieces are taken singly.
+        """
+        runs = _latin_runs(*_joined(data, starts, ends))
+        others = {i: data[starts[i]:ends[i]].tobytes().decode() for i in np.flatnonzero(runs == 0).tolist()}
+        for i, piece in others.items():
+            word = piece.rstrip(".,")
+            runs[i] = 1 + (len(word) < len(piece)) if word.isalpha() else 0
+        sizes, parts, single = np.zeros(len(starts), dtype=np.int64), [], np.flatnonzero(runs == 0).tolist()
+        plain = np.flatnonzero(runs)
+        text, places = _joined(data, starts[plain], ends[plain])
+        cuts = places[::TOGETHER].tolist() + [len(text)]
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        found = self._ids([text[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        for group, ids in zip(groups, found, strict=True):
+            last = np.flatnonzero(self.ends_run[ids]) + 1
+            if len(last) == runs[group].sum():
+                sizes[group] = np.diff(last[np.cumsum(runs[group]) - 1], prepend=0)
+                parts.append((group, ids))
+            else:
+                single += group.tolist()
+        found = self._ids([others.get(i) or data[starts[i]:ends[i]].tobytes().decode() for i in single])
+        sizes[single] = [len(ids) for ids in found]
+        parts.append((np.array(single, dtype=np.int64), np.concatenate([*found, np.zeros(0, "<u4")])))
+        order, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
+        all_ids = np.zeros(len(ids), "<u4")
+        all_ids[_spread((np.cumsum(sizes) - sizes)[order], sizes[order])] = ids
+        return all_ids, sizes
+
+    def encode(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and how many each piece has."""
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > self.most:
+            self._forget()
+        new = np.ones(len(distinct), dtype=bool)
+        if len(self.hashes):
+            at = np.searchsorted(self.hashes, distinct)
+            new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != distinct
+        if new.any():
+            ids, sizes = self._tokenise(data, words.starts[first[new]], words.ends[first[new]])
+            hashes = np.concatenate((self.hashes, distinct[new]))
+            order = np.argsort(hashes, kind="stable")
+            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))[order]
+            self.hashes, self.sizes, self.ids = hashes[order], np.concatenate((self.sizes, sizes))[order], np.concatenate((self.ids, ids))
+        at = np.searchsorted(self.hashes, distinct)[which]
+        return self.ids[_spread(self.starts[at], self.sizes[at])], self.sizes[at]
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of runs of these sizes, one run after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces as one text, a space after each, and where each begins in it."""
+    sizes = ends - starts
+    places = np.cumsum(sizes + 1) - sizes - 1
+    text = np.full(int((sizes + 1).sum()), 32, dtype=np.uint8)
+    text[_spread(places, sizes)] = data[_spread(starts, sizes)]
+    return text, places
+
+
+def _latin_runs(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Per piece of a joined text: 1 for Latin letters, 2 if stops or commas follow them, 0 for anything else."""
+    if not len(places):
+        return np.zeros(0, dtype=np.int64)
+    accented = text == 0xC3  # begins the letters from U+00C0 to U+00FF; two of that range are signs
+    letter = (text | 32 >= 97) & (text | 32 <= 122) | accented
+    letter[1:] |= accented[:-1] & (text[1:] != 0x97) & (text[1:] != 0xB7)
+    stop = (text == 46) | (text == 44)
+    wrong = ~letter & ~stop & (text != 32)
+    wrong[:-1] |= stop[:-1] & letter[1:]
+    wrong[places] |= ~letter[places]
+    runs = 1 + np.logical_or.reduceat(stop, places)
+    return np.where(np.logical_or.reduceat(wrong, places), 0, runs)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -169,12 +241,11 @@ def _write_shards(batches: Iterator[pa.RecordBatch], path: str, end_id: int, sha
     if path not in _ENCODERS:
         _ENCODERS[path] = PieceEncoder(path)  # kept for the worker's next tasks
     encoder = _ENCODERS[path]
-    end = struct.pack("<I", end_id)
     part, first, held, docs, lengths = 0, 0, [], [], []
 
     def shard() -> pa.RecordBatch:
         nonlocal first
-        ids = np.frombuffer(b"".join(held), dtype="<u4")
+        ids = np.concatenate(held)
         row = [[part], [first], [len(ids)], [docs.copy()], [lengths.copy()], [WaveletMatrix.build(ids).to_bytes()]]
         first += len(ids)
         for x in (held, docs, lengths):
@@ -183,21 +254,19 @@ def _write_shards(batches: Iterator[pa.RecordBatch], path: str, end_id: int, sha
 
     size = 0
     for batch in batches:
-        data, bounds = text_buffers(batch.column("text"))
         part = batch.column("part")[0].as_py() if len(batch) else part
-        names, row = batch.column("doc_id").to_pylist(), 0
-        while row < len(names):  # a few MB of text at a time
-            to = min(len(names), max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK, "right")) - 1))
-            texts = [data[bounds[i]:bounds[i + 1]].tobytes().split() for i in range(row, to)]
-            for doc, ids in zip(names[row:to], encoder.encode(texts), strict=True):
-                held.append(ids + end)
+        names = batch.column("doc_id").to_pylist()
+        for row, to, data, words in word_chunks(batch.column("text"), SPACED):
+            ids, sizes = encoder.encode(data, words)
+            ends = np.concatenate(([0], np.cumsum(sizes)))[words.offsets]
+            for doc, a, b in zip(names[row:to], ends[:-1], ends[1:], strict=True):
+                held.append(np.append(ids[a:b], np.uint32(end_id)))
                 docs.append(doc)
-                lengths.append(len(ids) // 4 + 1)
+                lengths.append(len(held[-1]))
                 size += lengths[-1]
                 if size >= shard_tokens:
                     yield shard()
                     size = 0
-            row = to
     if docs:
         yield shard()
 

@@ -121,6 +121,21 @@ def test_token_shards_hold_what_the_tokenizer_gives(docs, rows):
         at += len(ids)
 
 
+def test_any_letters_get_the_ids_that_the_tokenizer_gives():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    rng, tokenizer = random.Random(6), Tokenizer.from_file(tokens.word_tokenizer())
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha()]
+    texts = ["BELEDİYESİ. İ, ΣΑΣ. it's <|endoftext|>. \ufb1d. x"] + [
+        " ".join("".join(rng.choice(rng.choice((letters, letters[:300], "İab'.,9"))) for _ in range(5)) + rng.choice(["", ".", ",."]) for _ in range(50))
+        for _ in range(300)]
+    encoder = tokens.PieceEncoder(tokens.word_tokenizer(), most=5000)
+    for _, _, data, found in tokens.word_chunks(pa.array(texts), tokens.SPACED):
+        ids, sizes = encoder.encode(data, found)
+    ends = np.concatenate(([0], np.cumsum(sizes)))[found.offsets]
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(20, 16))
@@ -192,7 +207,7 @@ def test_parts_that_repeat_on_a_host_are_no_main_text(spark):
     plain = [f"<div><ul><li>Home<li>News</ul></div><div>We use your data</div><div><p>{s}</div>" for s in stories]
     assert page_text(spark, *plain) == stories
     articles = [f"<article><p>{s}</p><p>Read on</p></article>" for s in stories]
-    assert page_text(spark, *articles) == stories
+    assert page_text(spark, *articles) == [f"{s}\n\nRead on" for s in stories]  # an article is kept whole
     # changed copies of one page keep the text they share
     copies = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
     edited = ["".join(f"<p>{c}{' end' * (i == k)}</p>" for k, c in enumerate(copies)) for i in range(4)]
@@ -200,6 +215,12 @@ def test_parts_that_repeat_on_a_host_are_no_main_text(spark):
 
 
 
+def test_cut_off_tags_and_stray_quotes_take_no_time(spark):
+    many = " ".join(f'a{i}="x" b{i}=\'y\' " c' for i in range(3000))
+    assert page_text(spark, f"<p>one</p><p {many}", f"<p {many}>two", "<p title=5\">three</p> \"four\"",
+                     '<a href="x>y">five</a> < 6') == ["one", "two", 'three\n\n"four"', "five < 6"]
+
+
 def test_pages_of_one_host_are_judged_in_several_tasks(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {name: spark.conf.get(name) for name in settings}
@@ -229,10 +250,12 @@ def test_arc_versions_convert_to_warc(spark):
             out += f"\n{url} 192.0.2.9 {date} text/html{more} {len(body)}\n".encode() + body
         return bytearray(out)
     http = b"HTTP/1.0 200 OK\r\nServer: t\r\n\r\n"
-    files = [("one", arc(1, [("http://a/ b", "19990102030405", http + b"\xff\r\n\r\nsame"), ("dns:a", "19990102", b"1.2.3.4")])),
+    named = ("filedesc://x", "19990102030406", http + b"other")  # a capture, as no file begins there
+    files = [("one", arc(1, [named, ("http://a/ b", "19990102030405", http + b"\xff\r\n\r\nsame"), ("dns:a", "19990102", b"1.2.3.4")])),
              ("two", arc(2, [("http://c/", "20000102030405", http + b"\xff\r\n\r\nsame")]))]
     path = archives.convert_archives(spark.createDataFrame(files, "path string, content binary"))
     got = {r.url: r for r in archives.read_warc(spark, path).collect()}
+    assert bytes(got.pop("filedesc://x").payload) == b"other"
     assert {u: r.record_type for u, r in got.items()} == {"http://a/ b": "response", "dns:a": "resource", "http://c/": "revisit"}
     assert bytes(got["http://a/ b"].payload) == b"\xff\r\n\r\nsame" and got["http://a/ b"].date == "1999-01-02T03:04:05Z"
     assert got["http://c/"].refers_to == got["http://a/ b"].record_id and got["http://c/"].payload_bytes == 9

@@ -2,20 +2,21 @@
 
 The graph is first reduced to one row per edge (with its weight), so the
 iterations run over the edge table, never over raw trips.  Each round is a
-join of the current scores (or labels) with the edges and a grouped
-aggregation; every few rounds the state is checkpointed to the shared
-folder, which both cuts the lineage and gives a convergence check.
+join of the current scores (or merges) with the edges and a grouped
+aggregation; the state is written to the shared folder, which cuts the
+lineage and lets a lost executor's work start from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclekit.operators.joins import DEFAULT_BROADCAST_ROWS
 from cyclekit.session import shared_dir
+from cyclekit.sources.sinks import write_new_table
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
@@ -81,33 +82,54 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     return r.select("id", F.col("r").alias("score"))
 
 
+def _smallest_first(links: DataFrame) -> DataFrame:
+    """Links between different nodes, each pair once."""
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str, dst: str,
                          groups: Sequence[str] = ()) -> DataFrame:
-    """Undirected connected components by minimum-label propagation.
+    """Undirected connected components by contracting the graph.
 
     Nodes are the ids on either side of an edge, within each group of
-    ``groups`` (e.g. per city).  Every round each node takes the smallest
-    label among itself and its neighbours; the loop ends when no label
-    changes, after at most (graph diameter + 1) rounds.  Returns
-    (*groups, id, component_id), the component id being its smallest node id.
+    ``groups`` (e.g. per city).  Every round merges each node into the first
+    of itself and its neighbours in a random order, and goes on with the links
+    that still join different nodes.  A new order leaves at most about three
+    quarters of the nodes on average, so a long chain takes a few dozen
+    rounds; each order serves twice, as a hub's neighbours then all merge at
+    once.  Returns (*groups, id, component_id), the component id being its
+    smallest node id.
     """
-    shared_dir(edges.sparkSession)
-    g = list(groups)
-    e = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.union(e.select(*g, F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    nodes = e.select(*g, F.col("a").alias("id")).union(e.select(*g, F.col("b").alias("id"))).distinct()
-    labels = nodes.withColumn("label", F.col("id")).checkpoint()
-    while True:
-        offered = (labels.join(both.withColumnRenamed("a", "id"), [*g, "id"])
-                   .select(*g, F.col("b").alias("id"), "label"))
-        best = offered.groupBy(*g, "id").agg(F.min("label").alias("offer"))
-        updated = (labels.join(best, [*g, "id"], "left")
-                   .select(*g, "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("__changed"))
-                   .checkpoint())
-        labels = updated.select(*g, "id", "label")
-        if updated.where("__changed").limit(1).count() == 0:
-            break
-    return labels.select(*g, "id", F.col("label").alias("component_id"))
+    spark, g = edges.sparkSession, list(groups)
+
+    def node(end: str) -> Column:
+        return F.struct(*g, F.col(end).alias("id")) if g else F.col(end)
+
+    links = write_new_table(spark, edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                            .select(node(src).alias("a"), node(dst).alias("b")).distinct(), "component_links")
+    rounds = []
+    while not rounds or not links.isEmpty():
+        draw = F.lit(len(rounds) // 2)
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                                              F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("x"))
+        first = ends.groupBy("x.node").agg(F.min(F.struct(F.xxhash64("x.other", draw).alias("order"),
+                                                          F.col("x.other").alias("into"))).alias("first"))
+        own = F.struct(F.xxhash64("node", draw).alias("order"), F.col("node").alias("into"))
+        merged = write_new_table(spark, first.select("node", F.least("first", own)["into"].alias("into")), "component_merges")
+        rounds.append(merged)
+        for end in ("a", "b"):
+            links = (links.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end))
+        links = write_new_table(spark, _smallest_first(links), "component_links")
+    # follow the merges from the last round, which has the fewest nodes, back to the first
+    placed = rounds.pop()
+    for depth, merged in enumerate(reversed(rounds), 1):
+        later = placed.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        placed = merged.join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+        if depth % 5 == 0:
+            placed = write_new_table(spark, placed, "component_merges")
+    smallest = placed.groupBy("into").agg(F.min("node").alias("smallest"))
+    found = write_new_table(spark, placed.join(smallest, "into").select("node", "smallest"), "components")
+    if g:
+        return found.select(*[F.col("node")[c].alias(c) for c in g], F.col("node")["id"].alias("id"),
+                            F.col("smallest")["id"].alias("component_id"))
+    return found.select(F.col("node").alias("id"), F.col("smallest").alias("component_id"))

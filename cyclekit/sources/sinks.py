@@ -17,7 +17,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    # the columns are known, so no job has to look them up in the files
+    return (reader if partition_by else reader.schema(df.schema)).parquet(path)
 
 
 def write_new_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

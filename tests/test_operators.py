@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclekit.functions.geo import haversine_km
+from cyclekit.operators import graph
 from cyclekit.operators.graph import connected_components, weighted_pagerank
 from cyclekit.operators.percentiles import nearest_rank_percentiles
 from cyclekit.operators.profile import describe_columns, top_values, value_range
@@ -18,6 +19,7 @@ from cyclekit.operators.reshape import rename_positional
 from cyclekit.operators.sequences import with_previous
 from cyclekit.operators.sketches import heavy_hitters
 from cyclekit.operators.spatial import nearest_neighbours
+from cyclekit.sources.sinks import write_new_table
 
 
 def test_rename_positional_checks_count(spark):
@@ -275,3 +277,12 @@ def test_fill_days_fills_gaps_with_zero(spark):
     assert got == [("a", dt.date(2020, 1, 1), 3), ("a", dt.date(2020, 1, 2), 0), ("a", dt.date(2020, 1, 3), 0),
                    ("a", dt.date(2020, 1, 4), 1), ("b", dt.date(2020, 2, 28), 2), ("b", dt.date(2020, 2, 29), 0),
                    ("b", dt.date(2020, 3, 1), 5)]
+
+
+def test_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "write_new_table", lambda s, df, name: written.append(name) or write_new_table(s, df, name))
+    chain = spark.range(3000).selectExpr("id AS u", "id + 1 AS v").union(spark.createDataFrame([(9000, 9000), (None, 9001)], "u long, v long"))
+    got = connected_components(chain, "u", "v").groupBy("component_id").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 3001), (9000, 1)]
+    assert written.count("component_links") <= 40

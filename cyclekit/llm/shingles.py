@@ -177,7 +177,7 @@ class ShingleJoin:
         wanted = (self.signatures.join(members.select("node").distinct(), "node").groupBy("node")
                   .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*"))
         same = self.docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (self.docs["text_key"] == wanted["text_key"])
-        return self._write(self.docs.join(wanted, same, "left_semi").select("text")
+        return self._write(self.docs.join(wanted, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("text")
                            .mapInArrow(partial(_sets, width=self.width), "node long, shingles binary"), "sets")
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from cyclekit.llm.words import SPACED, Words, mix, whole_groups, windows, word_c
 from cyclekit.sources.sinks import write_new_table
 
 INNER_WORDS = 16  # length of the runs whose smallest hash is a window's minimiser
-LAST = (1 << 63) - 1  # stands for a missing id: after every document, before none
+LAST = (1 << 63) - 1  # the place of documents without an id
 
 
 def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,10 +59,11 @@ def super_windows(words: Words, width: int, inner: int) -> tuple[np.ndarray, ...
 
 def _minimisers(batches: Iterator[pa.RecordBatch], width: int, inner: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "text_key"))
         for row, _, _, words in word_chunks(batch.column("text"), SPACED):
             text, _, _, minimiser = super_windows(words, width, inner)
-            yield pa.RecordBatch.from_arrays([pa.array(minimiser), pa.array(ids[row + text])], names=["minimiser", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(minimiser), pa.array(ids[row + text]), pa.array(keys[row + text])],
+                                             names=["minimiser", "id", "text_key"])
 
 
 def _digest(data: np.ndarray, words: Words, text: int, removed: np.ndarray | None = None) -> str:
@@ -77,7 +78,7 @@ def _digest(data: np.ndarray, words: Words, text: int, removed: np.ndarray | Non
 
 
 _RUN = {"minimiser": pa.int64(), "string_id": pa.int64(), "first": pa.int32(), "start": pa.int32(), "size": pa.int32()}
-_MARKED = ("id long, n_words long, kept_sha256 string, text binary, "
+_MARKED = ("id long, no_id boolean, n_words long, kept_sha256 string, text binary, "
            "runs array<struct<minimiser:long,string_id:long,first:int,start:int,size:int>>")
 
 
@@ -114,9 +115,10 @@ def _mark(batches: Iterator[pa.RecordBatch], width: int, inner: int) -> Iterator
                                               names=list(_RUN))
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(row, end - row), pa.array(np.diff(words.offsets)), pa.array(digests, pa.string()),
+                [*(batch.column(c).slice(row, end - row) for c in ("id", "no_id")),
+                 pa.array(np.diff(words.offsets)), pa.array(digests, pa.string()),
                  pa.array(texts, pa.binary()), pa.ListArray.from_arrays(offsets, runs)],
-                names=["id", "n_words", "kept_sha256", "text", "runs"])
+                names=["id", "no_id", "n_words", "kept_sha256", "text", "runs"])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,9 +227,9 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
                 n_removed.append(int(removed.sum()))
                 digests.append(_digest(data, words, i, removed))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(row, end - row), batch.column("n_words").slice(row, end - row),
+                [*(batch.column(c).slice(row, end - row) for c in ("id", "no_id", "n_words")),
                  pa.array(n_removed, pa.int64()), pa.array(digests, pa.string())],
-                names=["id", "n_words", "n_removed", "kept_sha256"])
+                names=["id", "no_id", "n_words", "n_removed", "kept_sha256"])
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, inner: int = INNER_WORDS,
@@ -235,31 +237,33 @@ def remove_repeats(docs: DataFrame, width: int = 50, inner: int = INNER_WORDS,
     """Per document (doc_id, text): its words, how many of them are removed, and a digest of the rest.
 
     A word goes if a window around it also occurs in a document with a
-    smaller id.  A document without an id comes after all others.  Rows of
-    equal id keep what they share with each other.  Null texts have no words.
+    smaller id.  A document without an id counts as if it had the largest
+    possible one.  Rows of equal id keep what they share with each other.
+    Null texts have no words.
     """
     spark = docs.sparkSession
     inner = min(inner, width)
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), "text")
-    seen = docs.mapInArrow(partial(_minimisers, width=width, inner=inner), "minimiser long, id long")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"),
+                       F.col("doc_id").isNull().alias("no_id"), F.xxhash64("text").alias("text_key"), "text")
+    seen = docs.mapInArrow(partial(_minimisers, width=width, inner=inner), "minimiser long, id long, text_key long")
     seen = write_new_table(spark, seen, "minimisers")
     common = (seen.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a != b").select("minimiser"))
-    shared = seen.join(common, "minimiser").groupBy("id").agg(F.collect_set("minimiser").alias("shared"))
+    shared = seen.join(common, "minimiser").groupBy("id", "text_key").agg(F.collect_set("minimiser").alias("shared"))
     marked = write_new_table(
-        spark, docs.join(shared, "id", "left").mapInArrow(partial(_mark, width=width, inner=inner), _MARKED)
+        spark, docs.join(shared, ["id", "text_key"], "left").mapInArrow(partial(_mark, width=width, inner=inner), _MARKED)
         .withColumn("row", F.monotonically_increasing_id()), "marked_texts")
-    done = marked.where("text is null").select("id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
+    done = marked.where("text is null").select("id", "no_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
     marked = marked.where("text is not null")
     runs = marked.select("row", "id", F.explode("runs").alias("run")).select(
         "row", "id", "run.minimiser", "run.string_id", "run.first")
     repeats = (runs.join(_window_owners(marked, width, bucket_strings), ["minimiser", "string_id"])
                .where(F.array_min("owners") < F.col("id"))
                .groupBy("row").agg(F.collect_list(F.struct("first", "owners")).alias("repeats")))
-    cut = (marked.select("row", "id", "n_words", F.col("text").cast("string").alias("text")).join(repeats, "row", "left")
-           .select("id", "n_words", "text", "repeats")
-           .mapInArrow(partial(_cut, width=width), "id long, n_words long, n_removed long, kept_sha256 string"))
-    return done.union(cut).select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"),
+    cut = (marked.select("row", "id", "no_id", "n_words", F.col("text").cast("string").alias("text")).join(repeats, "row", "left")
+           .select("id", "no_id", "n_words", "text", "repeats")
+           .mapInArrow(partial(_cut, width=width), "id long, no_id boolean, n_words long, n_removed long, kept_sha256 string"))
+    return done.union(cut).select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"),
                                   "n_words", "n_removed", "kept_sha256")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -74,6 +75,15 @@ def test_repeated_passages_match_brute_force(docs, rows, bucket_strings):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
+def test_repeated_passages_of_the_largest_id_and_digests(spark):
+    passage = " ".join(WORDS[:50])
+    rows = [(2**63 - 1, f"x {passage}  y"), (5, passage), (None, f"{passage} z"), (None, "only")]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(2**63 - 1, 52, 50, digest("x y")), (5, 50, 0, digest(passage)), (None, 51, 50, digest("z")), (None, 1, 0, digest("only"))], key=str)
+
+
 def test_benchmark_windows_are_found_and_cut(spark):
     items = spark.createDataFrame([(1, "a b c d e f g h i j k l"), (2, "short item"), (3, None), (4, "")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x A b-c d e f g h i J. y", 1), (2, "a b c d e f g h i", 2), (3, "Short, item!", 3), (4, None, 4)],

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclekit.llm.words import ALPHANUMERIC_LOWER, text_buffers, hash_words, word_chunks
+from cyclekit.llm.words import ALPHANUMERIC_LOWER, Words, text_buffers, hash_words, word_chunks
+from cyclekit.sources.sinks import write_new_table
 
 
 class SuffixAutomaton:
@@ -138,24 +139,86 @@ class ItemIndex:
         return found
 
 
-def item_index(benchmark: DataFrame, window: int = 10, max_bytes: int = 64 << 20) -> ItemIndex:
-    """Index the items of ``benchmark`` (item_id, text).
+PART_BYTES = 4 << 20  # item text in one automaton, which takes about a hundred times as much memory
 
-    The index is held by every task, so items of more than ``max_bytes`` in
-    all are an error; index such a collection in parts.
+
+def item_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """The different items of ``benchmark`` (item_id, text) in parts of about ``part_bytes`` of text.
+
+    Every task holds one part's automaton at a time.  An item is never split,
+    so a longer one makes a larger part.
     """
-    items = benchmark.select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > max_bytes:
-        raise ValueError(f"the items hold {total} bytes; the limit is {max_bytes}")
-    return ItemIndex([(r["item_id"], r["text"]) for r in items.distinct().collect()], window)
+    items = benchmark.select("item_id", "text").distinct()
+    n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    return [items.where(part == i) for i in range(n)]
+
+
+def _shared_index(items: DataFrame, window: int):
+    return items.sparkSession.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in items.collect()], window))
+
+
+def _hits(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
+    """The texts that hold items of one part: where their hit words begin and end by turns, and the items."""
+    for batch in batches:
+        rows, edges, items = [], [], []
+        for row, _, _, words in word_chunks(batch.column("text"), ALPHANUMERIC_LOWER):
+            for i, (mask, found) in index.value.find(words.hashes, words.offsets).items():
+                rows.append(row + i)
+                edges.append(np.flatnonzero(np.diff(mask, prepend=False, append=False)))
+                items.append([None if x is None else str(x) for x in found])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(rows, pa.int64())), pa.array(edges, pa.list_(pa.int32())),
+             pa.array(items, pa.list_(pa.string()))], names=["row", "edges", "items"])
+
+
+def _with_hits(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """``docs`` with one more column at the end: what the items of all parts hit in each text.
+
+    The documents are read once per part, and only hits are written.
+    """
+    spark = docs.sparkSession
+    numbered = write_new_table(spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                               "numbered_documents")
+    found = []
+    for items in parts:
+        index = _shared_index(items, window)
+        hits = numbered.select("row", "doc.text").mapInArrow(partial(_hits, index=index),
+                                                             "row long, edges array<int>, items array<string>")
+        found.append(write_new_table(spark, hits, "benchmark_hits"))
+        index.unpersist()
+    together = reduce(DataFrame.union, found).groupBy("row").agg(
+        F.struct(F.collect_list("edges").alias("edges"), F.flatten(F.collect_list("items")).alias("items")).alias("hits"))
+    new = "_".join(["hits", *docs.columns])  # longer than any name in use
+    return numbered.join(together, "row", "left").select("doc.*", F.col("hits").alias(new))
+
+
+def _found(batch: pa.RecordBatch, row: int, words: Words, index) -> dict[int, tuple[np.ndarray, set]]:
+    """Hit words and items by text, from the index or, without one, from the batch's last column."""
+    if index is not None:
+        return index.value.find(words.hashes, words.offsets)
+    found = {}
+    for i, n in enumerate(np.diff(words.offsets).tolist()):
+        if (hits := batch.column(batch.num_columns - 1)[row + i].as_py()) is not None:
+            mask = np.zeros(n, dtype=bool)
+            for edges in hits["edges"]:
+                for a, b in zip(edges[::2], edges[1::2], strict=True):
+                    mask[a:b] = True
+            found[i] = mask, set(hits["items"])
+    return found
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> tuple[DataFrame, object]:
+    """The documents and the index to search them with; several parts are searched before, so there is no index."""
+    parts = item_parts(benchmark, part_bytes)
+    return (docs, _shared_index(parts[0], window)) if len(parts) == 1 else (_with_hits(docs, parts, window), None)
 
 
 def _overlap(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [[], [], [], []]
-        for _, _, _, words in word_chunks(batch.column("text"), ALPHANUMERIC_LOWER):
-            found = index.value.find(words.hashes, words.offsets)
+        for row, _, _, words in word_chunks(batch.column("text"), ALPHANUMERIC_LOWER):
+            found = _found(batch, row, words, index)
             columns[0] += np.diff(words.offsets).tolist()
             for i in range(len(words.offsets) - 1):
                 mask, items = found.get(i, (None, ()))
@@ -168,15 +231,17 @@ def _overlap(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatc
             names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
 
 
-def overlap_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def overlap_report(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and the items found.
 
     ``items_sha256`` digests the sorted item ids, comma-joined; items without
     an id count for hits only.  A null or empty text has no words and no hits.
+    Every row is reported, repeated ones too.  A benchmark of any size is
+    searched for, in parts of ``part_bytes``.
     """
-    index = docs.sparkSession.sparkContext.broadcast(item_index(benchmark, window))
     kind = dict(docs.dtypes)["doc_id"]
-    return (docs.select("doc_id", "text")
+    docs, index = _searched(docs.select("doc_id", "text"), benchmark, window, part_bytes)
+    return (docs
             .mapInArrow(partial(_overlap, index=index),
                         f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string")
             .withColumn("contaminated", F.col("n_hit") > 0))
@@ -186,7 +251,7 @@ def _cut(batches: Iterator[pa.RecordBatch], index, max_share: float) -> Iterator
     for batch in batches:
         texts, keep = batch.column("text").to_pylist(), np.ones(len(batch), dtype=bool)
         for row, _, data, words in word_chunks(batch.column("text"), ALPHANUMERIC_LOWER):
-            for i, (mask, _) in index.value.find(words.hashes, words.offsets).items():
+            for i, (mask, _) in _found(batch, row, words, index).items():
                 if mask.mean() > max_share:
                     keep[row + i] = False
                     continue
@@ -200,18 +265,20 @@ def _cut(batches: Iterator[pa.RecordBatch], index, max_share: float) -> Iterator
                     at = int(ends[b - 1]) - base
                 texts[row + i] = b"".join([*parts, text[at:]]).decode()
         out = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.column("text").type))
+        if index is None:
+            out = out.select(list(range(out.num_columns - 1)))
         yield out.filter(pa.array(keep))
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                          max_share: float = 0.5) -> DataFrame:
+                          max_share: float = 0.5, part_bytes: int = PART_BYTES) -> DataFrame:
     """Cut benchmark windows out of the texts; documents of which they cover more than ``max_share`` go.
 
     All other columns stay, except that ``n_chars``, where present, follows
     the cut text.  Texts without a hit, null ones included, stay as they are.
     """
-    index = docs.sparkSession.sparkContext.broadcast(item_index(benchmark, window))
-    out = docs.mapInArrow(partial(_cut, index=index, max_share=max_share), docs.schema)
+    searched, index = _searched(docs, benchmark, window, part_bytes)
+    out = searched.mapInArrow(partial(_cut, index=index, max_share=max_share), docs.schema)
     if "n_chars" in docs.columns:
         kind = dict(docs.dtypes)["n_chars"]
         out = out.withColumn("n_chars", F.coalesce(F.char_length("text").cast(kind), "n_chars"))

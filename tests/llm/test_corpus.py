@@ -94,6 +94,39 @@ def test_benchmark_windows_are_found_and_cut(spark):
     assert cut == {1: "x . y", 2: "a b c d e f g h i", 4: None}
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 300])
+def test_benchmark_overlap_matches_brute_force(spark, docs, rows, part_bytes):
+    rng = random.Random(8)
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    items = [(None, "w7 w8"), (None, None), ("e", ""), ("s", "One"), ("s", "One")]
+    for i in range(25):  # stretches of the documents between other words
+        text = split(rng.choice(rows)[1]) or ["none"]
+        at = rng.randrange(len(text))
+        items.append((f"i{i}", " ".join(["before", *text[at:at + rng.randint(5, 40)], "after"])))
+    found = {}
+    for item, text in items:
+        w = split(text)
+        for i in range(max(1, len(w) - 9) if w else 0):
+            found.setdefault(tuple(w[i:i + 10]), set()).add(item)
+    expected = []
+    for r in rows:
+        w, hit, held = split(r[1]), set(), set()
+        for size in {len(x) for x in found}:
+            for i in range(len(w) - size + 1):
+                if (own := found.get(tuple(w[i:i + size]))) is not None:
+                    hit.update(range(i, i + size))
+                    held |= own
+        names = sorted(held - {None})
+        expected.append((r[0], len(w), len(hit), len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), bool(hit)))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    got = contamination.overlap_report(docs, benchmark, part_bytes=part_bytes).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str) and sum(r.contaminated for r in got) > 10
+    clashing = docs.withColumn("hits", F.lit(1)).withColumn("row", F.lit("r"))
+    cut = contamination.remove_benchmark_text(clashing, benchmark, max_share=1, part_bytes=part_bytes)
+    assert cut.columns == clashing.columns
+    assert sorted(len(split(r.text)) for r in cut.collect()) == sorted(x[1] - x[2] for x in expected)
+
+
 def test_mix_meets_targets_and_keeps_columns(docs, rows):
     sized = mixing.document_sizes(docs).select("doc_id", "source", "size", "position")
     got = mixing.apply_mix(sized, mixing.mix_plan(sized)).collect()

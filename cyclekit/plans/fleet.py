@@ -56,33 +56,41 @@ def unreturned_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.date_diff(F.to_date(latest), F.to_date("hire.StartDate")).alias("days_missing"))
 
 
-def peak_bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The most trips under way at one moment of each day and city, and the first such moment.
+def daily_peaks(trips: DataFrame) -> DataFrame:
+    """The most ``trips`` (city, StartDate, EndDate) under way at one moment of each day, and the first such moment.
 
     Starts and ends are summed per moment first.  Each day then begins with
     the trips carried over from the days before, so the running count is
     taken day by day and never over a whole city at once.
     """
-    london = load_dedup_journeys(spark, base_dir).select(F.lit("london").alias("city"), "StartDate", "EndDate")
-    washington = (read_table(spark, base_dir, "washington_trips").distinct()
-                  .select(F.lit("washington").alias("city"), "start_date", "end_date"))
-    trips = london.union(washington).where(F.col("EndDate") > F.col("StartDate"))
-    moments = (trips.select("city", F.inline(F.array(
-                   F.struct(F.col("StartDate").alias("at"), F.lit(1).alias("change")),
-                   F.struct(F.col("EndDate").alias("at"), F.lit(-1).alias("change")))))
-               .groupBy("city", "at").agg(F.sum("change").alias("change")))
-    daily = moments.groupBy("city", F.to_date("at").alias("trip_date")).agg(F.sum("change").alias("change"))
+    changes = trips.where(F.col("EndDate") > F.col("StartDate")).select("city", F.inline(F.array(
+        F.struct(F.col("StartDate").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("EndDate").alias("at"), F.lit(-1).alias("change")))))
+    moments = changes.groupBy("city", "at").agg(F.sum("change").alias("change"))
+    daily = changes.groupBy("city", F.to_date("at").alias("trip_date")).agg(F.sum("change").alias("change"))
     before = Window.partitionBy("city").orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
     carried = fill_days(daily, ["city"], "trip_date", ["change"]).select(
         "city", F.col("trip_date").cast("timestamp_ntz").alias("at"),
         F.coalesce(F.sum("change").over(before), F.lit(0)).alias("change"))
-    steps = (moments.unionByName(carried).groupBy("city", "at").agg(F.sum("change").alias("change"))
-             .withColumn("trip_date", F.to_date("at")))
-    day = Window.partitionBy("city", "trip_date")
-    running = steps.withColumn("peak_trips", F.sum("change").over(day.orderBy("at")))
-    return (running.withColumn("place", F.row_number().over(day.orderBy(F.desc("peak_trips"), "at")))
-            .where("place = 1 and peak_trips > 0")
-            .select("city", "trip_date", "peak_trips", F.col("at").alias("peak_time")))
+    # rows of the same moment, as carried trips and starts at midnight, share one running count
+    so_far = Window.partitionBy("city", "trip_date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (moments.unionByName(carried).withColumn("trip_date", F.to_date("at"))
+               .withColumn("under_way", F.sum("change").over(so_far)))
+    # the days are in order of time already, so the first highest count needs no second sort
+    return (running.groupBy("city", "trip_date")
+            .agg(F.min(F.struct((-F.col("under_way")).alias("negative"), "at")).alias("peak")).where("peak.negative < 0")
+            .select("city", "trip_date", (-F.col("peak.negative")).alias("peak_trips"), F.col("peak.at").alias("peak_time")))
+
+
+def peak_bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most trips under way at one moment of each day and city, and the first such moment.
+
+    Each city is counted on its own, so that no task holds moments of both.
+    """
+    london = load_dedup_journeys(spark, base_dir).select(F.lit("london").alias("city"), "StartDate", "EndDate")
+    washington = (read_table(spark, base_dir, "washington_trips").distinct()
+                  .select(F.lit("washington").alias("city"), F.col("start_date").alias("StartDate"), F.col("end_date").alias("EndDate")))
+    return daily_peaks(london).unionByName(daily_peaks(washington))
 
 
 # ---------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from cyclekit.sources.tables import read_table
 
 RUSH_GAP_S = 300  # longest pause between two departures of one rush
 SHIFT_DAYS = 28  # fewest days on either side of a shift
+PROFILED_AT_ONCE = 3  # columns whose values one task counts together
 
 
 def month_start(time: str) -> Column:
@@ -102,21 +104,28 @@ def station_demand_shifts(spark: SparkSession, base_dir: str, least_days: int =
             .select("station_id", F.col("best.day").alias("shift_date"), "best.mean_before", "best.mean_after", "best.explained"))
 
 
-def monthly_profile(df: DataFrame, name: str, time: str) -> DataFrame:
+def monthly_profile(df: DataFrame, name: str, time: str, at_once: int = PROFILED_AT_ONCE) -> DataFrame:
     """Rows, nulls, distinct and new values of every column, by month of ``time``.
 
     A value is new in the first month that has it; rows without a time come last.
     Repeated values are counted before the shuffle, so a hot one costs a row per task.
+    A task counts the values of ``at_once`` columns only, which bounds what it
+    holds however wide the table is.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in df.columns])
+    parts = [df.columns[i:i + at_once] for i in range(0, len(df.columns), at_once)]
+    return reduce(DataFrame.unionByName, [_monthly_counts(df, columns, time) for columns in parts]).select(
+        F.lit(name).alias("table_name"), "month", "column_name", "n_rows", "n_null", "n_distinct", "n_new")
+
+
+def _monthly_counts(df: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
     counts = (df.select(month_start(time).alias("month"), F.inline(cells)).groupBy("column_name", "value", "month")
               .agg(F.count(F.lit(1)).alias("n")))
     in_order = Window.partitionBy("column_name", "value").orderBy(F.asc_nulls_last("month"))
     known = F.col("value").isNotNull()
     return (counts.withColumn("place", F.row_number().over(in_order)).groupBy("month", "column_name")
             .agg(F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("n_null"),
-                 F.count("value").alias("n_distinct"), F.count_if(known & (F.col("place") == 1)).alias("n_new"))
-            .select(F.lit(name).alias("table_name"), "month", "column_name", "n_rows", "n_null", "n_distinct", "n_new"))
+                 F.count("value").alias("n_distinct"), F.count_if(known & (F.col("place") == 1)).alias("n_new")))
 
 
 def monthly_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,3 +31,18 @@ def test_peaks_at_midnight(spark):
     assert sorted(map(tuple, fleet.daily_peaks(trips).collect())) == [
         ("a", dt.date(2020, 1, 1), 2, at(1, 22)), ("a", dt.date(2020, 1, 2), 2, at(2, 0)),
         ("a", dt.date(2020, 1, 4), 1, at(4, 3)), ("a", dt.date(2020, 1, 5), 1, at(5, 0))]
+
+
+def test_values_are_counted_a_few_columns_at_a_time(spark, small):
+    nodes = _nodes(demand.monthly_delivery_profile(spark, small)._jdf.queryExecution().optimizedPlan())
+    assert nodes.count("Generate") == 6  # nine columns of each table, three at a time
+
+
+def test_monthly_profile_in_parts(spark):
+    days = [dt.date(2020, 1, 3), dt.date(2020, 1, 9), dt.date(2020, 2, 1), None]
+    df = spark.createDataFrame([(d, "x", i % 2, None) for i, d in enumerate(days)], "day date, label string, n int, empty int")
+    whole, parts = (sorted(map(tuple, demand.monthly_profile(df, "t", "day", n).collect()), key=str) for n in (4, 3))
+    january = dt.date(2020, 1, 1)
+    assert whole == parts and len(parts) == 12
+    assert {r[2:] for r in parts if r[1] == january} == {
+        ("day", 2, 0, 2, 2), ("label", 2, 0, 1, 1), ("n", 2, 0, 2, 2), ("empty", 2, 2, 0, 0)}

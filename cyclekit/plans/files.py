@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,23 @@ def clean_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def _kind(value: Column) -> Column:
+    """The narrowest type that a text fits, ``nan`` for text reading NaN, or ``string``; null for null.
+
+    The tests end at the first that holds, so most values need few of them.
+    """
+    whole = value.rlike(r"\A[+-]?[0-9]+\z")
+    return (F.when(value.isNull(), None)
+            .when(whole, F.when(value.try_cast("int").isNotNull(), "int")
+                  .when(value.try_cast("bigint").isNotNull(), "bigint").otherwise("double"))
+            .when(value.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), "double")
+            .when(value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull(), "date")
+            .when(value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
+                  & value.try_cast("timestamp_ntz").isNotNull(), "timestamp")
+            .when(F.lower(value).isin("true", "false"), "boolean")
+            .when(F.lower(F.trim(value)) == "nan", "nan").otherwise("string"))
+
+
 def profile_file(spark: SparkSession, path: str, name: str, sep: str) -> DataFrame:
     """Type, missing and distinct values of every column of a delimited file or folder.
 
@@ -89,27 +106,19 @@ def profile_file(spark: SparkSession, path: str, name: str, sep: str) -> DataFra
     rows = read_delimited(spark, path, sep=sep)
     cells = F.array(*[F.struct(F.lit(i).alias("position"), col(c).alias("value"))
                       for i, c in enumerate(rows.columns, 1)])
-    values = rows.select(F.inline(cells)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
-    value = F.col("value")
-    whole = value.rlike(r"\A[+-]?[0-9]+\z")
-    nan = F.lower(F.trim(value)) == "nan"
-    fits = {
-        "int": whole & value.try_cast("int").isNotNull(),
-        "bigint": whole & value.try_cast("bigint").isNotNull(),
-        "double": nan | value.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
-        "date": value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull(),
-        "timestamp": (value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
-                      & value.try_cast("timestamp_ntz").isNotNull()),
-        "boolean": F.lower(value).isin("true", "false"),
-    }
+    values = (rows.select(F.inline(cells)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("kind", _kind(F.col("value"))))
+    kind = F.col("kind")
+    fits = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double", "nan"],
+            "date": ["date"], "timestamp": ["timestamp"], "boolean": ["boolean"]}
     found = values.groupBy("position").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(value.isNull() | nan, F.col("n"))).alias("n_missing"),
-        F.count("value").alias("n_distinct"),
-        *[F.bool_and(F.when(value.isNotNull(), fit)).alias(f"is_{kind}") for kind, fit in fits.items()])
-    kind = F.coalesce(*[F.when(F.col(f"is_{kind}"), kind) for kind in fits], F.lit("string"))
+        F.sum("n").alias("n_rows"), F.sum(F.when(kind.isNull() | (kind == "nan"), F.col("n"))).alias("n_missing"),
+        F.count("kind").alias("n_distinct"),
+        *[F.bool_and(kind.isin(narrower)).alias(f"is_{wide}") for wide, narrower in fits.items()])
+    data_type = F.coalesce(*[F.when(F.col(f"is_{wide}"), wide) for wide in fits], F.lit("string"))
     header = spark.createDataFrame(list(enumerate(rows.columns, 1)), "position int, column_name string")
     return header.join(found, "position", "left").select(
-        F.lit(name).alias("table_name"), "position", "column_name", kind.alias("data_type"),
+        F.lit(name).alias("table_name"), "position", "column_name", data_type.alias("data_type"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_missing", "n_distinct")])
 
 

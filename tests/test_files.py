@@ -43,3 +43,16 @@ def test_file_with_only_a_header_still_lists_its_columns(spark, tmp_path):
     path = _write(tmp_path, "empty", "a,b\n")
     assert [tuple(r)[1:] for r in profile_file(spark, path, "e", ",").orderBy("position").collect()] == [
         (1, "a", "string", 0, 0, 0), (2, "b", "string", 0, 0, 0)]
+
+
+def test_widest_value_decides_the_type(spark, tmp_path):
+    path = _write(tmp_path, "mixed", "a,b,c,d,e,f\n1,3000000000,2017-01-31,true,NaN,99999999999999999999\n"
+                  "3000000000,1.5,2017-01-31 10:00:00,1,x,1\n,,2017-02-30,,,\n")
+    rows = [tuple(r)[2:] for r in profile_file(spark, path, "mixed", ",").orderBy("position").collect()]
+    assert rows == [("a", "bigint", 3, 1, 2), ("b", "double", 3, 1, 2), ("c", "string", 3, 0, 3), ("d", "string", 3, 1, 2),
+                    ("e", "string", 3, 2, 2), ("f", "double", 3, 1, 2)]
+
+
+def test_profile_tells_the_type_of_a_value_once(spark, tmp_path):
+    found = profile_file(spark, _write(tmp_path, "plain", "a,b\n1,x\n"), "plain", ",")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(r"\A[+-]?[0-9]+\z") == 1

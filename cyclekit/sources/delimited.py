@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 def has_line_breaks_in_fields(spark: SparkSession, path: str, pattern: str | None = None) -> bool:
     """Whether a quoted field may go on in the next line: then some line has an odd number of quotes."""
     lines = spark.read.option("pathGlobFilter", pattern or "*").text(path)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     return bool(lines.where(quotes % 2 == 1).limit(1).count())
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from cyclekit.sources.delimited import read_delimited, read_delimited_files
+from cyclekit.sources.delimited import has_line_breaks_in_fields, read_delimited, read_delimited_files
 
 SCHEMA = T.StructType([
     T.StructField("station_id", T.IntegerType()), T.StructField("station_name", T.StringType()),
@@ -76,3 +76,9 @@ def test_a_large_file_is_read_in_several_tasks(spark):
         assert single.count() == 5001 and single.where("station_name = 'two\nlines'").count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("text,breaks", [('a;b\né"" 中;"x"\n', False), ('a;b\n"é 中\nß";x\n', True), ("a;b\n", False)])
+def test_line_breaks_in_fields_are_found_beside_longer_characters(spark, tmp_path, text, breaks):
+    (tmp_path / "made_up.csv").write_text(text, encoding="utf-8")
+    assert has_line_breaks_in_fields(spark, str(tmp_path)) == breaks

clean_tables_from_files: count rows and nulls while the tables are written

Symptom: clean_tables_from_files read 25.1 million rows for 4.2 million trips.
Evidence: After writing each cleaned table it parsed the text files again to count their rows and nulls, scanned the written table for the same counts, scanned it once more for distinct values, and joined the three results.
Fix: Rows and nulls before and after cleaning are observed during the write. Only the distinct values still need a scan of the written table, and no join is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 996 -> 839 s, shuffle 3.77 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 5777 -> 4950 s, shuffle 21.63 -> 21.59 GB, spill 2.88 -> 3.66 GB, read 108.78 -> 72.58 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 936 -> 851 s, shuffle 3.77 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.10 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +53,16 @@ def read_raw_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_delimited(spark, path, T.StructType(fields), sep=separator(name), multi_line=multi_line)
 
 
-def _null_rows(df: DataFrame, names: Sequence[str], stage: str) -> DataFrame:
-    """(column_name, n_<stage>, n_null_<stage>), the columns of ``df`` listed under ``names``."""
-    counts = df.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.count(col(c)).alias(f"c{i}") for i, c in enumerate(df.columns[:len(names)])])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("n").alias(f"n_{stage}"),
-                 (F.col("n") - F.col(f"c{i}")).alias(f"n_null_{stage}")) for i, c in enumerate(names)])))
+def _null_counts(names: Sequence[str]) -> list[Column]:
+    """Rows, and values of each column by its place in ``names``, as aggregates."""
+    return [F.count(F.lit(1)).alias("n"), *[F.count(col(c)).alias(f"c{i}") for i, c in enumerate(names)]]
+
+
+def _change(before: Mapping[str, int], after: Mapping[str, int], key: str) -> Column:
+    """Rows and nulls of a column before and after cleaning, from both stages' :func:`_null_counts`."""
+    counts = {"n_read": before["n"], "n_written": after["n"],
+              "n_null_read": before["n"] - before[key], "n_null_written": after["n"] - after[key]}
+    return F.struct(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
 
 
 def clean_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -66,16 +70,20 @@ def clean_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     One row per table and cleaned column: rows and nulls before and after
     cleaning, and distinct cleaned values.  The surrogate trip id is not listed.
+    Rows and nulls are counted while the table is written, so the files are
+    not parsed again for them.
     """
     reports = []
     for name, path in paths.items():
         raw = read_raw_files(spark, path, name)
-        written = write_new_table(spark, CLEANERS[name](raw), f"{name}_clean")
-        names = [c for c in written.columns if c != "TripID"]
-        reports.append(_null_rows(raw, names, "read").join(_null_rows(written, names, "written"), "column_name")
-                       .join(distinct_counts(written, names), "column_name")
-                       .select(F.lit(name).alias("table_name"), "column_name", "n_read", "n_written",
-                               "n_null_read", "n_null_written", "n_distinct"))
+        read, kept = Observation(), Observation()
+        cleaned = CLEANERS[name](raw.observe(read, *_null_counts(raw.columns)))
+        names = [c for c in cleaned.columns if c != "TripID"]
+        written = write_new_table(spark, cleaned.observe(kept, *_null_counts(names)), f"{name}_clean")
+        changes = F.create_map(*chain.from_iterable(
+            (F.lit(c), _change(read.get, kept.get, f"c{i}")) for i, c in enumerate(names)))
+        reports.append(distinct_counts(written, names).withColumn("change", changes[F.col("column_name")])
+                       .select(F.lit(name).alias("table_name"), "column_name", "change.*", "n_distinct"))
     return reduce(DataFrame.unionByName, reports)
 
 

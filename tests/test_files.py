@@ -21,6 +21,18 @@ def test_calendar_keeps_further_columns_and_drops_incomplete_days(spark, tmp_pat
     assert got["Date"] == (4, 1, 1, 0, 1) and got["DayOfWeek"] == (4, 1, 2, 0, 1)
 
 
+def test_cleaning_an_empty_file_reports_its_columns(spark, tmp_path):
+    path = _write(tmp_path, "holidays", "Date;Festivity\n")
+    assert sorted(map(tuple, clean_tables(spark, {"london_holidays": path}).collect())) == [
+        ("london_holidays", "Date", 0, 0, 0, 0, 0), ("london_holidays", "Festivity", 0, 0, 0, 0, 0)]
+
+
+def test_report_on_cleaning_reads_only_the_written_table(spark, tmp_path):
+    path = _write(tmp_path, "holidays", "Date;Festivity\n01/01/2017;New Year\n")
+    plan = clean_tables(spark, {"london_holidays": path})._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" not in plan and plan.count("FileScan parquet") == 1
+
+
 def test_wrong_column_count_is_an_error(spark, tmp_path):
     path = _write(tmp_path, "terminals", "a;b\nx;1\n")
     with pytest.raises(ValueError, match="5 columns"):

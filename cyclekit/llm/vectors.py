op4_vector_links: compare each cell's own vectors with its visitors, not all with all

Symptom: Five times the vectors took 6.8 times the CPU seconds in op4_vector_links (a growth power of 1.19).
Evidence: Four in five vectors of a grid cell only visit it from a neighbouring cell, and two visitors are never linked there. They were compared all the same, pairs were computed twice, and every vector of a crowded cell was copied to all of its slices: 192,496 rows on 10,256 vectors, 2,831,601 on 51,282.
Fix: A tile now holds a slice of the cell's own vectors and a slice of those they are compared with, and each pair is computed once. Visitors are copied only for further slices of own vectors.
Effect: at 0.6 GB of input CPU 339 -> 258 s, shuffle 2.29 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 138 -> 143 MB; at 6 GB of input CPU 11714 -> 2951 s, shuffle 7.11 -> 7.11 GB, spill 156.80 -> 35.39 GB, read 1.77 -> 1.77 GB, longest task 241 -> 65 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 351 -> 285 s, shuffle 1.91 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 138 -> 143 MB.

@@ -27,6 +27,7 @@ from cyclekit.sources.sinks import write_new_table
 
 BLOCKS = 4
 TILE_ROWS = 1024
+PLACE = ["label", "dim", "block", "x", "y"]  # what names a cell
 # a grid cell and the neighbours that its vectors visit, so that each pair of near cells meets once
 VISITS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 SLACK = 1e-9  # for rounding in the rotated coordinates
@@ -89,34 +90,55 @@ def _cells(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.Recor
 
 
 def _tile(rows: pd.DataFrame, cosine: float, reach: float) -> pd.DataFrame:
-    """Links found first in this block and cell: per vector its number of links and an edge that connects it."""
+    """Links found first in this block and cell: per vector its number of links and an edge that connects it.
+
+    Vectors at home in the cell are compared with any of its vectors, two at home only once.
+    """
     dim, block = int(rows["dim"].iloc[0]), int(rows["block"].iloc[0])
-    one, two = int(rows["tile_a"].iloc[0]), int(rows["tile_b"].iloc[0])
-    node, copies, home, own = (rows[c].to_numpy() for c in ("node", "copies", "home", "own"))
-    units = _units(np.frombuffer(b"".join(rows["vector"])).reshape(-1, dim))
-    turned = units @ _rotation(dim)
-    linked = units @ units.T >= cosine
-    linked &= home[:, None] | home
-    if one != two:
-        linked &= own[:, None] != own
-    np.fill_diagonal(linked, False)
+    sides = [rows[rows["first"]], rows[~rows["first"]]]
+    if sides[0].empty or sides[1].empty:
+        return pd.DataFrame({"node": [], "n_links": [], "other": []}, dtype="int64")
+    one, two = (_units(np.frombuffer(b"".join(side["vector"])).reshape(-1, dim)) for side in sides)
+    nodes, copies = ([side[c].to_numpy() for side in sides] for c in ("node", "copies"))
+    linked = one @ two.T >= cosine
+    linked &= ~sides[1]["home"].to_numpy() | (nodes[0][:, None] < nodes[1])
     a, b = np.nonzero(linked)
+    one, two = one @ _rotation(dim), two @ _rotation(dim)
     for earlier, part in enumerate(_blocks(dim)[:block + 1]):
-        near = ((turned[a, part] - turned[b, part]) ** 2).sum(axis=1) <= reach * (part.stop - part.start) / dim + SLACK
+        near = ((one[a, part] - two[b, part]) ** 2).sum(axis=1) <= reach * (part.stop - part.start) / dim + SLACK
         keep = near if earlier == block else ~near
         a, b = a[keep], b[keep]
     linked[:] = False
     linked[a, b] = True
-    n_links = linked @ copies
-    root = np.full(len(node), -1)
-    for start in np.flatnonzero(n_links):
-        if root[start] < 0:
-            root[start], edge = start, np.array([start])
+    n_links = [linked @ copies[1], copies[0] @ linked]
+    roots = [np.full(len(side), -1) for side in nodes]
+    for start in np.flatnonzero(n_links[0]):
+        if roots[0][start] < 0:
+            roots[0][start], edge = nodes[0][start], np.array([start])
             while len(edge):
-                edge = np.flatnonzero(linked[edge].any(axis=0) & (root < 0))
-                root[edge] = start
-    found = root >= 0
-    return pd.DataFrame({"node": node[found], "n_links": n_links[found].astype("int64"), "other": node[root[found]]})
+                reached = np.flatnonzero(linked[edge].any(axis=0) & (roots[1] < 0))
+                roots[1][reached] = nodes[0][start]
+                edge = np.flatnonzero(linked[:, reached].any(axis=1) & (roots[0] < 0))
+                roots[0][edge] = nodes[0][start]
+    node, n, root = map(np.concatenate, (nodes, n_links, roots))
+    return pd.DataFrame({"node": node, "n_links": n.astype("int64"), "other": root})[root >= 0]
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """The vectors of each cell dealt into tiles of bounded size, in which every pair with one at home meets.
+
+    A crowded cell's home vectors are cut into slices, and so are all its
+    vectors, which they are compared with; a slice of each kind makes a tile.
+    """
+    slices = (cells.groupBy(*PLACE).agg(F.ceil(F.count_if("home") / TILE_ROWS).cast("int").alias("homes"),
+                                        F.ceil(F.count("*") / (2 * TILE_ROWS)).cast("int").alias("slices")).where("homes > 0"))
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    return (cells.join(slices, PLACE).withColumn("firsts", F.when(F.col("home"), F.col("slices")).otherwise(0))
+            .withColumn("n", F.explode(F.sequence(F.lit(0), F.col("firsts") + F.col("homes") - 1)))
+            .withColumn("first", F.col("n") < F.col("firsts"))
+            .withColumn("tile_a", F.when(F.col("first"), own("homes")).otherwise(F.col("n") - F.col("firsts")))
+            .withColumn("tile_b", F.when(F.col("first"), F.col("n")).otherwise(own("slices")))
+            .drop("homes", "slices", "firsts", "n"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -136,18 +158,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     cells = classes.select("node", "copies", "label", "vector").mapInArrow(
         partial(_cells, reach=reach), f"node long, copies long, label {kinds['label']}, vector binary, dim int, "
                                       "block int, x long, y long, home boolean")
-    place = ["label", "dim", "block", "x", "y"]
-    # a crowded cell is cut into slices, and each pair of slices makes a tile
-    slices = (cells.groupBy(*place).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("slices"),
-                                        F.max("home").alias("any")).where("any").drop("any"))
-    tiles = (cells.join(slices, place).withColumn("own", F.pmod(F.xxhash64("node"), "slices").cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .withColumn("tile_a", F.least("own", "with")).withColumn("tile_b", F.greatest("own", "with")))
 
     def tile(rows: pd.DataFrame) -> pd.DataFrame:
         return _tile(rows, cosine, reach)
 
-    links = write_new_table(spark, tiles.drop("slices", "with").groupBy(*place, "tile_a", "tile_b")
+    links = write_new_table(spark, _tiles(cells).groupBy(*PLACE, "tile_a", "tile_b")
                             .applyInPandas(tile, "node long, n_links long, other long"), "vector_links")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n"))
     components = connected_components(links.where("node != other"), "node", "other")

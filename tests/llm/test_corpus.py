@@ -194,6 +194,25 @@ def test_vector_links_match_brute_force(spark):
     assert linked.sum() > len(rows) and all(got[r[0]].n_links == 0 and got[r[0]].kept for r in odd)
 
 
+def test_vector_links_of_crowded_cells_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 4)
+    rng = np.random.default_rng(4)
+    data = np.repeat(rng.normal(size=(3, 16)), 25, axis=0) + 0.2 * rng.normal(size=(75, 16))
+    data = np.concatenate([data, data[:2]])
+    units = data / np.linalg.norm(data, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    group = np.linalg.matrix_power(linked.astype(float), 77) > 0
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vectors.near_vectors(df).collect())
+    assert got == [(i, int(linked[i].sum()) - 1, int(group[i].argmax())) for i in range(77)]
+
+
+def test_visitors_of_a_crowded_cell_are_not_multiplied(spark):
+    cells = spark.range(5000).selectExpr("id as node", "1 as label", "2 as dim", "0 as block", "0 as x", "0 as y", "id < 10 as home")
+    tiles = vectors._tiles(cells)
+    assert tiles.where("not home").count() == 4990 and tiles.where("home and first").count() == 30
+
+
 def test_grades_hold_on_unseen_text_and_scores_follow_the_target(spark):
     rng = random.Random(5)
     rude = ["rude1", "rude2", "rude3"]  # stand for insults
